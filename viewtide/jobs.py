@@ -1,0 +1,55 @@
+"""Jobs over a workspace folder of Parquet tables.
+
+Each function takes ``(spark, tables_dir)``, reads the tables it needs from
+``tables_dir`` (layout in :mod:`viewtide.sources.tables`) and returns a
+DataFrame.  Jobs that write (reports, progress, streaming sinks) write under a
+fresh folder inside the session's shared checkpoint folder and return what
+they wrote, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewtide.plans import hourly
+from viewtide.sources import tables
+from viewtide.sources.blacklist import blacklist_keys
+from viewtide.sources.dumps import with_dump_hour
+
+
+def load_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of hourly dump files with their hour: ``hour_ts, file_name, line``."""
+    return with_dump_hour(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
+
+
+def load_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blacklist ``(domain, page)`` entries, one per line."""
+    return blacklist_keys(tables.read_table(spark, tables_dir, tables.BLACKLIST_LINES))
+
+
+def hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict hourly report: top 25 pages per domain and hour, exact blacklist.
+
+    Any malformed count in any dump line fails the run, which as a query
+    result means no rows at all.
+    """
+    dumps = load_dumps(spark, tables_dir)
+    report = hourly.hourly_top_pages(dumps, load_blacklist(spark, tables_dir), on_malformed="drop")
+    return hourly.unless_malformed(report, dumps)
+
+
+def hourly_top_pages_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly report with malformed lines dropped, exact blacklist."""
+    return hourly.hourly_top_pages(
+        load_dumps(spark, tables_dir), load_blacklist(spark, tables_dir), on_malformed="drop"
+    )
+
+
+def hourly_top_pages_domain_wildcard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly report where an entry with an empty page removes its whole domain."""
+    return hourly.hourly_top_pages(
+        load_dumps(spark, tables_dir),
+        load_blacklist(spark, tables_dir),
+        match="domain",
+        on_malformed="drop",
+    )
