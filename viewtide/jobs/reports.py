@@ -1,30 +1,16 @@
-"""Jobs over a workspace folder of Parquet tables.
-
-Each function takes ``(spark, tables_dir)``, reads the tables it needs from
-``tables_dir`` (layout in :mod:`viewtide.sources.tables`) and returns a
-DataFrame.  Jobs that write (reports, progress, streaming sinks) write under a
-fresh folder inside the session's shared checkpoint folder and return what
-they wrote, read back.
-"""
+"""Hourly top-pages report jobs: strict, lenient and whole-domain blacklist."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.jobs.common import (
+    HOURLY_REPORT_SQL_CTES,
+    RECORDS_SQL_CTES,
+    load_blacklist,
+    load_dumps,
+)
 from viewtide.plans import hourly
-from viewtide.sources import tables
-from viewtide.sources.blacklist import blacklist_keys
-from viewtide.sources.dumps import with_dump_hour
-
-
-def load_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of hourly dump files with their hour: ``hour_ts, file_name, line``."""
-    return with_dump_hour(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
-
-
-def load_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blacklist ``(domain, page)`` entries, one per line."""
-    return blacklist_keys(tables.read_table(spark, tables_dir, tables.BLACKLIST_LINES))
 
 
 def hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +39,28 @@ def hourly_top_pages_domain_wildcard(spark: SparkSession, tables_dir: str) -> Da
         match="domain",
         on_malformed="drop",
     )
+
+HOURLY_TOP_PAGES_LENIENT_SQL = (
+    "WITH" + RECORDS_SQL_CTES + "," + HOURLY_REPORT_SQL_CTES + "SELECT * FROM report"
+)
+
+HOURLY_TOP_PAGES_SQL = (
+    "WITH"
+    + RECORDS_SQL_CTES
+    + ","
+    + HOURLY_REPORT_SQL_CTES
+    + "SELECT * FROM report WHERE NOT EXISTS "
+    + "(SELECT 1 FROM annotated WHERE NOT (views_ok AND size_ok))"
+)
+
+HOURLY_TOP_PAGES_DOMAIN_WILDCARD_SQL = (
+    "WITH"
+    + RECORDS_SQL_CTES
+    + r""",
+kept_wildcard AS (
+  SELECT * FROM kept k
+  WHERE NOT EXISTS (SELECT 1 FROM bl WHERE bl.page = '' AND bl.domain = k.domain)
+),"""
+    + HOURLY_REPORT_SQL_CTES.replace("FROM kept GROUP BY", "FROM kept_wildcard GROUP BY")
+    + "SELECT * FROM report"
+)

@@ -32,7 +32,7 @@ def distinct_blacklist(keys: DataFrame) -> DataFrame:
 def exclude_blacklisted_pages(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove records whose exact ``(domain, page)`` is an entry."""
     entries = broadcast_if_small(distinct_blacklist(keys))
-    return records.join(entries, ["domain", "page"], "left_anti")
+    return records.join(entries, ["domain", "page"], "left_anti").select(*records.columns)
 
 
 def exclude_blacklisted_domains(records: DataFrame, keys: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def exclude_blacklisted_domains(records: DataFrame, keys: DataFrame) -> DataFram
     """
     kept = exclude_blacklisted_pages(records, keys)
     whole = broadcast_if_small(keys.where(F.col("page") == F.lit("")).select("domain").distinct())
-    return kept.join(whole, ["domain"], "left_anti")
+    return kept.join(whole, ["domain"], "left_anti").select(*records.columns)
 
 
 def exclude_blacklisted(records: DataFrame, keys: DataFrame, match: str = "exact") -> DataFrame:

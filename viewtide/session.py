@@ -14,6 +14,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # deployment owns the session; the jobs only need AQE, which is on by default.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
