@@ -15,7 +15,7 @@ from viewtide.jobs.common import (
 from viewtide.operators import parse
 from viewtide.plans import analytics as A
 from viewtide.plans import blacklist_impact as B
-from viewtide.plans import hourly
+from viewtide.plans import hourly, profiles
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,3 +370,14 @@ k AS (SELECT domain, page FROM records UNION SELECT domain, page FROM bl_all),
 n AS (SELECT domain || page AS name, domain, page, count(*) OVER (PARTITION BY domain || page) AS keys
       FROM k)
 SELECT name, domain, page, CAST(keys AS INTEGER) AS keys FROM n WHERE keys > 1"""
+
+
+def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each domain's views for the day after the last dumped hour."""
+    return profiles.forecast_hourly_views(profiles.domain_hour_series(_kept(spark, tables_dir)))
+
+
+def cluster_domains_by_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group domains by the shape of their daily traffic curve (k-means)."""
+    series = profiles.domain_hour_series(_kept(spark, tables_dir))
+    return profiles.cluster_profiles(profiles.daily_profiles(series)).drop("profile")

@@ -19,6 +19,7 @@ from viewtide.functions.lines import (
     VIEWS,
     count_is_valid,
     count_value,
+    line_is_well_formed,
     raw_field,
     split_fields,
     text_field,
@@ -89,7 +90,7 @@ def guard_well_formed(annotated: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("malformed count in "), F.col("file_name"), F.lit(": "), F.col("line")
     )
-    return annotated.where(F.assert_true(is_well_formed(), message).isNull())
+    return annotated.where(F.assert_true(line_is_well_formed(F.col("line")), message).isNull())
 
 
 def page_view_records(
@@ -105,7 +106,9 @@ def page_view_records(
     if on_malformed == "fail":
         checked = guard_well_formed(annotated)
     else:
-        checked = annotated.where(is_well_formed())
+        # Filtering on the raw line (not the parsed flags) keeps the check at
+        # the scan, so the line is split once, by the projection above it.
+        checked = annotated.where(line_is_well_formed(F.col("line")))
     return checked.select(*RECORD_COLUMNS, *(keep or []))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.hours import dump_hour
+from viewtide.functions.hours import dump_hour_unchecked, is_dump_name
 
 
 def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -36,13 +36,42 @@ def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line")
 
 
-def with_dump_hour(lines: DataFrame) -> DataFrame:
+# Most distinct files handled through a file list; one file holds one hour, so
+# this covers over a century of hourly dumps.
+MAX_LISTED_FILES = 1_000_000
+
+
+def dump_names(lines: DataFrame, max_files: int = MAX_LISTED_FILES) -> list[str] | None:
+    """Names of the hourly dump files among ``lines``; None when there are too many.
+
+    Only the distinct file names reach the driver (one per file), and the
+    name check runs once per file instead of once per line.
+    """
+    names = lines.select("file_name").distinct().limit(max_files + 1)
+    if len(found := names.collect()) > max_files:
+        return None
+    catalog = lines.sparkSession.createDataFrame(
+        [(r["file_name"],) for r in found], "file_name string"
+    )
+    return [r["file_name"] for r in catalog.where(is_dump_name(F.col("file_name"))).collect()]
+
+
+def with_dump_hour(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Keep lines of hourly dump files and add their ``hour_ts``.
 
     Returns ``hour_ts, file_name, line`` with every line unchanged (blank
-    lines, tabs and carriage returns kept) and repeats kept.
+    lines, tabs and carriage returns kept) and repeats kept.  With ``names``
+    (the dump files among the lines, from ``dump_names``), the file filter is
+    a set lookup that reaches the Parquet scan; without it (streams), every
+    line's file name is checked.
     """
-    return (
-        lines.select(dump_hour(F.col("file_name")).alias("hour_ts"), "file_name", "line")
-        .where(F.col("hour_ts").isNotNull())
-    )
+    if names is None:
+        dumps = lines.where(is_dump_name(F.col("file_name")))
+    else:
+        dumps = lines.where(F.col("file_name").isin(names))
+    return dumps.select(dump_hour_unchecked(F.col("file_name")).alias("hour_ts"), "file_name", "line")
+
+
+def load_hourly_dumps(lines: DataFrame) -> DataFrame:
+    """``with_dump_hour`` over a bounded batch table, listing its dump files first."""
+    return with_dump_hour(lines, dump_names(lines))
