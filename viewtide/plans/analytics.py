@@ -261,10 +261,20 @@ def approx_views_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def approx_distinct_pages(records: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct pages per domain and hour (HyperLogLog++ sketches)."""
+def approx_distinct_pages(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct pages per domain and hour.
+
+    Uses mergeable HLL sketches (partial per task, merged after the shuffle).
+    Small groups stay in the sketch's sparse list mode, which is practically
+    exact; large ones have a relative standard error near 1.04 / 2^(k/2).
+    The sketch skips empty strings, so every page is prefixed with one fixed
+    character: the empty page counts and distinct pages stay distinct.
+    """
+    marked = F.concat(F.lit("p"), F.col("page"))
     return records.groupBy("hour_ts", "domain").agg(
-        F.approx_count_distinct("page", rsd).cast("double").alias("approx_pages")
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k)).cast("double").alias(
+            "approx_pages"
+        )
     )
 
 

@@ -75,3 +75,17 @@ def with_dump_hour(lines: DataFrame, names: list[str] | None = None) -> DataFram
 def load_hourly_dumps(lines: DataFrame) -> DataFrame:
     """``with_dump_hour`` over a bounded batch table, listing its dump files first."""
     return with_dump_hour(lines, dump_names(lines))
+
+
+def list_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder listing as ``file_name, size_bytes, arrived_at``.
+
+    File contents are not read.  Zero-byte files are not listed, which
+    treats them as missing.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+    )
