@@ -311,10 +311,11 @@ def ties_at_cut(records: DataFrame, n: int = TOP_PAGES) -> DataFrame:
         .groupBy("hour_ts", "domain")
         .agg(F.count(F.lit(1)).alias("kept"))
     )
+    # Joining on the tied value too spreads a large domain's pages over many
+    # partitions instead of sending them all to one.
     tied_pages = (
-        totals.join(tied, ["hour_ts", "domain"])
-        .where(F.col("views") == F.col("tied_views"))
-        .groupBy("hour_ts", "domain", "tied_views")
+        totals.join(tied.withColumnRenamed("tied_views", "views"), ["hour_ts", "domain", "views"])
+        .groupBy("hour_ts", "domain", F.col("views").alias("tied_views"))
         .agg(F.count(F.lit(1)).alias("tied_pages"))
     )
     return tied_pages.join(kept, ["hour_ts", "domain"]).select(

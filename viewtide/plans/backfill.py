@@ -246,7 +246,7 @@ def run_backfill(
     if not present:
         return BackfillRun("ok", requested, [], missing)
     names = [f"pageviews-{h:%Y%m%d-%H}0000.gz" for h in present]
-    dumps = with_dump_hour(read_lines(names))
+    dumps = with_dump_hour(read_lines(names), names)
     report = hourly.hourly_top_pages(dumps, keys, match=match, on_malformed="fail")
     try:
         write_reports(report, reports_root, present)
