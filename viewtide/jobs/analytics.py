@@ -74,8 +74,7 @@ def trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_page_entrants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages entering or leaving a domain's hourly top 25."""
-    kept = _kept(spark, tables_dir)
-    return A.top_page_entrants(kept, _report(kept))
+    return A.top_page_entrants(_kept(spark, tables_dir))
 
 
 def top_slot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +84,7 @@ def top_slot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top25_view_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each domain's hourly views held by its reported top pages."""
-    kept = _kept(spark, tables_dir)
-    return A.top25_view_share(kept, _report(kept))
+    return A.top25_view_share(_kept(spark, tables_dir))
 
 
 def single_view_page_share(spark: SparkSession, tables_dir: str) -> DataFrame:

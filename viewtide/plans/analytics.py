@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from viewtide.functions import hours as H
 from viewtide.operators.parse import drop_empty_keys
 from viewtide.operators.ranking import TOP_PAGES, sum_page_totals, top_k, top_pages_per_domain
-from viewtide.plans.hourly import top_pages_report
+from viewtide.plans.hourly import report_from_totals, top_pages_report
 
 
 
@@ -107,14 +107,14 @@ def page_lifetime_stats(records: DataFrame) -> DataFrame:
     )
 
 
-def active_hours(records: DataFrame) -> DataFrame:
-    """Hours with at least one kept line."""
-    return records.select("hour_ts").distinct()
+def active_hours(totals: DataFrame) -> DataFrame:
+    """Hours with at least one kept line (from records or any totals per hour)."""
+    return totals.select("hour_ts").distinct()
 
 
-def hours_after_active(records: DataFrame) -> DataFrame:
+def hours_after_active(totals: DataFrame) -> DataFrame:
     """Hours ``h`` with kept lines whose previous hour also has kept lines."""
-    active = active_hours(records)
+    active = active_hours(totals)
     previous = active.select((F.col("hour_ts") + one_hour()).alias("hour_ts"))
     return active.join(previous, ["hour_ts"], "left_semi")
 
@@ -126,9 +126,9 @@ def shifted_to_next_hour(df: DataFrame) -> DataFrame:
 
 def trending_pages(records: DataFrame, n: int = 10) -> DataFrame:
     """Per domain and hour, the ``n`` pages whose views grew most since the hour before."""
-    totals = sum_page_totals(records).select("hour_ts", "domain", "page", "views")
+    totals = page_hour_totals(records).select("hour_ts", "domain", "page", "views")
     previous = shifted_to_next_hour(totals).withColumnRenamed("views", "prev_views")
-    current = totals.join(hours_after_active(records), ["hour_ts"], "left_semi")
+    current = totals.join(hours_after_active(totals), ["hour_ts"], "left_semi")
     growth = (
         current.join(previous, ["hour_ts", "domain", "page"], "left")
         .withColumn("prev_views", F.coalesce(F.col("prev_views"), F.lit(0)).cast("bigint"))
@@ -139,9 +139,11 @@ def trending_pages(records: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def top_page_entrants(records: DataFrame, report: DataFrame) -> DataFrame:
+def top_page_entrants(records: DataFrame) -> DataFrame:
     """Pages entering or leaving a domain's hourly top list between consecutive hours."""
-    qualifying = hours_after_active(records)
+    totals = page_hour_totals(records)
+    report = report_from_totals(totals)
+    qualifying = hours_after_active(totals)
     now = report.select("hour_ts", "domain", "page", F.col("rank").alias("rank_now"))
     before = shifted_to_next_hour(report).select(
         "hour_ts", "domain", "page", F.col("rank").alias("rank_before")
@@ -171,13 +173,18 @@ def top_slot_persistence(report: DataFrame) -> DataFrame:
     )
 
 
-def top25_view_share(records: DataFrame, report: DataFrame) -> DataFrame:
+def top25_view_share(records: DataFrame) -> DataFrame:
     """Per domain and hour: share of kept views held by the reported top pages."""
-    totals = domain_hourly_totals(records).select(
-        "hour_ts", "domain", "pages", F.col("views").alias("total_views")
+    totals = page_hour_totals(records)
+    by_domain = totals.groupBy("hour_ts", "domain").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("views").cast("bigint").alias("total_views")
+    )
+    top = (
+        report_from_totals(totals)
+        .groupBy("hour_ts", "domain")
+        .agg(F.sum("views").cast("bigint").alias("top_views"))
     )
-    top = report.groupBy("hour_ts", "domain").agg(F.sum("views").cast("bigint").alias("top_views"))
-    joined = totals.join(top, ["hour_ts", "domain"], "left").withColumn(
+    joined = by_domain.join(top, ["hour_ts", "domain"], "left").withColumn(
         "top_views", F.coalesce(F.col("top_views"), F.lit(0)).cast("bigint")
     )
     return joined.select(
@@ -381,7 +388,7 @@ def domain_hourly_change(records: DataFrame) -> DataFrame:
     totals = sum_page_totals(records, ("hour_ts", "domain")).select("hour_ts", "domain", "views")
     previous = shifted_to_next_hour(totals).withColumnRenamed("views", "prev_views")
     both = totals.join(previous, ["hour_ts", "domain"], "full").join(
-        hours_after_active(records), ["hour_ts"], "left_semi"
+        hours_after_active(totals), ["hour_ts"], "left_semi"
     )
     views = F.coalesce(F.col("views"), F.lit(0)).cast("bigint")
     prev = F.coalesce(F.col("prev_views"), F.lit(0)).cast("bigint")

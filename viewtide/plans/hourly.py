@@ -34,7 +34,15 @@ def top_pages_report(
     records: DataFrame, n: int = TOP_PAGES, period: str = "hour_ts"
 ) -> DataFrame:
     """Sum kept records per page and period, keep the top ``n`` per domain, drop the empty key."""
-    totals = sum_page_totals(records, (period, "domain", "page"))
+    return report_from_totals(sum_page_totals(records, (period, "domain", "page")), n, period)
+
+
+def report_from_totals(totals: DataFrame, n: int = TOP_PAGES, period: str = "hour_ts") -> DataFrame:
+    """The report from page totals already summed per ``period``.
+
+    Analyses that need both the report and other views of the same totals
+    build both from one aggregate, so the dumps are scanned once.
+    """
     ranked = top_pages_per_domain(totals, n, period)
     return drop_empty_keys(ranked).select(period, "domain", "page", "views", "response_size", "rank")
 
