@@ -10,6 +10,7 @@ from viewtide.functions.lines import format_line, line_is_well_formed
 from viewtide.operators import parse
 from viewtide.sources.dumps import load_hourly_dumps, with_dump_hour
 
+# Made-up dump lines for the test, many deliberately malformed:
 # (line, expected [domain, page, views, response_size] or "error")
 CASES = [
     ("en Main_Page 42 7", ["en", "Main_Page", 42, 7]),
@@ -68,7 +69,7 @@ def test_raw_line_check_agrees_with_field_check(spark):
     assert disagree.count() == 0
 
 
-def test_strict_mode_fails_even_on_a_blacklisted_line(spark):
+def test_strict_mode_fails_even_on_a_line_filtered_out_later(spark):
     dumps = with_dump_hour(dump_lines_df(spark, ["en A 1 0", "en Bad 5.0 0"]))
     records = parse.page_view_records(parse.annotate_lines(dumps), on_malformed="fail")
     only_good = records.where(F.col("page") == "A")

@@ -97,6 +97,7 @@ def test_empty_key_takes_a_place_then_leaves_a_gap(spark):
 
 
 def test_golden_hour(spark):
+    # A made-up hour of dump lines and blacklist entries.
     lines = [
         "en Main_Page 100 0",
         "de Berlin 7 10",

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.jobs.common import load_blacklist, load_dumps
+from viewtide.jobs.common import load_blacklist
+from viewtide.sources.dumps import dump_names, hour_of_dump_name, with_dump_hour
 from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import backfill as BF
 from viewtide.plans import hourly
@@ -107,9 +108,14 @@ def write_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the written lines read back as ``hour, line_no, line``.
     """
     space = new_workspace(spark, tables_dir, "report")
-    dumps = load_dumps(spark, tables_dir)
+    lines = tables.read_table(spark, tables_dir, tables.DUMP_LINES)
+    names = dump_names(lines)
+    dumps = with_dump_hour(lines, names)
     report = hourly.hourly_top_pages(dumps, load_blacklist(spark, tables_dir), on_malformed="drop")
     BF.write_reports(report, space.reports_root)
-    written = [r["hour_ts"] for r in dumps.select("hour_ts").distinct().collect()]
+    # Every dump file with lines is an hour written, even if its report is empty.
+    written = [hour_of_dump_name(n) for n in names] if names is not None else [
+        r["hour_ts"] for r in dumps.select("hour_ts").distinct().collect()
+    ]
     BF.record_completed(spark, space.progress_path, written, run_id=0)
     return BF.read_report_lines(spark, space.reports_root)

@@ -20,8 +20,10 @@ def hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     result means no rows at all.
     """
     dumps = load_dumps(spark, tables_dir)
-    report = hourly.hourly_top_pages(dumps, load_blacklist(spark, tables_dir), on_malformed="drop")
-    return hourly.unless_malformed(report, dumps)
+    # The gate filters the input lines, so it sits at the scan: a run that
+    # fails reads no further than the check itself.
+    checked = hourly.unless_malformed(dumps, dumps)
+    return hourly.hourly_top_pages(checked, load_blacklist(spark, tables_dir), on_malformed="drop")
 
 
 def hourly_top_pages_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

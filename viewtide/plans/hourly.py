@@ -68,8 +68,9 @@ def unless_malformed(result: DataFrame, dumps: DataFrame) -> DataFrame:
     """``result`` when no line of ``dumps`` is malformed, otherwise no rows.
 
     This is how a strict run reports failure as a query result: all rows or
-    none.  The check is an uncorrelated ``EXISTS`` over the raw lines, which
-    stops at the first malformed line.
+    none.  The check is an uncorrelated ``EXISTS`` over the raw lines, run
+    before the main plan, which stops at the first malformed line.  Gating the
+    input lines rather than the final rows puts the filter at the scan.
     """
     bad = malformed_lines(annotate_lines(dumps))
     return result.where(~bad.exists())

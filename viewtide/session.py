@@ -32,12 +32,18 @@ def local_session(cores: int = 8, app_name: str = "viewtide") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``; only when the session names none (a
-    local session) is a fresh local folder created and registered.
+    Read from ``spark.checkpoint.dir``.  Only a local session that names none
+    gets a fresh local folder (registered for the rest of the session); a
+    cluster session without one is an error.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors; "
+            "a machine-local folder would not survive the loss of this machine"
+        )
     local = tempfile.mkdtemp(prefix="viewtide-checkpoints-")
     spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(local)

@@ -10,6 +10,7 @@ other name (partial downloads, checksum lists) give no rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,11 @@ def load_hourly_dumps(lines: DataFrame) -> DataFrame:
     return with_dump_hour(lines, dump_names(lines))
 
 
+def hour_of_dump_name(name: str) -> dt.datetime:
+    """The hour of a name already known to be ``pageviews-yyyyMMdd-HH0000.gz``."""
+    return dt.datetime.strptime(name[len("pageviews-") : len("pageviews-yyyyMMdd-HH")], "%Y%m%d-%H")
+
+
 def list_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The folder listing as ``file_name, size_bytes, arrived_at``.
 
