@@ -126,3 +126,23 @@ def test_partly_written_hour_is_replaced(spark, workspace):
     (stale / "part-stale.txt").write_text("xx stale 1 1\n")
     run(spark, workspace)
     assert report_lines(spark, workspace) == [("20190501-23", line) for line in EXPECTED_23]
+
+
+def test_command_line(spark, workspace):
+    from viewtide.__main__ import main
+
+    blacklist = workspace / "blacklist_domains_and_pages"
+    blacklist.write_text("".join(e + "\n" for e in ENTRIES), encoding="utf-8")
+    argv = [
+        "backfill",
+        "--start", "2019-05-01:23",
+        "--end", "2019-05-02:01",
+        "--dumps", str(workspace / "data"),
+        "--blacklist", str(blacklist),
+        "--output", str(workspace / "out"),
+    ]
+    first = main(argv, spark)
+    assert len(first.processed) == 2
+    lines = BF.read_report_lines(spark, str(workspace / "out" / "reports")).orderBy("hour", "line_no")
+    assert [r["line"] for r in lines.collect()] == EXPECTED_23
+    assert main(argv, spark).processed == []
