@@ -195,23 +195,38 @@ def plan_hours(
 ) -> tuple[list[dt.datetime], list[dt.datetime], list[dt.datetime]]:
     """Requested, pending-and-present, and pending-but-missing hours of a range.
 
-    Only the hour lists reach the driver; they are bounded by the range length.
+    The range texts are parsed by Spark; the progress table and the folder
+    listing are read only within the range.  Only hour lists reach the
+    driver, bounded by the range length, and no lookup needs a shuffle.
     """
     request = spark.createDataFrame(
         [(0, start_text, end_text, None, None)],
         "request_id long, start_text string, end_text string, match_mode string, on_missing string",
     )
-    parsed = R.parse_requests(request)
-    if not parsed.select("valid").first()["valid"]:
+    parsed = R.parse_requests(request).select("start_ts", "end_ts", "valid").first()
+    if not parsed["valid"]:
         raise R.InvalidRequestError(f"invalid hour range {start_text!r} to {end_text!r}")
-    hours = R.requested_hours(parsed)
-    marked = R.with_presence(R.with_completion(hours, progress), dump_files)
-    rows = marked.select("hour_ts", "completed", "present").collect()
-    requested = sorted(r["hour_ts"] for r in rows)
-    pending = [r for r in rows if not r["completed"]]
-    present = sorted(r["hour_ts"] for r in pending if r["present"])
-    missing = sorted(r["hour_ts"] for r in pending if not r["present"])
-    return requested, present, missing
+    start, end = parsed["start_ts"], parsed["end_ts"]
+    # Zone-free hours: plain datetime steps, 24 to every day.
+    requested = []
+    hour = start
+    while hour < end:
+        requested.append(hour)
+        hour += dt.timedelta(hours=1)
+    if not requested:
+        return [], [], []
+    in_range = (F.col("hour_ts") >= F.lit(start)) & (F.col("hour_ts") < F.lit(end))
+    done = {r["hour_ts"] for r in progress.where(in_range).select("hour_ts").collect()}
+    listed = dump_files.where(F.col("size_bytes") > 0).select(
+        H.dump_hour(F.col("file_name")).alias("hour_ts")
+    )
+    present = {r["hour_ts"] for r in listed.where(in_range).collect()}
+    pending = [h for h in requested if h not in done]
+    return (
+        requested,
+        [h for h in pending if h in present],
+        [h for h in pending if h not in present],
+    )
 
 
 def run_backfill(
