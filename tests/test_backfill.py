@@ -146,3 +146,38 @@ def test_command_line(spark, workspace):
     lines = BF.read_report_lines(spark, str(workspace / "out" / "reports")).orderBy("hour", "line_no")
     assert [r["line"] for r in lines.collect()] == EXPECTED_23
     assert main(argv, spark).processed == []
+
+
+def test_request_queue_reports_each_processed_hour_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from viewtide.jobs import backfill as jobs
+    from viewtide.jobs.common import load_blacklist, load_dumps
+    from viewtide.plans import hourly
+    from viewtide.sources import tables
+
+    space = jobs.new_workspace(spark, sf001, "queue-test")
+    runs = jobs.run_requests(spark, sf001, space)
+    requests = {
+        r["request_id"]: r for r in tables.read_table(spark, sf001, tables.HOUR_REQUESTS).collect()
+    }
+    ordered = sorted(requests.values(), key=lambda r: (r["requested_at"], r["request_id"]))
+    written = BF.read_report_rows(spark, space.reports_root)
+    dumps, keys = load_dumps(spark, sf001), load_blacklist(spark, sf001)
+    processed_all = []
+    for request, outcome in zip(ordered, runs):
+        if not outcome.processed:
+            continue
+        processed_all += outcome.processed
+        match = request["match_mode"] or "exact"
+        expected = hourly.hourly_top_pages(
+            dumps.where(F.col("hour_ts").isin(outcome.processed)), keys, match=match, on_malformed="drop"
+        )
+        got = written.where(F.col("hour_ts").isin(outcome.processed))
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert len(processed_all) == len(set(processed_all)) > 0
+    progress = BF.read_progress(spark, space.progress_path)
+    assert progress.where(F.col("hour_ts").isin(processed_all)).count() == len(processed_all)
+    merged = jobs.merge_completed_hours(spark, sf001)
+    assert merged.count() == merged.select("hour_ts").distinct().count()
+    assert sorted(r["hour_ts"] for r in merged.where("newly_completed").collect()) == sorted(processed_all)

@@ -82,6 +82,11 @@ def top_slot_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_slot_persistence(_report(_kept(spark, tables_dir)))
 
 
+def daily_top_page_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain and day, distinct pages that held an hourly top-25 place."""
+    return A.daily_top_page_churn(_kept(spark, tables_dir))
+
+
 def top25_view_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each domain's hourly views held by its reported top pages."""
     return A.top25_view_share(_kept(spark, tables_dir))
@@ -261,6 +266,10 @@ TOP_SLOT_PERSISTENCE_SQL = _REPORT + """
 SELECT domain, page, CAST(count(*) AS INTEGER) AS hours_in_top, CAST(min(rank) AS INTEGER) AS best_rank,
        min(hour_ts) AS first_hour, CAST(sum(views) AS BIGINT) AS views
 FROM report GROUP BY domain, page"""
+DAILY_TOP_PAGE_CHURN_SQL = _REPORT + """
+SELECT CAST(hour_ts AS DATE) AS day, domain, CAST(count(DISTINCT hour_ts) AS INTEGER) AS hours,
+       count(DISTINCT page) AS top_pages
+FROM report GROUP BY 1, 2"""
 TOP25_VIEW_SHARE_SQL = _REPORT + """,
 t AS (SELECT hour_ts, domain, count(DISTINCT page) AS pages, CAST(sum(views) AS BIGINT) AS total_views
       FROM kept GROUP BY 1, 2),

@@ -173,6 +173,21 @@ def top_slot_persistence(report: DataFrame) -> DataFrame:
     )
 
 
+def daily_top_page_churn(records: DataFrame) -> DataFrame:
+    """Per domain and calendar day: how many distinct pages held an hourly top-25 place.
+
+    25 means the same pages all day; higher values mean a volatile top list.
+    Also gives the hours of the day with a report.
+    """
+    report = with_day(report_from_totals(page_hour_totals(records)))
+    per_page = report.groupBy("day", "domain", "page").agg(F.count(F.lit(1)).alias("hours"))
+    hours = report.select("day", "domain", "hour_ts").distinct().groupBy("day", "domain").agg(
+        F.count(F.lit(1)).cast("int").alias("hours")
+    )
+    pages = per_page.groupBy("day", "domain").agg(F.count(F.lit(1)).alias("top_pages"))
+    return pages.join(hours, ["day", "domain"]).select("day", "domain", "hours", "top_pages")
+
+
 def top25_view_share(records: DataFrame) -> DataFrame:
     """Per domain and hour: share of kept views held by the reported top pages."""
     totals = page_hour_totals(records)
