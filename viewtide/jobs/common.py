@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.operators.parse import annotate_lines
 from viewtide.sources import tables
 from viewtide.sources.blacklist import blacklist_keys
-from viewtide.sources.dumps import load_hourly_dumps
+from viewtide.sources.dumps import load_hourly_dumps, read_dump_table
 
 
 def load_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of hourly dump files with their hour: ``hour_ts, file_name, line``."""
-    return load_hourly_dumps(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
+    return load_hourly_dumps(read_dump_table(spark, tables.table_path(tables_dir, tables.DUMP_LINES)))
 
 
 def load_annotated(spark: SparkSession, tables_dir: str) -> DataFrame:

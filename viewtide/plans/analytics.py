@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions import hours as H
-from viewtide.operators.parse import drop_empty_keys
-from viewtide.operators.ranking import TOP_PAGES, sum_page_totals, top_k, top_pages_per_domain
+from viewtide.operators.ranking import TOP_PAGES, sum_page_totals, top_k
 from viewtide.plans.hourly import report_from_totals, top_pages_report
 
 

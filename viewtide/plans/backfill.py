@@ -271,8 +271,3 @@ def run_backfill(
         raise
     record_completed(spark, progress_path, present, run_id)
     return BackfillRun("ok", requested, present, missing)
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    """A report with no rows: what a failed run returns."""
-    return spark.createDataFrame([], REPORT_ROW_SCHEMA)
