@@ -51,19 +51,24 @@ def dump_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet") ->
 def start_staging(
     lines: DataFrame, staging_path: str, quarantine_path: str, checkpoint_root: str
 ) -> list[StreamingQuery]:
-    """Start the two sinks of a dump-line stream; each drains what has landed and stops.
+    """Start the sinks of a dump-line stream; each drains what has landed and stops.
 
     Valid lines go to ``staging_path`` partitioned by ``hour=yyyyMMdd-HH``;
-    malformed ones, with the field at fault, to ``quarantine_path``.
+    malformed ones, with the field at fault, to ``quarantine_path``; and each
+    arriving dump file is recorded once in ``<staging_path>_arrivals``
+    (``file_name, hour_ts``), so later steps find new files without scanning
+    the staged lines.  That record's state holds one row per file.
     """
     annotated = parse.annotate_lines(with_dump_hour(lines))
     staged = parse.page_view_records(annotated, "drop", keep=["file_name"]).select(
         *STAGED_COLUMNS, H.hour_label(F.col("hour_ts")).alias("hour")
     )
     bad = parse.quarantine(annotated)
+    arrivals = annotated.select("file_name", "hour_ts").dropDuplicates(["file_name"])
     sinks = [
         (staged, staging_path, "staging", ["hour"]),
         (bad, quarantine_path, "quarantine", []),
+        (arrivals, arrivals_path(staging_path), "arrivals", []),
     ]
     queries = []
     for df, path, name, partitions in sinks:
@@ -78,6 +83,10 @@ def start_staging(
     return queries
 
 
+def arrivals_path(staging_path: str) -> str:
+    return staging_path.rstrip("/") + "_arrivals"
+
+
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait until each query has processed everything that had landed when it started."""
     for query in queries:
@@ -86,18 +95,27 @@ def drain(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(query.exception()))
 
 
-def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
-    """The staging table as a batch DataFrame."""
+def read_staged(spark: SparkSession, staging_path: str, hours=None) -> DataFrame:
+    """The staging table as a batch DataFrame, optionally only the given hours.
+
+    Hours are selected by their partition folder, so other hours are not read.
+    """
     try:
-        return spark.read.parquet(staging_path).select(*STAGED_COLUMNS)
+        staged = spark.read.parquet(staging_path)
     except AnalysisException:
         return spark.createDataFrame([], "file_name string, hour_ts timestamp_ntz, domain string, "
                                      "page string, views bigint, response_size bigint")
+    if hours is not None:
+        staged = staged.where(F.col("hour").isin([f"{h:%Y%m%d-%H}" for h in hours]))
+    return staged.select(*STAGED_COLUMNS)
 
 
 def staged_files(spark: SparkSession, staging_path: str) -> DataFrame:
-    """``file_name, hour_ts`` of every staged file (one column read, dictionary-encoded)."""
-    return read_staged(spark, staging_path).select("file_name", "hour_ts").distinct()
+    """``file_name, hour_ts`` of every file that has arrived (one row per file)."""
+    try:
+        return spark.read.parquet(arrivals_path(staging_path)).select("file_name", "hour_ts")
+    except AnalysisException:
+        return spark.createDataFrame([], "file_name string, hour_ts timestamp_ntz")
 
 
 def report_new_hours(
@@ -114,11 +132,16 @@ def report_new_hours(
     reported again, even when their file arrives later.
     """
     done = backfill.completed_hours(backfill.read_progress(spark, progress_path))
-    fresh = staged_files(spark, staging_path).select("hour_ts").distinct().join(done, ["hour_ts"], "left_anti")
+    fresh = (
+        staged_files(spark, staging_path)
+        .select("hour_ts")
+        .distinct()
+        .join(done, ["hour_ts"], "left_anti")
+    )
     hours = [r["hour_ts"] for r in fresh.collect()]
     if not hours:
         return []
-    records = read_staged(spark, staging_path).where(F.col("hour_ts").isin(hours))
+    records = read_staged(spark, staging_path, hours)
     kept = exclude_blacklisted(records.drop("file_name"), keys)
     backfill.write_reports(hourly.top_pages_report(kept), reports_root, hours)
     backfill.record_completed(spark, progress_path, hours, run_id)
@@ -130,6 +153,9 @@ def refresh_domain_totals(
 ) -> list:
     """Recompute per-domain totals for the hours whose files arrived since the last refresh.
 
+    Only the arrival record (one row per file) and the changed hours' staging
+    partitions are read.
+
     ``seen_path`` lists the files already counted; the totals table is
     partitioned by hour and only the changed hours are overwritten, so a late
     file updates its own hour only.
@@ -144,7 +170,7 @@ def refresh_domain_totals(
     if not new:
         return []
     hours = sorted({r["hour_ts"] for r in new})
-    records = read_staged(spark, staging_path).where(F.col("hour_ts").isin(hours))
+    records = read_staged(spark, staging_path, hours)
     kept = exclude_blacklisted(records.drop("file_name"), keys)
     totals = analytics.domain_hourly_totals(kept).withColumn("hour", H.hour_label(F.col("hour_ts")))
     (
