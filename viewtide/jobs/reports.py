@@ -42,10 +42,12 @@ def hourly_top_pages_domain_wildcard(spark: SparkSession, tables_dir: str) -> Da
         on_malformed="drop",
     )
 
+
 HOURLY_TOP_PAGES_LENIENT_SQL = (
     "WITH" + RECORDS_SQL_CTES + "," + HOURLY_REPORT_SQL_CTES + "SELECT * FROM report"
 )
 
+
 HOURLY_TOP_PAGES_SQL = (
     "WITH"
     + RECORDS_SQL_CTES
@@ -55,6 +57,7 @@ HOURLY_TOP_PAGES_SQL = (
     + "(SELECT 1 FROM annotated WHERE NOT (views_ok AND size_ok))"
 )
 
+
 HOURLY_TOP_PAGES_DOMAIN_WILDCARD_SQL = (
     "WITH"
     + RECORDS_SQL_CTES
