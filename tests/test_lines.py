@@ -132,3 +132,13 @@ def test_rendered_rows_parse_back(spark, rows):
     back = parse.page_view_records(parse.annotate_lines(with_dump_hour(lines)), "fail")
     got = sorted(tuple(r) for r in back.drop("hour_ts").collect())
     assert got == sorted(rows)
+
+
+def test_many_files_are_joined_not_listed(spark):
+    from viewtide.sources.dumps import dump_names, with_dump_hour_joined
+
+    names = ["pageviews-20190501-230000.gz", "pageviews-20190502-000000.gz", "md5sums.txt"]
+    lines = spark.createDataFrame([(n, "en A 1 1") for n in names], "file_name string, line string")
+    assert dump_names(lines, max_names=2) is None
+    got = sorted(r["file_name"] for r in with_dump_hour_joined(lines).collect())
+    assert got == names[:2]

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.jobs.common import load_blacklist
-from viewtide.sources.dumps import dump_names, hour_of_dump_name, with_dump_hour
+from viewtide.sources.dumps import (
+    dump_names,
+    hour_of_dump_name,
+    with_dump_hour,
+    with_dump_hour_joined,
+)
 from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import backfill as BF
 from viewtide.plans import hourly
@@ -110,7 +115,7 @@ def write_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     space = new_workspace(spark, tables_dir, "report")
     lines = tables.read_table(spark, tables_dir, tables.DUMP_LINES)
     names = dump_names(lines)
-    dumps = with_dump_hour(lines, names)
+    dumps = with_dump_hour(lines, names) if names is not None else with_dump_hour_joined(lines)
     report = hourly.hourly_top_pages(dumps, load_blacklist(spark, tables_dir), on_malformed="drop")
     BF.write_reports(report, space.reports_root)
     # Every dump file with lines is an hour written, even if its report is empty.

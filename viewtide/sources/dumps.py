@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.hours import dump_hour_unchecked, is_dump_name
+from viewtide.operators.sizing import broadcast_if_small
 
 
 def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -37,19 +38,19 @@ def read_dump_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line")
 
 
-# Most distinct files handled through a file list; one file holds one hour, so
-# this covers over a century of hourly dumps.
-MAX_LISTED_FILES = 1_000_000
+# Most dump names written into a plan as a literal set (about 0.6 MB of names,
+# over two years of hourly dumps); beyond it the names are joined instead.
+MAX_LITERAL_NAMES = 20_000
 
 
-def dump_names(lines: DataFrame, max_files: int = MAX_LISTED_FILES) -> list[str] | None:
+def dump_names(lines: DataFrame, max_names: int = MAX_LITERAL_NAMES) -> list[str] | None:
     """Names of the hourly dump files among ``lines``; None when there are too many.
 
-    Only the distinct file names reach the driver (one per file), and the
-    name check runs once per file instead of once per line.
+    Only distinct file names reach the driver, at most ``max_names + 1`` of
+    them, and the name check runs once per file instead of once per line.
     """
-    names = lines.select("file_name").distinct().limit(max_files + 1)
-    if len(found := names.collect()) > max_files:
+    found = lines.select("file_name").distinct().limit(max_names + 1).collect()
+    if len(found) > max_names:
         return None
     catalog = lines.sparkSession.createDataFrame(
         [(r["file_name"],) for r in found], "file_name string"
@@ -73,9 +74,23 @@ def with_dump_hour(lines: DataFrame, names: list[str] | None = None) -> DataFram
     return dumps.select(dump_hour_unchecked(F.col("file_name")).alias("hour_ts"), "file_name", "line")
 
 
+def with_dump_hour_joined(lines: DataFrame) -> DataFrame:
+    """``with_dump_hour`` for tables of very many files.
+
+    The distinct dump names form a catalog that is checked once per file and
+    semi-joined to the lines, broadcast only when measured small.
+    """
+    catalog = lines.select("file_name").distinct().where(is_dump_name(F.col("file_name")))
+    dumps = lines.join(broadcast_if_small(catalog), ["file_name"], "left_semi")
+    return dumps.select(dump_hour_unchecked(F.col("file_name")).alias("hour_ts"), "file_name", "line")
+
+
 def load_hourly_dumps(lines: DataFrame) -> DataFrame:
-    """``with_dump_hour`` over a bounded batch table, listing its dump files first."""
-    return with_dump_hour(lines, dump_names(lines))
+    """Hourly dump lines of a batch table, listing its dump files first."""
+    names = dump_names(lines)
+    if names is None:
+        return with_dump_hour_joined(lines)
+    return with_dump_hour(lines, names)
 
 
 def hour_of_dump_name(name: str) -> dt.datetime:
