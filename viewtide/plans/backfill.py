@@ -38,7 +38,7 @@ from viewtide.functions.lines import format_line
 from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
-from viewtide.sources.dumps import read_dump_files, with_dump_hour
+from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_dump_hour
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -65,9 +65,19 @@ LineReader = Callable[[Sequence[str]], DataFrame]
 def table_line_reader(dump_lines: DataFrame) -> LineReader:
     """Read the lines of the named files from a ``(file_name, line)`` table.
 
-    The file-name filter is pushed down to the scan.
+    Up to ``MAX_LITERAL_NAMES`` names, the file-name filter is a literal set
+    pushed down to the scan; longer ranges semi-join a broadcast table of the
+    names, whose size is known because the names are.
     """
-    return lambda names: dump_lines.where(F.col("file_name").isin(list(names)))
+
+    def read(names: Sequence[str]) -> DataFrame:
+        names = list(names)
+        if len(names) <= MAX_LITERAL_NAMES:
+            return dump_lines.where(F.col("file_name").isin(names))
+        wanted = dump_lines.sparkSession.createDataFrame([(n,) for n in names], "file_name string")
+        return dump_lines.join(F.broadcast(wanted), ["file_name"], "left_semi")
+
+    return read
 
 
 def folder_line_reader(spark: SparkSession, folder: str) -> LineReader:
