@@ -38,7 +38,7 @@ from viewtide.functions.lines import format_line
 from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
-from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_dump_hour
+from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_known_dump_hour
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -271,7 +271,7 @@ def run_backfill(
     if not present:
         return BackfillRun("ok", requested, [], missing)
     names = [f"pageviews-{h:%Y%m%d-%H}0000.gz" for h in present]
-    dumps = with_dump_hour(read_lines(names), names)
+    dumps = with_known_dump_hour(read_lines(names))
     report = hourly.hourly_top_pages(dumps, keys, match=match, on_malformed="fail")
     try:
         write_reports(report, reports_root, present)

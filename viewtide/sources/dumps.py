@@ -74,6 +74,15 @@ def with_dump_hour(lines: DataFrame, names: list[str] | None = None) -> DataFram
     return dumps.select(dump_hour_unchecked(F.col("file_name")).alias("hour_ts"), "file_name", "line")
 
 
+def with_known_dump_hour(lines: DataFrame) -> DataFrame:
+    """``hour_ts, file_name, line`` for lines read only from hourly dump files.
+
+    For readers that opened exactly the dump files of chosen hours, so no
+    file check is needed.
+    """
+    return lines.select(dump_hour_unchecked(F.col("file_name")).alias("hour_ts"), "file_name", "line")
+
+
 def with_dump_hour_joined(lines: DataFrame) -> DataFrame:
     """``with_dump_hour`` for tables of very many files.
 
