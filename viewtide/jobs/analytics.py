@@ -16,6 +16,7 @@ from viewtide.operators import parse
 from viewtide.plans import analytics as A
 from viewtide.plans import blacklist_impact as B
 from viewtide.plans import hourly, profiles
+from viewtide.session import materialize
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,10 +382,12 @@ SELECT name, domain, page, CAST(keys AS INTEGER) AS keys FROM n WHERE keys > 1""
 
 def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast each domain's views for the day after the last dumped hour."""
-    return profiles.forecast_hourly_views(profiles.domain_hour_series(_kept(spark, tables_dir)))
+    series = materialize(profiles.domain_hour_series(_kept(spark, tables_dir)))
+    return profiles.forecast_hourly_views(series)
 
 
 def cluster_domains_by_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group domains by the shape of their daily traffic curve (k-means)."""
     series = profiles.domain_hour_series(_kept(spark, tables_dir))
-    return profiles.cluster_profiles(profiles.daily_profiles(series)).drop("profile")
+    shapes = materialize(profiles.daily_profiles(series))
+    return profiles.cluster_profiles(shapes).drop("profile")

@@ -53,3 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's outputs inside the shared folder."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage before a step that reads its input many times (an
+    iterative model) or in several jobs, so the source is scanned once and a
+    lost executor does not recompute the whole plan.  Meant for small,
+    aggregated inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
