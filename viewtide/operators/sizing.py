@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Upper bound for a broadcast lookup side: rows and string payload bytes.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Upper bound for a broadcast lookup side: rows and estimated bytes.  A
+# blacklist grows with the dumps (thousands of entries per unit of data), so
+# the bound leaves room for millions of entries; above it the join shuffles.
+DEFAULT_MAX_BROADCAST_ROWS = 8_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Fixed per-row allowance for non-string columns and row overhead.
 ROW_OVERHEAD_BYTES = 32
 
