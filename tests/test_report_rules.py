@@ -144,3 +144,10 @@ def test_domain_order_is_byte_order(spark):
     ).withColumn("hour_ts", F.to_timestamp_ntz("h"))
     ordered = order_report(df).orderBy("line_no").collect()
     assert [r["domain"] for r in ordered] == ["Ra", "ra", "ra.m", "rb"]
+
+
+def test_all_or_nothing_gate(spark):
+    good = with_dump_hour(dump_lines_df(spark, ["en A 1 0", "en B 2 0"]))
+    bad = with_dump_hour(dump_lines_df(spark, ["en A 1 0", "en B 2.5 0"]))  # made-up bad count
+    assert hourly.unless_malformed(good, good).count() == 2
+    assert hourly.unless_malformed(bad, bad).count() == 0

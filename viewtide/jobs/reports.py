@@ -10,20 +10,28 @@ from viewtide.jobs.common import (
     load_blacklist,
     load_dumps,
 )
+from viewtide.operators.parse import MALFORMED_MARK
 from viewtide.plans import hourly
+from viewtide.session import materialize
 
 
 def hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict hourly report: top 25 pages per domain and hour, exact blacklist.
 
-    Any malformed count in any dump line fails the run, which as a query
-    result means no rows at all.
+    The run is a job: it computes the report with every count checked (a
+    malformed line, even a blacklisted one, aborts it) and saves the result in
+    the shared checkpoint folder.  A failed run returns no rows.  Checking
+    inside the job itself reads the dumps once.
     """
-    dumps = load_dumps(spark, tables_dir)
-    # The gate filters the input lines, so it sits at the scan: a run that
-    # fails reads no further than the check itself.
-    checked = hourly.unless_malformed(dumps, dumps)
-    return hourly.hourly_top_pages(checked, load_blacklist(spark, tables_dir), on_malformed="drop")
+    report = hourly.hourly_top_pages(
+        load_dumps(spark, tables_dir), load_blacklist(spark, tables_dir), on_malformed="fail"
+    )
+    try:
+        return materialize(report)
+    except Exception as error:
+        if MALFORMED_MARK not in str(error):
+            raise
+        return spark.createDataFrame([], report.schema)
 
 
 def hourly_top_pages_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ from viewtide.functions.lines import (
 RECORD_COLUMNS = ["hour_ts", "domain", "page", "views", "response_size"]
 
 ON_MALFORMED = ("fail", "drop")
+# Start of the error raised by a strict run at a malformed line.
+MALFORMED_MARK = "malformed count in "
 
 
 class MalformedInputError(ValueError):
@@ -87,9 +89,7 @@ def guard_well_formed(annotated: DataFrame) -> DataFrame:
     The check is a filter on the raw lines, so it fires under any action
     (``count`` included) and before the blacklist could hide the line.
     """
-    message = F.concat(
-        F.lit("malformed count in "), F.col("file_name"), F.lit(": "), F.col("line")
-    )
+    message = F.concat(F.lit(MALFORMED_MARK), F.col("file_name"), F.lit(": "), F.col("line"))
     return annotated.where(F.assert_true(line_is_well_formed(F.col("line")), message).isNull())
 
 

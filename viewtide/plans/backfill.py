@@ -35,7 +35,7 @@ from pyspark.sql.types import (
 
 from viewtide.functions import hours as H
 from viewtide.functions.lines import format_line
-from viewtide.operators.parse import MalformedInputError
+from viewtide.operators.parse import MALFORMED_MARK, MalformedInputError
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
 from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_known_dump_hour
@@ -276,7 +276,7 @@ def run_backfill(
     try:
         write_reports(report, reports_root, present)
     except Exception as error:
-        if "malformed count" in str(error):
+        if MALFORMED_MARK in str(error):
             raise MalformedInputError(str(error).split("\n")[0]) from error
         raise
     record_completed(spark, progress_path, present, run_id)
