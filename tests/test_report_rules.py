@@ -151,3 +151,13 @@ def test_all_or_nothing_gate(spark):
     bad = with_dump_hour(dump_lines_df(spark, ["en A 1 0", "en B 2.5 0"]))  # made-up bad count
     assert hourly.unless_malformed(good, good).count() == 2
     assert hourly.unless_malformed(bad, bad).count() == 0
+
+
+def test_strict_report_fails_on_a_blacklisted_malformed_line(spark):
+    # Made-up lines: the malformed one is also blacklisted.
+    dumps = with_dump_hour(dump_lines_df(spark, ["en A 1 0", "en Bad 5.0 0"]))
+    keys = blacklist_keys(spark.createDataFrame([("en Bad",)], "line string"))
+    with pytest.raises(Exception, match="malformed count"):
+        hourly.hourly_top_pages(dumps, keys, on_malformed="fail").collect()
+    kept = hourly.hourly_top_pages(dumps, keys, on_malformed="drop").collect()
+    assert [(r["page"], r["views"]) for r in kept] == [("A", 1)]
