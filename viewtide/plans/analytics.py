@@ -123,13 +123,18 @@ def shifted_to_next_hour(df: DataFrame) -> DataFrame:
 
 
 def trending_pages(records: DataFrame, n: int = 10) -> DataFrame:
-    """Per domain and hour, the ``n`` pages whose views grew most since the hour before."""
+    """Per domain and hour, the ``n`` pages whose views grew most since the hour before.
+
+    The previous hour's views come from ``lag`` over each page's hours, so no
+    self-join is needed; a page's window holds at most one row per hour.
+    """
     totals = page_hour_totals(records).select("hour_ts", "domain", "page", "views")
-    previous = shifted_to_next_hour(totals).withColumnRenamed("views", "prev_views")
-    current = totals.join(hours_after_active(totals), ["hour_ts"], "left_semi")
+    by_page = Window.partitionBy("domain", "page").orderBy("hour_ts")
+    follows = F.lag("hour_ts").over(by_page) == F.col("hour_ts") - one_hour()
+    prev = F.when(follows, F.lag("views").over(by_page)).otherwise(F.lit(0)).cast("bigint")
     growth = (
-        current.join(previous, ["hour_ts", "domain", "page"], "left")
-        .withColumn("prev_views", F.coalesce(F.col("prev_views"), F.lit(0)).cast("bigint"))
+        totals.withColumn("prev_views", prev)
+        .join(hours_after_active(totals), ["hour_ts"], "left_semi")
         .withColumn("growth", (F.col("views") - F.col("prev_views")).cast("bigint"))
     )
     return top_k(growth, ["hour_ts", "domain"], n, measure="growth").select(
