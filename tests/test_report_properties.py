@@ -79,3 +79,17 @@ def test_report_equals_brute_force(spark, lines, entries, n, match):
     got = {(r["domain"], r["page"], r["views"], r["response_size"], r["rank"]) for r in report.collect()}
     parsed_entries = {tuple((e.split(" ") + [""])[:2]) for e in entries}
     assert got == brute_force(lines, parsed_entries, n, match)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from viewtide.jobs.common import load_blacklist, load_dumps
+
+    dumps, keys = load_dumps(spark, sf001), load_blacklist(spark, sf001)
+    base = hourly.hourly_top_pages(dumps, keys, on_malformed="drop")
+    shuffled = dumps.repartition(7).orderBy(F.rand(seed=3))
+    single = dumps.coalesce(1)
+    for variant in (shuffled, single):
+        other = hourly.hourly_top_pages(variant, keys, on_malformed="drop")
+        assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
