@@ -59,12 +59,18 @@ def annotate_lines(dumps: DataFrame) -> DataFrame:
 
 
 def is_well_formed():
+    """Both count flags of an annotated line hold."""
     return F.col("views_ok") & F.col("size_ok")
 
 
+def _malformed(annotated: DataFrame) -> DataFrame:
+    # The same test as the flags, on the raw line, so the filter runs at the scan.
+    return annotated.where(~line_is_well_formed(F.col("line")))
+
+
 def malformed_lines(annotated: DataFrame) -> DataFrame:
     """Lines with an invalid count: ``hour_ts, file_name, line``."""
-    return annotated.where(~is_well_formed()).select("hour_ts", "file_name", "line")
+    return _malformed(annotated).select("hour_ts", "file_name", "line")
 
 
 def quarantine(annotated: DataFrame) -> DataFrame:
@@ -78,9 +84,7 @@ def quarantine(annotated: DataFrame) -> DataFrame:
         .when(~F.col("views_ok"), F.lit("views"))
         .otherwise(F.lit("response_size"))
     )
-    return annotated.where(~is_well_formed()).select(
-        "file_name", "hour_ts", "line", bad_field.alias("bad_field")
-    )
+    return _malformed(annotated).select("file_name", "hour_ts", "line", bad_field.alias("bad_field"))
 
 
 def guard_well_formed(annotated: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions import hours as H
+from viewtide.operators.parse import malformed_lines
 
 MATCH_DEFAULT = "exact"
 ON_MISSING_DEFAULT = "fail"
@@ -102,6 +103,4 @@ def manifest(hours: DataFrame, base_url: str = H.DEFAULT_BASE_URL) -> DataFrame:
 
 def malformed_hours(annotated: DataFrame) -> DataFrame:
     """Hours whose dump holds at least one malformed line."""
-    return (
-        annotated.where(~(F.col("views_ok") & F.col("size_ok"))).select("hour_ts").distinct()
-    )
+    return malformed_lines(annotated).select("hour_ts").distinct()

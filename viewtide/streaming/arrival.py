@@ -103,8 +103,11 @@ def read_staged(spark: SparkSession, staging_path: str, hours=None) -> DataFrame
     try:
         staged = spark.read.parquet(staging_path)
     except AnalysisException:
-        return spark.createDataFrame([], "file_name string, hour_ts timestamp_ntz, domain string, "
-                                     "page string, views bigint, response_size bigint")
+        return spark.createDataFrame(
+            [],
+            "file_name string, hour_ts timestamp_ntz, domain string, page string, "
+            "views bigint, response_size bigint",
+        )
     if hours is not None:
         staged = staged.where(F.col("hour").isin([f"{h:%Y%m%d-%H}" for h in hours]))
     return staged.select(*STAGED_COLUMNS)
@@ -153,12 +156,10 @@ def refresh_domain_totals(
 ) -> list:
     """Recompute per-domain totals for the hours whose files arrived since the last refresh.
 
-    Only the arrival record (one row per file) and the changed hours' staging
-    partitions are read.
-
-    ``seen_path`` lists the files already counted; the totals table is
-    partitioned by hour and only the changed hours are overwritten, so a late
-    file updates its own hour only.
+    ``seen_path`` lists the files already counted.  Only the arrival record
+    (one row per file) and the changed hours' staging partitions are read, and
+    the totals table, partitioned by hour, is overwritten for those hours
+    only, so a late file updates its own hour only.
     """
     files = staged_files(spark, staging_path)
     try:
@@ -179,13 +180,15 @@ def refresh_domain_totals(
         .partitionBy("hour")
         .parquet(totals_path)
     )
-    spark.createDataFrame([(r["file_name"], r["hour_ts"]) for r in new], "file_name string, hour_ts timestamp_ntz").write.mode(
-        "append"
-    ).parquet(seen_path)
+    counted = spark.createDataFrame(
+        [(r["file_name"], r["hour_ts"]) for r in new], "file_name string, hour_ts timestamp_ntz"
+    )
+    counted.write.mode("append").parquet(seen_path)
     return hours
 
 
 def read_domain_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The per-domain totals table written by ``refresh_domain_totals``."""
     return spark.read.parquet(totals_path).select(
         "hour_ts", "domain", "pages", "lines", "views", "response_size"
     )
