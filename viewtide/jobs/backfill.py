@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.jobs.common import load_blacklist
+from viewtide.operators.blacklist import distinct_blacklist
 from viewtide.sources.dumps import (
     dump_names,
     hour_of_dump_name,
@@ -25,7 +26,7 @@ from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import backfill as BF
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
-from viewtide.session import fresh_run_dir
+from viewtide.session import fresh_run_dir, materialize
 from viewtide.sources import tables
 
 RUN_FAILURES = (R.InvalidRequestError, R.MissingInputError, MalformedInputError)
@@ -55,8 +56,9 @@ def run_requests(
         requests = requests.where(F.col("request_id") == request_id)
     queue = requests.orderBy("requested_at", "request_id").collect()
     reader = BF.table_line_reader(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
-    files = tables.read_table(spark, tables_dir, tables.DUMP_FILES)
-    keys = load_blacklist(spark, tables_dir)
+    # Every request reads the listing and the blacklist entries; save both once.
+    files = materialize(tables.read_table(spark, tables_dir, tables.DUMP_FILES))
+    keys = materialize(distinct_blacklist(load_blacklist(spark, tables_dir)))
     runs = []
     for request in queue:
         try:
