@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Name of an hourly dump, e.g. pageviews-20190501-230000.gz: a fixed prefix,
-# yyyyMMdd, a dash, HH and a fixed suffix.
-DUMP_PREFIX = "pageviews-"
-DUMP_SUFFIX = "0000.gz"
-DUMP_NAME_LENGTH = len("pageviews-yyyyMMdd-HH0000.gz")
-DIGITS = "0123456789"
+# Name of an hourly dump, e.g. pageviews-20190501-230000.gz: yyyyMMdd with
+# month 01-12 and day 01-31, then HH from 00 to 23.  \z anchors at the very end.
+DUMP_NAME_PATTERN = (
+    r"^pageviews-[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])-(?:[01][0-9]|2[0-3])0000\.gz\z"
+)
 # A requested hour, year-month-day:hour, zero padding optional (yyyy-M-d:H).
 HOUR_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
 # Public address of the hourly page-view dumps; files sit under yyyy/yyyy-MM/.
@@ -37,10 +36,6 @@ def _hour_from_groups(text: Column, pattern: str) -> Column:
     return F.when(matched, stamp)
 
 
-def _all_digits(text: Column) -> Column:
-    return F.translate(text, DIGITS, "") == F.lit("")
-
-
 def _dump_name_fields(file_name: Column) -> tuple[Column, Column, Column, Column]:
     parts = [(11, 4), (15, 2), (17, 2), (20, 2)]
     year, month, day, hour = (F.substring(file_name, p, n).try_cast("int") for p, n in parts)
@@ -51,25 +46,15 @@ def is_dump_name(file_name: Column) -> Column:
     """True for ``pageviews-yyyyMMdd-HH0000.gz`` with a real calendar date and hour 00-23.
 
     Partial downloads (``.gz.part``), checksum lists and impossible dates or
-    hours are not dumps.  Built from fixed-position substrings and range checks
-    rather than regular expressions or ``try_`` functions, since it runs once
-    per dump line.
+    hours are not dumps.  One anchored pattern checks the shape, the month,
+    day and hour ranges; only days 29-31 need the month's length.
     """
-    year, month, day, hour = _dump_name_fields(file_name)
-    shaped = (
-        (F.length(file_name) == DUMP_NAME_LENGTH)
-        & file_name.startswith(DUMP_PREFIX)
-        & file_name.endswith(DUMP_SUFFIX)
-        & (F.substring(file_name, 19, 1) == F.lit("-"))
-        & _all_digits(F.concat(F.substring(file_name, 11, 8), F.substring(file_name, 20, 2)))
-    )
-    in_range = year.between(1, 9999) & month.between(1, 12) & hour.between(0, 23) & (day >= 1)
-    first_of_month = F.make_date(
-        F.when(in_range, year).otherwise(1), F.when(in_range, month).otherwise(1), F.lit(1)
-    )
-    return F.coalesce(
-        shaped & in_range & (day <= F.dayofmonth(F.last_day(first_of_month))), F.lit(False)
-    )
+    year, month, day, _ = _dump_name_fields(file_name)
+    # Guarded so the date is valid even if evaluated for a name that failed the pattern.
+    safe_month = F.when(month.between(1, 12), month).otherwise(F.lit(1))
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, safe_month, F.lit(1))))
+    day_fits = F.when(day <= 28, F.lit(True)).otherwise(day <= month_length)
+    return F.when(file_name.rlike(DUMP_NAME_PATTERN), (year >= 1) & day_fits).otherwise(F.lit(False))
 
 
 def dump_hour_unchecked(file_name: Column) -> Column:
