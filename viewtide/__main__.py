@@ -1,6 +1,6 @@
 """Command line: run a backfill over a folder of dump files.
 
-    spark-submit -m viewtide backfill --start 2019-05-01:23 --end 2019-05-02:01 \\
+    spark-submit --py-files viewtide.zip viewtide/__main__.py backfill --start 2019-05-01:23 --end 2019-05-02:01 \\
         --dumps /data/pageviews --blacklist /data/blacklist_domains_and_pages \\
         --output /data/result [--match domain] [--on-missing skip]
 
