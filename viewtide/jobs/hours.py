@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from viewtide.functions import hours as H
 from viewtide.jobs.common import RECORDS_SQL_CTES, load_annotated
+from viewtide.operators.parse import annotate_lines
+from viewtide.plans.backfill import table_line_reader
+from viewtide.sources.dumps import with_known_dump_hour
 from viewtide.plans import requests as R
 from viewtide.sources import tables
 
@@ -107,12 +110,18 @@ def backfill_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per request: would it run, and how many hours are requested, pending and missing.
 
     Nothing is written.  Requests are judged independently against the
-    progress table as it stands.
+    progress table as it stands, and only the dumps of pending, present hours
+    (the ones a run would read) are checked for malformed lines.
     """
     parsed = _parsed(spark, tables_dir)
     hours = R.requested_hours(parsed)
     marked = R.with_presence(R.with_completion(hours, _completed(spark, tables_dir)), _files(spark, tables_dir))
-    bad_hours = R.malformed_hours(load_annotated(spark, tables_dir)).withColumn("malformed", F.lit(True))
+    # Only the dumps a run would read can make it fail: read just those files.
+    to_read = marked.where(~F.col("completed") & F.col("present")).select("file_name").distinct()
+    names = [r["file_name"] for r in to_read.collect()]
+    reader = table_line_reader(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
+    annotated = annotate_lines(with_known_dump_hour(reader(names)))
+    bad_hours = R.malformed_hours(annotated).withColumn("malformed", F.lit(True))
     marked = marked.join(bad_hours, ["hour_ts"], "left")
     pending = ~F.col("completed")
     counts = marked.groupBy("request_id").agg(
