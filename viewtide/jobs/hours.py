@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions import hours as H
-from viewtide.jobs.common import RECORDS_SQL_CTES, load_annotated
+from viewtide.jobs.common import RECORDS_SQL_CTES
 from viewtide.operators.parse import annotate_lines
 from viewtide.plans.backfill import table_line_reader
 from viewtide.sources.dumps import with_known_dump_hour
@@ -165,9 +165,9 @@ def dump_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             "hour_ts"
         )
     )
-    with_lines = (
-        load_annotated(spark, tables_dir).select("file_name").distinct().withColumn("has_lines", F.lit(True))
-    )
+    # Files with at least one line: the distinct names of the line table.
+    lines = tables.read_table(spark, tables_dir, tables.DUMP_LINES)
+    with_lines = lines.select("file_name").distinct().withColumn("has_lines", F.lit(True))
     files = listing.join(with_lines, ["file_name"], "left").select(
         "hour_ts", "size_bytes", F.coalesce(F.col("has_lines"), F.lit(False)).alias("has_lines")
     )
