@@ -1,4 +1,4 @@
-"""Shared pieces of the jobs: table loaders and reference SQL fragments."""
+"""Shared pieces of the jobs: table loaders and DuckDB SQL fragments."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def load_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blacklist_keys(tables.read_table(spark, tables_dir, tables.BLACKLIST_LINES))
 
 
-# Reference SQL (DuckDB, over the workspace tables as views) used to test the
+# DuckDB SQL (over the workspace tables as views) used to test the
 # plans.  The fragments are WITH-clause members shared by many queries.
 
 # dumps: lines of hourly dump files with their hour.  annotated: parsed fields
