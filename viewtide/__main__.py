@@ -24,6 +24,7 @@ from viewtide.sources.dumps import list_dump_folder
 
 
 def parser() -> argparse.ArgumentParser:
+    """The command-line options."""
     top = argparse.ArgumentParser(prog="viewtide")
     commands = top.add_subparsers(dest="command", required=True)
     run = commands.add_parser("backfill", help="report every pending hour of a range")
@@ -40,6 +41,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> backfill.BackfillRun:
+    """Run the command; ``spark`` defaults to the active or a new session."""
     args = parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("viewtide-backfill").getOrCreate()
     outcome = backfill.run_backfill(

@@ -92,18 +92,22 @@ def hour_range(start: Column, end: Column) -> Column:
 
 
 def year_text(hour: Column) -> Column:
+    """Four-digit year of ``hour``."""
     return F.format_string("%04d", F.year(hour))
 
 
 def month_text(hour: Column) -> Column:
+    """Two-digit month of ``hour``, ``01`` to ``12``."""
     return F.format_string("%02d", F.month(hour))
 
 
 def day_text(hour: Column) -> Column:
+    """Two-digit day of month of ``hour``."""
     return F.format_string("%02d", F.dayofmonth(hour))
 
 
 def hour_text(hour: Column) -> Column:
+    """Two-digit hour of day of ``hour``, ``00`` to ``23``."""
     return F.format_string("%02d", F.hour(hour))
 
 

@@ -19,6 +19,7 @@ from viewtide.plans.hourly import report_from_totals, top_pages_report
 
 
 def one_hour():
+    """A one-hour interval, for stepping zone-free hours."""
     return F.make_dt_interval(hours=F.lit(1))
 
 
@@ -42,6 +43,7 @@ def domain_hourly_totals(records: DataFrame) -> DataFrame:
 
 
 def with_day(df: DataFrame) -> DataFrame:
+    """Add ``day``, the calendar date of ``hour_ts``."""
     return df.withColumn("day", F.col("hour_ts").cast("date"))
 
 

@@ -23,6 +23,7 @@ LOCAL_SETTINGS = {
 
 
 def local_session(cores: int = 8, app_name: str = "viewtide") -> SparkSession:
+    """A local session with the settings above (tests, examples)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in LOCAL_SETTINGS.items():
         builder = builder.config(key, value)

@@ -23,8 +23,10 @@ HOUR_REQUESTS = "hour_requests"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the named table in a workspace folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the named table of a workspace folder."""
     return spark.read.parquet(table_path(tables_dir, name))

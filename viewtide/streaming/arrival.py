@@ -84,6 +84,7 @@ def start_staging(
 
 
 def arrivals_path(staging_path: str) -> str:
+    """Where the per-file arrival record of a staging table lives."""
     return staging_path.rstrip("/") + "_arrivals"
 
 
