@@ -181,3 +181,32 @@ def test_request_queue_reports_each_processed_hour_once(spark, sf001):
     merged = jobs.merge_completed_hours(spark, sf001)
     assert merged.count() == merged.select("hour_ts").distinct().count()
     assert sorted(r["hour_ts"] for r in merged.where("newly_completed").collect()) == sorted(processed_all)
+
+
+def test_single_request_runs_agree_with_their_outcomes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from viewtide.jobs import backfill as jobs
+    from viewtide.jobs import hours as hour_jobs
+    from viewtide.jobs.common import load_blacklist, load_dumps
+    from viewtide.plans import hourly
+    from viewtide.sources import tables
+
+    outcomes = {r["request_id"]: r["status"] for r in hour_jobs.backfill_request_outcomes(spark, sf001).collect()}
+    plan = hour_jobs.backfill_plan(spark, sf001)
+    requests = {r["request_id"]: r for r in tables.read_table(spark, sf001, tables.HOUR_REQUESTS).collect()}
+    dumps, keys = load_dumps(spark, sf001), load_blacklist(spark, sf001)
+    assert "ok" in outcomes.values() and set(outcomes.values()) - {"ok"}
+    for request_id, status in outcomes.items():
+        got = jobs.backfill_hour_range(spark, sf001, request_id=request_id)
+        if status != "ok":
+            assert got.count() == 0, (request_id, status)
+            continue
+        to_run = [
+            r["hour_ts"] for r in plan.where((F.col("request_id") == request_id) & (F.col("state") == "pending")).collect()
+        ]
+        match = requests[request_id]["match_mode"] or "exact"
+        expected = hourly.hourly_top_pages(
+            dumps.where(F.col("hour_ts").isin(to_run)), keys, match=match, on_malformed="fail"
+        )
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
