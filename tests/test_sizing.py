@@ -33,3 +33,25 @@ def test_broadcast_only_under_the_bound(spark):
         assert refused.count() == hinted.count() == 998
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_shuffled_exclusion_gives_the_same_report(spark, sf001, monkeypatch):
+    from viewtide.jobs.common import load_blacklist, load_dumps
+    from viewtide.operators import blacklist
+    from viewtide.plans import hourly
+
+    dumps, keys = load_dumps(spark, sf001), load_blacklist(spark, sf001)
+    expected = {
+        match: hourly.hourly_top_pages(dumps, keys, match=match, on_malformed="drop").collect()
+        for match in ("exact", "domain")
+    }
+    monkeypatch.setattr(blacklist, "broadcast_if_small", lambda df: broadcast_if_small(df, max_rows=0))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for match, rows in expected.items():
+            shuffled = hourly.hourly_top_pages(dumps, keys, match=match, on_malformed="drop")
+            assert "BroadcastHashJoin" not in plan(shuffled)
+            assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, rows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
