@@ -8,8 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.llm import decontamination, host_rules, mixing, near_duplicates, url_filter
-from viewtide.llm.common import read
+from viewtide.llm import (
+    chat_format,
+    decontamination,
+    host_rules,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from viewtide.llm.common import fold, read
 
 #: Curated rules on hosts and paths.
 URL_RULES = (
@@ -21,6 +32,16 @@ URL_RULES = (
 )
 
 
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fluently each document reads to a network trained on all of them."""
+    return language_model.pseudo_likelihood(read(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per document."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies of each document in a mix of 150 % of all words, weighted 5, 2, 1 by source."""
     return mixing.mix(read(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, cap=2)
@@ -46,3 +67,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdicts per document, with its source as the host."""
     return host_rules.apply_host_rules(read(spark, tables_dir, "documents"), host="source")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read turns and learnt text back from the result."""
+    return chat_format.read_back(chat_format.format_chats(turns))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score per document; a third of the labels is held out."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    return toxicity.score_documents(docs, labels, held_out=fold("doc_id", 3) == 1)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score per document; a fifth of the labels is held out."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    return quality.score_documents(docs, labels, held_out=fold("doc_id", 5) == 0)
