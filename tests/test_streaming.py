@@ -31,7 +31,7 @@ def land(folder, names):
 def run_staging(spark, root):
     stream = arrival.dump_line_stream(spark, str(root / "landing"), fmt="text")
     arrival.drain(
-        arrival.start_staging(stream, str(root / "staging"), str(root / "quarantine"), str(root / "ck"))
+        arrival.start_staging(stream, str(root / "staging"), str(root / "ck"))
     )
 
 
@@ -50,7 +50,7 @@ def test_text_stream_stages_each_file_once(spark, tmp_path):
     ).select(*arrival.STAGED_COLUMNS)
     assert staged.exceptAll(batch).count() == 0 and batch.exceptAll(staged).count() == 0
     assert staged.count() == 7
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantined = arrival.read_quarantine(spark, str(tmp_path / "staging")).collect()
     assert [(r["file_name"], r["line"], r["bad_field"]) for r in quarantined] == [
         ("pageviews-20190502-000000.gz", "en B 5.0 0", "views")
     ]

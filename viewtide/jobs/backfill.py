@@ -119,10 +119,10 @@ def write_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = dump_names(lines)
     dumps = with_dump_hour(lines, names) if names is not None else with_dump_hour_joined(lines)
     report = hourly.hourly_top_pages(dumps, load_blacklist(spark, tables_dir), on_malformed="drop")
-    BF.write_reports(report, space.reports_root)
     # Every dump file with lines is an hour written, even if its report is empty.
     written = [hour_of_dump_name(n) for n in names] if names is not None else [
         r["hour_ts"] for r in dumps.select("hour_ts").distinct().collect()
     ]
+    BF.write_reports(report, space.reports_root, written)
     BF.record_completed(spark, space.progress_path, written, run_id=0)
     return BF.read_report_lines(spark, space.reports_root)

@@ -73,18 +73,22 @@ def malformed_lines(annotated: DataFrame) -> DataFrame:
     return _malformed(annotated).select("hour_ts", "file_name", "line")
 
 
+def field_at_fault():
+    """Which count of a malformed annotated line is invalid: ``views``, ``response_size`` or ``both``."""
+    return (
+        F.when(~F.col("views_ok") & ~F.col("size_ok"), F.lit("both"))
+        .when(~F.col("views_ok"), F.lit("views"))
+        .otherwise(F.lit("response_size"))
+    )
+
+
 def quarantine(annotated: DataFrame) -> DataFrame:
     """Malformed lines with the field at fault: ``views``, ``response_size`` or ``both``.
 
     A page title holding a space shifts the fields, so its next word is judged
     as the views count.
     """
-    bad_field = (
-        F.when(~F.col("views_ok") & ~F.col("size_ok"), F.lit("both"))
-        .when(~F.col("views_ok"), F.lit("views"))
-        .otherwise(F.lit("response_size"))
-    )
-    return _malformed(annotated).select("file_name", "hour_ts", "line", bad_field.alias("bad_field"))
+    return _malformed(annotated).select("file_name", "hour_ts", "line", field_at_fault().alias("bad_field"))
 
 
 def guard_well_formed(annotated: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
     """The progress table; empty when it has not been written yet."""
     try:
         return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
@@ -125,9 +127,12 @@ def write_reports(
     one task -- a report holds at most 25 rows per domain -- so each hour is
     one file.  Dynamic overwrite replaces only the hours written, so a rerun
     after a crash leaves no duplicate lines.  ``hours`` names the hours this
-    run covers, to read back only those.
+    run covers: only those are read back, and what an earlier, unfinished run
+    wrote for them goes even if they have no rows now.
     """
     spark = report.sparkSession
+    if hours is not None:
+        empty_written_hours(spark, reports_root, hours)
     labelled = report.withColumn("hour", H.hour_label(F.col("hour_ts")))
     rows_path = os.path.join(reports_root, ROWS_DIR)
     (
@@ -160,6 +165,22 @@ def write_reports(
     )
 
 
+def empty_written_hours(spark: SparkSession, reports_root: str, hours: Sequence[dt.datetime]) -> None:
+    """Replace what is written for these hours with empty results.
+
+    Text goes first: its hours are found by their rows, so a stop in between
+    leaves nothing that a rerun would miss.
+    """
+    written = read_report_rows(spark, reports_root, with_label=True)
+    written = written.where(F.col("hour").isin([f"{h:%Y%m%d-%H}" for h in hours]))
+    labels = [r["hour"] for r in written.select("hour").distinct().collect()]
+    for label in labels:
+        lines = spark.createDataFrame([], "line string")
+        lines.write.mode("overwrite").text(os.path.join(reports_root, LINES_DIR, f"hour={label}"))
+        rows = spark.createDataFrame([], REPORT_ROW_SCHEMA)
+        rows.write.mode("overwrite").parquet(os.path.join(reports_root, ROWS_DIR, f"hour={label}"))
+
+
 def read_report_rows(spark: SparkSession, reports_root: str, with_label: bool = False) -> DataFrame:
     """Written report rows: ``hour_ts, domain, page, views, response_size, rank``."""
     columns = list(REPORT_ROW_SCHEMA.fieldNames()) + (["hour"] if with_label else [])
@@ -177,7 +198,7 @@ def read_report_lines(spark: SparkSession, reports_root: str) -> DataFrame:
     one partition; a row id taken right at the scan keeps that order.
     """
     try:
-        raw = spark.read.schema(REPORT_TEXT_SCHEMA).text(os.path.join(reports_root, LINES_DIR))
+        raw = spark.read.schema(REPORT_TEXT_SCHEMA).text(os.path.join(reports_root, LINES_DIR), lineSep="\n")
     except AnalysisException:
         raw = spark.createDataFrame([], REPORT_TEXT_SCHEMA)
     numbered = raw.select("hour", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))

@@ -15,7 +15,7 @@ from viewtide.functions.lines import DOMAIN, PAGE, split_fields, text_field
 
 def read_blacklist_file(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of a blacklist text file as a ``line`` column."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def blacklist_keys(blacklist_lines: DataFrame) -> DataFrame:

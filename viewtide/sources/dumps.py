@@ -24,11 +24,12 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """Lines of gzip or plain text dump files as ``(file_name, line)``.
 
     Pass the exact files of the hours wanted so no other file is opened; gzip
-    is not splittable, so each file is one scan task.
+    is not splittable, so each file is one scan task.  Only a line feed ends a
+    line, so a carriage return stays part of its line.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.text(list(paths)).select(
+    return spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )
 

@@ -2,8 +2,8 @@
 
 A dump file is one whole hour, and the file source never splits a file across
 micro-batches, so the stream itself stays stateless: it parses each arriving
-file and appends typed rows to a staging table partitioned by hour (and
-malformed lines to a quarantine table).  The file sink and its checkpoint make
+file and appends typed rows to a staging table partitioned by hour (with
+malformed lines, marked as such).  The file sink and its checkpoint make
 that exactly once: a restart neither loses nor repeats a file, and a file that
 lands late or out of order is simply picked up by the next trigger.
 
@@ -31,6 +31,10 @@ from viewtide.sources.dumps import with_dump_hour
 
 LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line", StringType())])
 STAGED_COLUMNS = ["file_name", "hour_ts", "domain", "page", "views", "response_size"]
+STAGING_SCHEMA = (
+    "file_name string, hour_ts timestamp_ntz, domain string, page string, views bigint, "
+    "response_size bigint, bad_line string, bad_field string, hour string"
+)
 
 
 def dump_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
@@ -41,51 +45,37 @@ def dump_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet") ->
     Files must be moved into place whole.
     """
     if fmt == "text":
-        raw = spark.readStream.format("text").load(landing)
+        raw = spark.readStream.format("text").option("lineSep", "\n").load(landing)
         return raw.select(
             F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
         )
     return spark.readStream.schema(LINE_SCHEMA).parquet(landing)
 
 
-def start_staging(
-    lines: DataFrame, staging_path: str, quarantine_path: str, checkpoint_root: str
-) -> list[StreamingQuery]:
-    """Start the sinks of a dump-line stream; each drains what has landed and stops.
+def start_staging(lines: DataFrame, staging_path: str, checkpoint_root: str) -> list[StreamingQuery]:
+    """Start the staging of a dump-line stream; it drains what has landed and stops.
 
-    Valid lines go to ``staging_path`` partitioned by ``hour=yyyyMMdd-HH``;
-    malformed ones, with the field at fault, to ``quarantine_path``; and each
-    arriving dump file is recorded once in ``<staging_path>_arrivals``
-    (``file_name, hour_ts``), so later steps find new files without scanning
-    the staged lines.  That record's state holds one row per file.
+    One stream reads each file once and writes all its lines to
+    ``staging_path``, partitioned by ``hour=yyyyMMdd-HH``.  Malformed lines are
+    written too, whole and with the field at fault.  Which files and hours have
+    arrived follows from the staged lines, so no hour can count as arrived
+    without them.
     """
     annotated = parse.annotate_lines(with_dump_hour(lines))
-    staged = parse.page_view_records(annotated, "drop", keep=["file_name"]).select(
-        *STAGED_COLUMNS, H.hour_label(F.col("hour_ts")).alias("hour")
+    bad = ~parse.is_well_formed()
+    staged = annotated.select(
+        *STAGED_COLUMNS,
+        F.when(bad, F.col("line")).alias("bad_line"),
+        F.when(bad, parse.field_at_fault()).alias("bad_field"),
+        H.hour_label(F.col("hour_ts")).alias("hour"),
     )
-    bad = parse.quarantine(annotated)
-    arrivals = annotated.select("file_name", "hour_ts").dropDuplicates(["file_name"])
-    sinks = [
-        (staged, staging_path, "staging", ["hour"]),
-        (bad, quarantine_path, "quarantine", []),
-        (arrivals, arrivals_path(staging_path), "arrivals", []),
-    ]
-    queries = []
-    for df, path, name, partitions in sinks:
-        writer = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", os.path.join(checkpoint_root, name))
-            .trigger(availableNow=True)
-        )
-        if partitions:
-            writer = writer.partitionBy(*partitions)
-        queries.append(writer.start(path))
-    return queries
-
-
-def arrivals_path(staging_path: str) -> str:
-    """Where the per-file arrival record of a staging table lives."""
-    return staging_path.rstrip("/") + "_arrivals"
+    writer = (
+        staged.writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(checkpoint_root, "staging"))
+        .trigger(availableNow=True)
+        .partitionBy("hour")
+    )
+    return [writer.start(staging_path)]
 
 
 def drain(queries: list[StreamingQuery]) -> None:
@@ -96,30 +86,36 @@ def drain(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(str(query.exception()))
 
 
+def _all_staged(spark: SparkSession, staging_path: str) -> DataFrame:
+    """Everything staged so far; empty before the first file."""
+    try:
+        return spark.read.schema(STAGING_SCHEMA).parquet(staging_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STAGING_SCHEMA)
+
+
 def read_staged(spark: SparkSession, staging_path: str, hours=None) -> DataFrame:
-    """The staging table as a batch DataFrame, optionally only the given hours.
+    """The valid staged rows as a batch DataFrame, optionally only the given hours.
 
     Hours are selected by their partition folder, so other hours are not read.
     """
-    try:
-        staged = spark.read.parquet(staging_path)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "file_name string, hour_ts timestamp_ntz, domain string, page string, "
-            "views bigint, response_size bigint",
-        )
+    staged = _all_staged(spark, staging_path).where(F.col("bad_line").isNull())
     if hours is not None:
         staged = staged.where(F.col("hour").isin([f"{h:%Y%m%d-%H}" for h in hours]))
     return staged.select(*STAGED_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The malformed lines staged so far, with the field at fault."""
+    staged = _all_staged(spark, staging_path).where(F.col("bad_line").isNotNull())
+    return staged.select("file_name", "hour_ts", F.col("bad_line").alias("line"), "bad_field")
+
+
 def staged_files(spark: SparkSession, staging_path: str) -> DataFrame:
-    """``file_name, hour_ts`` of every file that has arrived (one row per file)."""
-    try:
-        return spark.read.parquet(arrivals_path(staging_path)).select("file_name", "hour_ts")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, hour_ts timestamp_ntz")
+    """``file_name, hour_ts`` of every file with staged lines (one row per file)."""
+    return _all_staged(spark, staging_path).select("file_name", "hour_ts").distinct()
 
 
 def report_new_hours(
@@ -157,8 +153,8 @@ def refresh_domain_totals(
 ) -> list:
     """Recompute per-domain totals for the hours whose files arrived since the last refresh.
 
-    ``seen_path`` lists the files already counted.  Only the arrival record
-    (one row per file) and the changed hours' staging partitions are read, and
+    ``seen_path`` lists the files already counted.  Only the staged file names
+    and the changed hours' staging partitions are read in full, and
     the totals table, partitioned by hour, is overwritten for those hours
     only, so a late file updates its own hour only.
     """
