@@ -10,11 +10,14 @@ from viewtide.jobs import analytics
 from viewtide.jobs.common import load_blacklist, load_dumps
 from viewtide.operators.ranking import sum_page_totals
 from viewtide.plans import hourly, profiles
+from viewtide.session import materialize
 
 
 @pytest.fixture(scope="module")
 def kept(spark, sf001):
-    return hourly.kept_records(load_dumps(spark, sf001), load_blacklist(spark, sf001)).cache()
+    frame = hourly.kept_records(load_dumps(spark, sf001), load_blacklist(spark, sf001)).cache()
+    yield frame
+    frame.unpersist()
 
 
 def test_approx_distinct_pages_error(spark, sf001, kept):
@@ -64,7 +67,7 @@ def test_forecast_beats_flat_average_on_held_out_hours(spark, kept):
 
     Median absolute error, since rare counts in the billions are noise.
     """
-    series = profiles.domain_hour_series(kept).cache()
+    series = materialize(profiles.domain_hour_series(kept))
     last = series.agg(F.max("hour_ts")).first()[0]
     cut = series.where(F.col("hour_ts") <= F.lit(last) - F.expr("INTERVAL 12 HOURS"))
     held = series.where(F.col("hour_ts") > F.lit(last) - F.expr("INTERVAL 12 HOURS"))

@@ -10,8 +10,9 @@ keys can share it.
 Exclusion is a left anti join, applied to individual lines before summing.
 ``subtract`` would be wrong here: it would also remove repeated lines that
 must be summed.  The entry table is broadcast only when its measured size is
-small; otherwise the anti join shuffles on the key, where adaptive execution
-splits skewed partitions.
+small.  Otherwise its distinct keys are saved first and the anti join shuffles
+on the key; adaptive execution can then split the lines of a very frequent key.
+Reports avoid that shuffle of lines: they sum per page before they exclude.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.sizing import broadcast_if_small
+from viewtide.session import materialize
 
 MATCH_MODES = ("exact", "domain")
 
@@ -29,9 +31,16 @@ def distinct_blacklist(keys: DataFrame) -> DataFrame:
     return keys.select("domain", "page").distinct()
 
 
+def _entries(keys: DataFrame) -> DataFrame:
+    """Distinct keys to look up: broadcast when small, else saved before the join."""
+    distinct = keys.distinct()
+    side = broadcast_if_small(distinct)
+    return materialize(distinct) if side is distinct else side
+
+
 def exclude_blacklisted_pages(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove records whose exact ``(domain, page)`` is an entry."""
-    entries = broadcast_if_small(distinct_blacklist(keys))
+    entries = _entries(keys.select("domain", "page"))
     return records.join(entries, ["domain", "page"], "left_anti").select(*records.columns)
 
 
@@ -43,7 +52,7 @@ def exclude_blacklisted_domains(records: DataFrame, keys: DataFrame) -> DataFram
     entries.
     """
     kept = exclude_blacklisted_pages(records, keys)
-    whole = broadcast_if_small(keys.where(F.col("page") == F.lit("")).select("domain").distinct())
+    whole = _entries(keys.where(F.col("page") == F.lit("")).select("domain"))
     return kept.join(whole, ["domain"], "left_anti").select(*records.columns)
 
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.operators.ranking import TOP_PAGES, sum_page_totals, top_k
+from viewtide.operators.ranking import TOP_PAGES, sum_page_totals, top_k, top_pages_per_domain
+from viewtide.operators.parse import drop_empty_keys
 from viewtide.plans.hourly import report_from_totals, top_pages_report
-
+from viewtide.session import materialize, saved
 
 
 def one_hour():
@@ -50,21 +51,20 @@ def with_day(df: DataFrame) -> DataFrame:
 def domain_daily_totals(records: DataFrame) -> DataFrame:
     """Per calendar day and domain: hours with kept lines, distinct pages, sums."""
     hourly = with_day(page_hour_totals(records))
+    # One bit per hour of the day, so that hours are counted in the same pass as pages.
+    hour_bit = F.expr("shiftleft(1, hour(hour_ts))")
     by_page = hourly.groupBy("day", "domain", "page").agg(
-        F.sum("views").alias("views"), F.sum("response_size").alias("response_size")
+        F.sum("views").alias("views"),
+        F.sum("response_size").alias("response_size"),
+        F.bit_or(hour_bit).alias("hour_bits"),
     )
     totals = by_page.groupBy("day", "domain").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("views").cast("bigint").alias("views"),
         F.sum("response_size").cast("bigint").alias("response_size"),
+        F.bit_count(F.bit_or("hour_bits")).cast("int").alias("hours"),
     )
-    hours = (
-        hourly.select("day", "domain", "hour_ts")
-        .distinct()
-        .groupBy("day", "domain")
-        .agg(F.count(F.lit(1)).cast("int").alias("hours"))
-    )
-    return totals.join(hours, ["day", "domain"]).select(
+    return totals.select(
         "day", "domain", "hours", "pages", "views", "response_size"
     )
 
@@ -134,21 +134,21 @@ def trending_pages(records: DataFrame, n: int = 10) -> DataFrame:
     by_page = Window.partitionBy("domain", "page").orderBy("hour_ts")
     follows = F.lag("hour_ts").over(by_page) == F.col("hour_ts") - one_hour()
     prev = F.when(follows, F.lag("views").over(by_page)).otherwise(F.lit(0)).cast("bigint")
-    growth = (
-        totals.withColumn("prev_views", prev)
-        .join(hours_after_active(totals), ["hour_ts"], "left_semi")
-        .withColumn("growth", (F.col("views") - F.col("prev_views")).cast("bigint"))
+    growth = totals.withColumn("prev_views", prev).withColumn(
+        "growth", (F.col("views") - F.col("prev_views")).cast("bigint")
     )
-    return top_k(growth, ["hour_ts", "domain"], n, measure="growth").select(
+    # The small ranked result has a row for every active hour, so it also tells which follow another.
+    ranked = materialize(top_k(growth, ["hour_ts", "domain"], n, measure="growth"))
+    return ranked.join(hours_after_active(ranked), ["hour_ts"], "left_semi").select(
         "hour_ts", "domain", "page", "views", "prev_views", "growth", "rank"
     )
 
 
 def top_page_entrants(records: DataFrame) -> DataFrame:
     """Pages entering or leaving a domain's hourly top list between consecutive hours."""
-    totals = page_hour_totals(records)
-    report = report_from_totals(totals)
-    qualifying = hours_after_active(totals)
+    ranked = materialize(top_pages_per_domain(page_hour_totals(records), TOP_PAGES, "hour_ts"))
+    report = drop_empty_keys(ranked)
+    qualifying = hours_after_active(ranked)
     now = report.select("hour_ts", "domain", "page", F.col("rank").alias("rank_now"))
     before = shifted_to_next_hour(report).select(
         "hour_ts", "domain", "page", F.col("rank").alias("rank_before")
@@ -195,7 +195,7 @@ def daily_top_page_churn(records: DataFrame) -> DataFrame:
 
 def top25_view_share(records: DataFrame) -> DataFrame:
     """Per domain and hour: share of kept views held by the reported top pages."""
-    totals = page_hour_totals(records)
+    totals = saved(page_hour_totals(records), "page-hour-totals")
     by_domain = totals.groupBy("hour_ts", "domain").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("views").cast("bigint").alias("total_views")
     )
@@ -405,7 +405,7 @@ def sliding_window_top_pages(records: DataFrame, width_hours: int = 3, n: int =
 
 def domain_hourly_change(records: DataFrame) -> DataFrame:
     """Hour-over-hour change of each domain's kept views; gaps are not bridged."""
-    totals = sum_page_totals(records, ("hour_ts", "domain")).select("hour_ts", "domain", "views")
+    totals = materialize(sum_page_totals(records, ("hour_ts", "domain")).select("hour_ts", "domain", "views"))
     previous = shifted_to_next_hour(totals).withColumnRenamed("views", "prev_views")
     both = totals.join(previous, ["hour_ts", "domain"], "full").join(
         hours_after_active(totals), ["hour_ts"], "left_semi"

@@ -1,13 +1,16 @@
 """The hourly top-pages report: from raw dump lines to the most viewed pages.
 
 One lazy plan covers every hour at once, because the hour is a column:
-parse -> (check counts) -> exclude blacklisted keys -> sum per page and hour ->
+parse -> (check counts) -> sum per page and hour -> exclude blacklisted keys ->
 top 25 per domain and hour -> drop the empty key.  The empty key is removed
 after the cut, so it can hold one of the 25 places of domain ``""`` and leave a
 gap in that domain's ranks.
 
-The physical plan is a scan with an inline parse, a broadcast anti join, a
-partial and final hash aggregate on ``(hour_ts, domain, page)``, a partial
+Summing first gives the same report and leaves each page one row per hour, so
+even a blacklist too large to broadcast meets no crowded key.
+
+The physical plan is a scan with an inline parse, a partial and final hash
+aggregate on ``(hour_ts, domain, page)``, a broadcast anti join, a partial
 group limit, one shuffle on ``(hour_ts, domain)`` and the final window.
 """
 
@@ -41,7 +44,7 @@ def report_from_totals(totals: DataFrame, n: int = TOP_PAGES, period: str = "hou
     """The report from page totals already summed per ``period``.
 
     Analyses that need both the report and other views of the same totals
-    build both from one aggregate, so the dumps are scanned once.
+    save one of them first, so the dumps are scanned once.
     """
     ranked = top_pages_per_domain(totals, n, period)
     return drop_empty_keys(ranked).select(period, "domain", "page", "views", "response_size", "rank")
@@ -61,7 +64,8 @@ def hourly_top_pages(
     With ``on_malformed='fail'`` any malformed count, even on a blacklisted
     line, fails the run when it executes; ``'drop'`` leaves such lines out.
     """
-    return top_pages_report(kept_records(dumps, keys, match, on_malformed), n)
+    records = page_view_records(annotate_lines(dumps), on_malformed)
+    return report_from_totals(exclude_blacklisted(sum_page_totals(records), keys, match), n)
 
 
 def unless_malformed(result: DataFrame, dumps: DataFrame) -> DataFrame:

@@ -66,3 +66,14 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df, purpose: str):
+    """``df`` written as Parquet to the shared folder, and read back.
+
+    As ``materialize``, for large tables: columns are compressed, and later
+    steps read only those they need.
+    """
+    path = fresh_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
