@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.session import fresh_run_dir
-
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -15,16 +13,6 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet to the cluster's shared folder, and read back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = fresh_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: str, modulus: int) -> Column:
     """Which of ``modulus`` folds a row belongs to, from its key alone."""
     return F.crc32(F.col(key).cast("string")) % modulus

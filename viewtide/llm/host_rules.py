@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import saved, words
+from viewtide.llm.common import words
 from viewtide.llm.reputation import prior_strength, surely_above
 from viewtide.operators.sizing import broadcast_if_small
+from viewtide.session import saved
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Words in a window that may repeat.

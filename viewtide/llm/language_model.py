@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import WORD_BREAK, saved
+from viewtide.llm.common import WORD_BREAK
+from viewtide.session import saved
 
 #: A word is predicted in two steps: its class, then its place in the class.
 CLASSES = MEMBERS = 64
@@ -31,7 +32,7 @@ OFFSETS = [o for o in range(-REACH, REACH + 1) if o]
 #: Stands for the space before and after a text.
 EDGE = CLASSES * MEMBERS
 #: Words that are scored, and predictions that are learnt, at a time.
-BLOCK, BATCH = 32_768, 1024
+BLOCK, BATCH = 16_384, 1024
 #: Pieces in which networks are averaged, and networks that one task adds up.
 PIECES, ADDED_TOGETHER = 16, 64
 
@@ -79,9 +80,15 @@ def fresh_network(seen: np.ndarray) -> list[np.ndarray]:
     return [part.astype(np.float32) for part in network]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    np.exp(np.minimum(x, 60, out=x), out=x)
+    return x / x.sum(axis=1, keepdims=True)
+
+
+def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-softmax of one column per row."""
+    own = np.minimum(x, 60, out=x)[np.arange(len(x)), chosen]
+    return own - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 def _hidden(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
@@ -105,9 +112,9 @@ def log_probabilities(network: list[np.ndarray], around: np.ndarray, numbers: np
     """Log-probability of each word given the words around it."""
     _, to_class, to_member, class_bias, member_bias = network
     hidden = _hidden(network, around)
-    found = _log_softmax(hidden @ to_class + class_bias)[np.arange(len(numbers)), numbers // MEMBERS]
+    found = _log_share(hidden @ to_class + class_bias, numbers // MEMBERS)
     for c, rows, members in _by_class(numbers):
-        found[rows] += _log_softmax(hidden[rows] @ to_member[c] + member_bias[c])[np.arange(len(rows)), members]
+        found[rows] += _log_share(hidden[rows] @ to_member[c] + member_bias[c], members)
     return found
 
 
@@ -115,13 +122,13 @@ def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, ra
     """One step of gradient descent on a batch."""
     tables, to_class, to_member, class_bias, member_bias = network
     hidden = _hidden(network, around)
-    error = np.exp(_log_softmax(hidden @ to_class + class_bias))
+    error = _softmax(hidden @ to_class + class_bias)
     error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
     back = error @ to_class.T
     to_class -= rate / 8 * (hidden.T @ error)
     class_bias -= rate / 8 * error.sum(axis=0)
     for c, rows, members in _by_class(numbers):
-        error = np.exp(_log_softmax(hidden[rows] @ to_member[c] + member_bias[c]))
+        error = _softmax(hidden[rows] @ to_member[c] + member_bias[c])
         error[np.arange(len(rows)), members] -= 1
         back[rows] += error @ to_member[c].T
         to_member[c] -= rate * (hidden[rows].T @ error)
@@ -170,7 +177,7 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
     return [part.reshape(old.shape) for part, old in zip(np.split(flat, ends), network, strict=True)]
 
 
-def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8, rate: float = 0.05) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 16, rate: float = 0.05) -> DataFrame:
     """Score every document by how well its words follow from the words around them.
 
     Takes ``doc_id`` and ``text``; the network is trained on these documents themselves, on
@@ -197,7 +204,7 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 2, every: int = 8, rate: fl
                     places = np.arange(s, min(s + BLOCK, len(doc)))
                     waiting.append((_around(doc, places), doc[places], np.full(len(places), i)))
                     count += len(places)
-                if waiting and (count >= BLOCK // 4 or i == len(batch) - 1):
+                if waiting and (count >= BLOCK or i == len(batch) - 1):
                     around, wanted, owner = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
                     sums += np.bincount(owner, log_probabilities(network, around, wanted) - share[wanted], len(batch))
                     waiting, count = [], 0

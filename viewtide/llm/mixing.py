@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import saved, words
+from viewtide.llm.common import words
 from viewtide.operators.sizing import broadcast_if_small
-from viewtide.session import materialize
+from viewtide.session import materialize, saved
 
 #: Before a source's name, and in place of a missing one: keys are never null and sort as names do, null last.
 NAMED, UNNAMED = "s", "t"

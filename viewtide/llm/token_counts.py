@@ -11,6 +11,7 @@ import base64
 import math
 import os
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pandas as pd
 import regex
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 #: How texts split into pre-tokens in byte-level vocabularies of this kind.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Nodes and pre-tokens that a task keeps before it starts a new trie; results don't depend on it.
-MOST_NODES, MOST_COUNTS = 500_000, 300_000
+MOST_NODES, MOST_COUNTS = 1_500_000, 600_000
 
 
 def read_vocabulary(path: str) -> dict[bytes, float]:
@@ -40,9 +41,12 @@ class SharedPrefixes(dict):
 
     def __init__(self, pieces: dict[bytes, float]):
         super().__init__()
-        self.pieces, self.longest = pieces, {}
+        self.pieces = pieces
+        sizes: dict[bytes, set[int]] = {}
         for piece in pieces:
-            self.longest[piece[-2:]] = max(self.longest.get(piece[-2:], 1), len(piece))
+            sizes.setdefault(piece[-3:], set()).add(len(piece))
+        #: Lengths of the pieces that end in the same three bytes.
+        self.sizes = {end: tuple(sorted(found)) for end, found in sizes.items()}
         self.plant()
 
     def plant(self) -> None:
@@ -57,22 +61,33 @@ class SharedPrefixes(dict):
 
     def insert(self, word: bytes) -> int:
         """Walk down the trie, adding the nodes that are missing, to the pre-token's token count."""
-        path, node = [0], 0
+        children, best, counts, pieces, path, node = self.children, self.best, self.tokens, self.pieces, [0], 0
         for end, byte in enumerate(word, 1):
-            child = self.children.get(node << 8 | byte)
+            child = children.get(node << 8 | byte)
             if child is None:
-                reach = self.longest.get(word[max(0, end - 2) : end], 1)
                 score, tokens = -math.inf, 0
-                for start in range(max(0, end - reach), end):
-                    piece = self.pieces.get(word[start:end])
-                    if piece is not None and self.best[path[start]] + piece > score:
-                        score, tokens = self.best[path[start]] + piece, self.tokens[path[start]] + 1
-                child = self.children[node << 8 | byte] = len(self.best)
-                self.best.append(score)
-                self.tokens.append(tokens)
+                for size in (1, 2, *self.sizes.get(word[max(0, end - 3) : end], ())):
+                    if size <= end and (piece := pieces.get(word[end - size : end])) is not None:
+                        before = path[end - size]
+                        if best[before] + piece > score:
+                            score, tokens = best[before] + piece, counts[before] + 1
+                child = children[node << 8 | byte] = len(best)
+                best.append(score)
+                counts.append(tokens)
             node = child
             path.append(node)
-        return self.tokens[node]
+        return counts[node]
+
+
+#: The trie of the last vocabulary; later tasks of the same Python process go on with it.
+_KEPT: dict[str, SharedPrefixes] = {}
+
+
+def _prefixes(name: str, pieces: dict[bytes, float]) -> SharedPrefixes:
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = SharedPrefixes(pieces)
+    return _KEPT[name]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -84,10 +99,10 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     have none.  Repeated rows come back repeated; other columns are ignored.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
+    name, shared = f"{path} {uuid4()}", docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, counts = regex.compile(PRE_TOKEN), SharedPrefixes(shared.value)
+        split, counts = regex.compile(PRE_TOKEN), _prefixes(name, shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
