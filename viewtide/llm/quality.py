@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from viewtide.llm.common import labelled_sample
 
 #: Characters with a kind of their own; all others are upper case, lower case, digits, spaces or rest.
-MARKS = ".,;:!?'\"-()[]|#*$%&<>@/\\_=+\n"
+MARKS = ".,;:!?\"-|#*$%&<>@/\n"
 KINDS = len(MARKS) + 5
 INPUTS = KINDS * KINDS + 4
+#: The estimated share of good documents is lowered to this part.  A prior above the truth
+#: lets poor text pass as good; one a little below costs nothing where the kinds differ clearly.
+CAUTION = 0.96
 #: Characters of a text that are counted at a time.
 BLOCK = 1 << 20
 
@@ -72,7 +75,7 @@ class QualityScorer:
         return 1 / (1 + np.exp(-self._layers(inputs)[2].clip(-30, 30)))
 
 
-def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.003) -> QualityScorer:
+def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.002) -> QualityScorer:
     """Minimise ``prior * R(good, 1) + max(0, R(unlabelled, 0) - prior * R(good, 0))`` with Adam."""
     draw = np.random.default_rng(11)
     every = np.concatenate([good, unlabelled]) if len(good) + len(unlabelled) else np.zeros((1, INPUTS), np.float32)
@@ -110,20 +113,20 @@ def _inputs(text: str):
     return described(F.col(text))
 
 
-def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 8000) -> QualityScorer:
+def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 3000) -> QualityScorer:
     """Train on at most ``sample_rows`` good and as many unlabelled documents.
 
-    The class prior is the share of good documents among all labelled ones in the fold.
+    The class prior is estimated by the share of good documents among all labelled ones in the fold.
     Descriptions are computed by the executors; the driver receives only those.
     """
-    counted = labels.where(in_fold & F.col("quality").isNotNull())
+    counted = labels.where(in_fold & F.col("quality").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     prior = counted.agg(F.avg("quality")).first()[0]
     good = labelled_sample(docs, labels.where("quality = 1"), "quality", in_fold, sample_rows)
     everything = docs.select("doc_id", F.lit(0).alias("quality"))
     mixed = labelled_sample(docs, everything, "quality", F.lit(True), sample_rows)
     described = [d.select("doc_id", _inputs("text").alias("x")).toPandas().sort_values("doc_id")["x"] for d in (good, mixed)]
     good, mixed = (np.array(list(x), np.float32).reshape(-1, INPUTS) for x in described)
-    return train(good, mixed, min(prior if prior is not None else 0.5, 0.99))
+    return train(good, mixed, CAUTION * (prior if prior is not None else 0.5))
 
 
 def quality_score(model: QualityScorer, text: str, spark) -> Column:
