@@ -8,9 +8,10 @@ each candidate pair is then confirmed on the full shingle sets.
 Groups of copies never become all-pairs work:
 
 * documents with equal shingle sets are one *class*, and only its first document is banded;
-* within a bucket, every member is compared with the bucket's first document only;
-* a member that this leaves in another component than the bucket's first document is then
-  compared with the members of other components, so no link between components is lost.
+* within a bucket, every member is compared with two documents only: the bucket's first and
+  one that differs from band to band;
+* a member that this leaves apart from the bucket's first document is then compared with the
+  whole group, block by block, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import saved
 from viewtide.operators.sizing import broadcast_if_small
-from viewtide.session import materialize
+from viewtide.session import materialize, saved
 
 #: 80 permutations give 160 values: 32 bands of 5.  Two documents of similarity 0.8 share
 #: no band with a probability of 3 in a million.
@@ -37,6 +37,8 @@ PERMUTATIONS, BAND_ROWS = 80, 5
 LEAST_AGREEMENT = 0.64
 #: Words whose hashes a task keeps, and shingles that it permutes at a time.
 KNOWN_WORDS, BLOCK = 200_000, 2048
+#: Documents on either side of a block of comparisons.
+COMPARED_TOGETHER = 200
 
 SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
 
@@ -128,11 +130,11 @@ def _agreement():
     return agreement
 
 
-def _similar(shingle_words: int, percent: int):
-    """Whether two texts share ``percent`` % of their shingles; equal first texts are read once."""
+def _similarity(shingle_words: int):
+    """The percentage of their shingles that two texts share; equal first texts are read once."""
 
-    @F.pandas_udf("boolean")
-    def similar(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("double")
+    def similarity(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known, last, first = _WordHashes(), None, np.empty(0, np.uint64)
         for left, right in pairs:
             found = []
@@ -141,14 +143,14 @@ def _similar(shingle_words: int, percent: int):
                     last, first = a, shingles(a, shingle_words, known)
                 second = shingles(b, shingle_words, known)
                 common = len(np.intersect1d(first, second, assume_unique=True))
-                found.append(100 * common >= percent * (len(first) + len(second) - common))
-            yield pd.Series(found, dtype=bool)
+                found.append(100 * common / max(1, len(first) + len(second) - common))
+            yield pd.Series(found, dtype=float)
 
-    return similar
+    return similarity
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar: first by their signatures, then by their full texts."""
+def _compared(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(a, b, similarity)`` from the full texts, for the pairs whose signatures agree enough."""
     signed = sketches.select("doc_id", "signature")
     likely = materialize(
         pairs.join(signed.toDF("a", "sign_a"), "a")
@@ -159,12 +161,53 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_w
     named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(named), "doc_id", "left_semi")
     texts = saved(texts.dropDuplicates(["doc_id"]), "near-duplicate-texts")
-    return materialize(
-        likely.join(texts.toDF("b", "text_b"), "b")
-        .join(texts.toDF("a", "text_a"), "a")
-        .where(_similar(shingle_words, percent)("text_a", "text_b"))
-        .select("a", "b")
+    both = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return materialize(both.select("a", "b", _similarity(shingle_words)("text_a", "text_b").alias("similarity")))
+
+
+def _links_in_blocks(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(a, b)``: links between the documents of a group that stand apart and all of the group.
+
+    ``members`` is ``(main, doc_id, own, apart)``; of several links between a document and
+    another component ``own``, one is enough.  Both sides are cut into blocks, and each task
+    compares one block of documents apart with one block of the group, so tasks stay small
+    whatever a group's size, and only links leave them.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        known, asked, found = _WordHashes(), rows[rows["asks"]], []
+        others = rows[~rows["asks"]]
+        sets = [shingles(text, shingle_words, known) for text in others["text"]]
+        sizes, ids, owns = np.array([len(s) for s in sets], int), others["doc_id"].to_numpy(), others["own"].to_numpy()
+        if len(sets):
+            every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            for doc_id, own, text in zip(asked["doc_id"], asked["own"], asked["text"], strict=True):
+                wanted = shingles(text, shingle_words, known)
+                place = np.minimum(np.searchsorted(wanted, every), len(wanted) - 1)
+                common = np.bincount(owner[wanted[place] == every], minlength=len(sets))
+                linked = (100 * common >= percent * (len(wanted) + sizes - common)) & (owns != own)
+                found += [(min(doc_id, x), max(doc_id, x)) for x in dict(zip(owns[linked], ids[linked], strict=True)).values()]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    groups = members.groupBy("main").agg(
+        F.floor(F.count("*") / COMPARED_TOGETHER + 1).alias("parts"),
+        F.floor(F.count_if("apart") / COMPARED_TOGETHER + 1).alias("blocks"),
+        F.count("*").alias("n"),
+        F.bool_or("apart").alias("any_apart"),
+    )
+    sized = members.join(groups.where("any_apart AND n > 1").drop("n", "any_apart"), "main")
+    one = lambda count: F.array(F.pmod(F.xxhash64("doc_id"), count))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    cut = lambda rows, asks, part, block: rows.select(
+        "main", "doc_id", "own", F.lit(asks).alias("asks"), F.explode(part).alias("part"), "blocks"
+    ).select("main", "doc_id", "own", "asks", "part", F.explode(block).alias("block"))
+    blocks = cut(sized, False, one(F.col("parts")), every("blocks")).union(
+        cut(sized.where("apart"), True, every("parts"), one(F.col("blocks")))
     )
+    blocks = materialize(blocks)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.join(broadcast_if_small(blocks.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return materialize(blocks.join(texts, "doc_id").groupBy("main", "part", "block").applyInPandas(compare, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -206,34 +249,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         sketches.select("doc_id", "bands").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")),
         "near-duplicate-bands",
     )
-    buckets = (
-        banded.groupBy("band")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("band", "first")
-    )
-    shared = saved(banded.join(buckets, "band"), "near-duplicate-buckets")
-    pairs = shared.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(pairs, sketches, docs, shingle_words, percent)
+    # Each bucket compares its members with its first document and with one drawn by the band.
+    drawn = F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
+    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), drawn.alias("drawn"))
+    shared = saved(banded.join(buckets.where("first < last").drop("last"), "band"), "near-duplicate-buckets")
+    pairs = shared.select("doc_id", F.explode(F.array("first", "drawn")).alias("other")).where("doc_id <> other")
+    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    compared = _compared(pairs, sketches, docs, shingle_words)
+    links = compared.where(F.col("similarity") >= percent)
 
     labels = components(links)
     placed = shared.join(labels.toDF("doc_id", "own"), "doc_id", "left").join(labels.toDF("first", "main"), "first", "left")
-    placed = materialize(
-        placed.select(
-            "band", "doc_id", "first", F.coalesce("own", "doc_id").alias("own"), F.coalesce("main", "first").alias("main")
-        )
-    )
-    apart = placed.where("own <> main").select("band", F.col("doc_id").alias("x"), F.col("own").alias("x_own"))
-    rest = (
-        placed.where("doc_id <> first")
-        .join(apart, "band")
-        .where("own <> x_own AND (own = main OR x < doc_id)")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(rest, sketches, docs, shingle_words, percent)
+    own, main = F.coalesce("own", "doc_id"), F.coalesce("main", "first")
+    placed = placed.where("doc_id <> first").select(main.alias("main"), "doc_id", own.alias("own"), (own != main).alias("apart"))
+    more = _links_in_blocks(materialize(placed.distinct()), docs, shingle_words, percent)
     if not more.isEmpty():
-        labels = components(links.union(more))
+        labels = components(links.select("a", "b").union(more))
     reached = members.join(labels.toDF("first_id", "label"), "first_id", "left")
     component = F.coalesce("label", "first_id", "doc_id")
     return reached.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
