@@ -15,8 +15,8 @@ from viewtide.jobs.common import (
 from viewtide.operators import parse
 from viewtide.plans import analytics as A
 from viewtide.plans import blacklist_impact as B
-from viewtide.plans import hourly, profiles
-from viewtide.session import materialize
+from viewtide.plans import archive, hourly, profiles, titles
+from viewtide.session import fresh_run_dir, materialize
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +175,29 @@ def page_key_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.page_key_name_collisions(_valid(spark, tables_dir), load_blacklist(spark, tables_dir))
 
 
+def blacklist_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported pages whose title is blacklisted for other domains only, to complete the blacklist."""
+    keys = load_blacklist(spark, tables_dir)
+    return B.blacklist_gaps(hourly.hourly_top_pages(load_dumps(spark, tables_dir), keys, on_malformed="drop"), keys)
+
+
+def merge_title_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total views per article over all spellings of its title."""
+    return titles.merge_title_spellings(_valid(spark, tables_dir))
+
+
+def mobile_share_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Desktop and mobile views of each page; a lopsided share betrays automated traffic."""
+    return titles.mobile_share_by_page(_valid(spark, tables_dir))
+
+
+def daily_view_archive(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Write all dumped days to an archive, by default a new one, and read it back."""
+    path = archive_path or fresh_run_dir(spark, "view-archive")
+    archive.write_archive(archive.pack_days(_valid(spark, tables_dir)), path)
+    return archive.read_archive(spark, path)
+
+
 _WITH = "WITH" + RECORDS_SQL_CTES
 _TOTALS = _WITH + """,
 page_totals AS (
@@ -378,6 +401,26 @@ k AS (SELECT domain, page FROM records UNION SELECT domain, page FROM bl_all),
 n AS (SELECT domain || page AS name, domain, page, count(*) OVER (PARTITION BY domain || page) AS keys
       FROM k)
 SELECT name, domain, page, CAST(keys AS INTEGER) AS keys FROM n WHERE keys > 1"""
+BLACKLIST_GAPS_SQL = _REPORT + """,
+listed AS (SELECT page, count(*) AS listed_domains FROM bl WHERE page <> '' GROUP BY page)
+SELECT r.domain, r.page, l.listed_domains, CAST(count(*) AS INTEGER) AS hours, CAST(sum(r.views) AS BIGINT) AS views
+FROM report r JOIN listed l ON l.page = r.page
+GROUP BY r.domain, r.page, l.listed_domains"""
+MOBILE_SHARE_BY_PAGE_SQL = _WITH + """,
+parts AS (SELECT *, string_split(domain, '.') AS p FROM records),
+sites AS (
+  SELECT page, views, coalesce(p[2] = 'm', FALSE) AS mobile,
+         CASE WHEN p[2] = 'm' THEN array_to_string(p[1:1] || p[3:], '.') ELSE domain END AS site
+  FROM parts
+),
+sums AS (
+  SELECT site, page, CAST(coalesce(sum(views) FILTER (WHERE NOT mobile), 0) AS BIGINT) AS desktop_views,
+         CAST(coalesce(sum(views) FILTER (WHERE mobile), 0) AS BIGINT) AS mobile_views
+  FROM sites GROUP BY site, page
+)
+SELECT *, CASE WHEN desktop_views + mobile_views <> 0
+               THEN mobile_views / (desktop_views + mobile_views) END AS mobile_share
+FROM sums"""
 
 
 def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:

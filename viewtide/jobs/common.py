@@ -20,9 +20,9 @@ def load_annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return annotate_lines(load_dumps(spark, tables_dir))
 
 
-def load_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_blacklist(spark: SparkSession, tables_dir: str, table: str = tables.BLACKLIST_LINES) -> DataFrame:
     """Blacklist ``(domain, page)`` entries, one per line."""
-    return blacklist_keys(tables.read_table(spark, tables_dir, tables.BLACKLIST_LINES))
+    return blacklist_keys(tables.read_table(spark, tables_dir, table))
 
 
 # DuckDB SQL (over the workspace tables as views) used to test the

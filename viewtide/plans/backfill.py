@@ -96,12 +96,20 @@ def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
 
 
 def record_completed(
-    spark: SparkSession, progress_path: str, hours: Sequence[dt.datetime], run_id: int
+    spark: SparkSession,
+    progress_path: str,
+    hours: Sequence[dt.datetime],
+    run_id: int,
+    not_before: dt.datetime = dt.datetime.min,
 ) -> None:
-    """Append finished hours to the progress table."""
+    """Append finished hours to the progress table.
+
+    ``not_before`` is when their newest dump landed; a clock that runs behind the dump
+    folder's must not make the hours look older than their dumps.
+    """
     if not hours:
         return
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = max(not_before, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     rows = [(h, int(run_id), now) for h in sorted(set(hours))]
     spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
 
@@ -187,20 +195,29 @@ def read_report_rows(spark: SparkSession, reports_root: str, with_label: bool =
     schema = StructType(list(REPORT_ROW_SCHEMA.fields) + [StructField("hour", StringType())])
     try:
         return spark.read.schema(schema).parquet(os.path.join(reports_root, ROWS_DIR)).select(*columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select(*columns)
 
 
+def read_report_text(spark: SparkSession, reports_root: str) -> DataFrame:
+    """Written report lines as ``value``, with the ``hour`` of their folder."""
+    try:
+        return spark.read.schema(REPORT_TEXT_SCHEMA).text(os.path.join(reports_root, LINES_DIR), lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], REPORT_TEXT_SCHEMA)
+
+
 def read_report_lines(spark: SparkSession, reports_root: str) -> DataFrame:
     """Written report lines: ``hour, line_no, line`` in file order.
 
     An hour's file is small and never split, so its lines arrive in order in
     one partition; a row id taken right at the scan keeps that order.
     """
-    try:
-        raw = spark.read.schema(REPORT_TEXT_SCHEMA).text(os.path.join(reports_root, LINES_DIR), lineSep="\n")
-    except AnalysisException:
-        raw = spark.createDataFrame([], REPORT_TEXT_SCHEMA)
+    raw = read_report_text(spark, reports_root)
     numbered = raw.select("hour", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
     line_no = F.row_number().over(Window.partitionBy("hour").orderBy("_pos")).cast("int")
     return numbered.select("hour", line_no.alias("line_no"), "line")

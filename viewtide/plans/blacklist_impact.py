@@ -77,3 +77,20 @@ def page_key_name_collisions(records: DataFrame, keys: DataFrame) -> DataFrame:
     named = all_keys.withColumn("name", page_key_name(F.col("domain"), F.col("page")))
     shared = named.withColumn("keys", F.count(F.lit(1)).over(Window.partitionBy("name")).cast("int"))
     return shared.where(F.col("keys") > 1).select("name", "domain", "page", "keys")
+
+
+def blacklist_gaps(report: DataFrame, keys: DataFrame) -> DataFrame:
+    """Reported pages whose title is blacklisted for other domains but not for their own.
+
+    Per ``(domain, page)``: the number of domains that list the title, the hours in which
+    the page is reported, and its views there.  Entries without a page say nothing about
+    titles and are left out.
+    """
+    listed = distinct_blacklist(keys).where(F.col("page") != "").groupBy("page")
+    listed = listed.agg(F.count(F.lit(1)).alias("listed_domains"))
+    reported = report.groupBy("domain", "page").agg(
+        F.count(F.lit(1)).cast("int").alias("hours"), F.sum("views").alias("views")
+    )
+    return reported.join(broadcast_if_small(listed), ["page"]).select(
+        "domain", "page", "listed_domains", "hours", "views"
+    )

@@ -5,6 +5,7 @@ A workspace folder holds one Parquet table per name:
 * ``dump_lines`` -- ``file_name, line``: the lines of every dump file;
 * ``dump_files`` -- ``file_name, size_bytes, arrived_at``: the dump folder listing;
 * ``blacklist_lines`` -- ``line``: the raw blacklist file;
+* ``former_blacklist_lines`` -- ``line``: that file before its last edit;
 * ``completed_hours`` -- ``hour_ts, run_id, finished_at``: hours already reported;
 * ``hour_requests`` -- requested backfill ranges.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 DUMP_LINES = "dump_lines"
 DUMP_FILES = "dump_files"
 BLACKLIST_LINES = "blacklist_lines"
+FORMER_BLACKLIST_LINES = "former_blacklist_lines"
 COMPLETED_HOURS = "completed_hours"
 HOUR_REQUESTS = "hour_requests"
 
