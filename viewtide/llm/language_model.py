@@ -91,6 +91,12 @@ def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(np.exp(x, out=x).sum(axis=1))
 
 
+def _outputs(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = hidden @ weights
+    x += bias
+    return x
+
+
 def _hidden(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
     return np.tanh(sum(table[column] for table, column in zip(network[0], around, strict=True)))
 
@@ -103,8 +109,12 @@ def _by_class(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield c, rows, numbers[rows] % MEMBERS
 
 
-def _around(doc: np.ndarray, places: np.ndarray) -> np.ndarray:
-    padded = np.pad(doc, REACH, constant_values=EDGE)
+def _padded(doc: np.ndarray) -> np.ndarray:
+    edge = np.full(REACH, EDGE)
+    return np.concatenate([edge, doc, edge])
+
+
+def _around(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([padded[places + REACH + offset] for offset in OFFSETS])
 
 
@@ -112,9 +122,9 @@ def log_probabilities(network: list[np.ndarray], around: np.ndarray, numbers: np
     """Log-probability of each word given the words around it."""
     _, to_class, to_member, class_bias, member_bias = network
     hidden = _hidden(network, around)
-    found = _log_share(hidden @ to_class + class_bias, numbers // MEMBERS)
+    found = _log_share(_outputs(hidden, to_class, class_bias), numbers // MEMBERS)
     for c, rows, members in _by_class(numbers):
-        found[rows] += _log_share(hidden[rows] @ to_member[c] + member_bias[c], members)
+        found[rows] += _log_share(_outputs(hidden[rows], to_member[c], member_bias[c]), members)
     return found
 
 
@@ -122,13 +132,13 @@ def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, ra
     """One step of gradient descent on a batch."""
     tables, to_class, to_member, class_bias, member_bias = network
     hidden = _hidden(network, around)
-    error = _softmax(hidden @ to_class + class_bias)
+    error = _softmax(_outputs(hidden, to_class, class_bias))
     error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
     back = error @ to_class.T
     to_class -= rate / 8 * (hidden.T @ error)
     class_bias -= rate / 8 * error.sum(axis=0)
     for c, rows, members in _by_class(numbers):
-        error = _softmax(hidden[rows] @ to_member[c] + member_bias[c])
+        error = _softmax(_outputs(hidden[rows], to_member[c], member_bias[c]))
         error[np.arange(len(rows)), members] -= 1
         back[rows] += error @ to_member[c].T
         to_member[c] -= rate * (hidden[rows].T @ error)
@@ -150,7 +160,7 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
                 doc = numbers.of(text)
                 places = np.arange(learnt % every, len(doc), every)
                 learnt += len(doc)
-                waiting.append((_around(doc, places), doc[places]))
+                waiting.append((_around(_padded(doc), places), doc[places]))
                 count += len(places)
                 if count >= BATCH:
                     around, wanted = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
@@ -199,10 +209,10 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 16, rate: f
             sizes, sums, waiting, count = np.zeros(len(batch), np.int64), np.zeros(len(batch)), [], 0
             for i, text in enumerate(batch["text"]):
                 doc = numbers.of(text)
-                sizes[i] = len(doc)
+                sizes[i], padded = len(doc), _padded(doc)
                 for s in range(0, len(doc), BLOCK):
                     places = np.arange(s, min(s + BLOCK, len(doc)))
-                    waiting.append((_around(doc, places), doc[places], np.full(len(places), i)))
+                    waiting.append((_around(padded, places), doc[places], np.full(len(places), i)))
                     count += len(places)
                 if waiting and (count >= BLOCK or i == len(batch) - 1):
                     around, wanted, owner = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
