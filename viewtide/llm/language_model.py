@@ -41,8 +41,8 @@ class _Numbers(dict):
     """Numbers of words: by rank for frequent ones, by hash for the others."""
 
     def __init__(self, frequent: dict[bytes, int]):
-        super().__init__(frequent)
-        self.frequent = frequent
+        self.frequent = {**frequent, None: EDGE}
+        super().__init__(self.frequent)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 200_000:
@@ -51,11 +51,15 @@ class _Numbers(dict):
         number = self[word] = FREQUENT + crc32(word) % RARE if word not in self.frequent else self.frequent[word]
         return number
 
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
+    def of(self, words: list[bytes | None]) -> np.ndarray:
+        """The numbers of words; None stands for the space around a text."""
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode().split()
+
+
 def vocabulary(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
     """Numbers of the frequent words, and each number's count and distinct words in the corpus."""
     each = docs.select(F.explode(F.split(F.lower("text"), WORD_BREAK)).alias("word")).where("word <> ''")
@@ -88,7 +92,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log-softmax of one column per row."""
     own = np.minimum(x, 60, out=x)[np.arange(len(x)), chosen]
-    return own - np.log(np.exp(x, out=x).sum(axis=1))
+    return own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
 
 
 def _outputs(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -98,15 +102,27 @@ def _outputs(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.nd
 
 
 def _hidden(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(table[column] for table, column in zip(network[0], around, strict=True)))
+    return np.tanh(sum(table.take(column, axis=0) for table, column in zip(network[0], around, strict=True)))
+
+
+def _by_class(numbers: np.ndarray) -> np.ndarray:
+    """The order that puts words of one class next to each other."""
+    return np.argsort((numbers // MEMBERS).astype(np.int16), kind="stable")
 
 
-def _by_class(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each class among ``numbers``: the class, where it stands, and the places within it."""
-    order = np.argsort(numbers // MEMBERS, kind="stable")
-    classes, starts = np.unique(numbers[order] // MEMBERS, return_index=True)
-    for c, rows in zip(classes, np.split(order, starts[1:]), strict=True):
-        yield c, rows, numbers[rows] % MEMBERS
+def _spans(numbers: np.ndarray) -> list[tuple[int, slice]]:
+    """For words in that order: each class among them, and where it stands."""
+    classes, starts = np.unique(numbers // MEMBERS, return_index=True)
+    return [(c, slice(*ends)) for c, *ends in zip(classes, starts, [*starts[1:], len(numbers)], strict=True)]
+
+
+def _member_outputs(network: list[np.ndarray], hidden: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+    """Outputs for the places within each word's own class."""
+    x = np.empty((len(hidden), MEMBERS), np.float32)
+    for c, rows in spans:
+        np.matmul(hidden[rows], network[2][c], out=x[rows])
+        x[rows] += network[4][c]
+    return x
 
 
 def _padded(doc: np.ndarray) -> np.ndarray:
@@ -120,29 +136,30 @@ def _around(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def log_probabilities(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Log-probability of each word given the words around it."""
-    _, to_class, to_member, class_bias, member_bias = network
-    hidden = _hidden(network, around)
-    found = _log_share(_outputs(hidden, to_class, class_bias), numbers // MEMBERS)
-    for c, rows, members in _by_class(numbers):
-        found[rows] += _log_share(_outputs(hidden[rows], to_member[c], member_bias[c]), members)
+    order = _by_class(numbers)
+    numbers, hidden, found = numbers[order], _hidden(network, around[:, order]), np.empty(len(order), np.float32)
+    own_class = _log_share(_outputs(hidden, network[1], network[3]), numbers // MEMBERS)
+    found[order] = own_class + _log_share(_member_outputs(network, hidden, _spans(numbers)), numbers % MEMBERS)
     return found
 
 
 def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, rate: float) -> None:
     """One step of gradient descent on a batch."""
     tables, to_class, to_member, class_bias, member_bias = network
-    hidden = _hidden(network, around)
+    order = _by_class(numbers)
+    around, numbers = around[:, order], numbers[order]
+    hidden, spans = _hidden(network, around), _spans(numbers)
     error = _softmax(_outputs(hidden, to_class, class_bias))
     error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
     back = error @ to_class.T
     to_class -= rate / 8 * (hidden.T @ error)
     class_bias -= rate / 8 * error.sum(axis=0)
-    for c, rows, members in _by_class(numbers):
-        error = _softmax(_outputs(hidden[rows], to_member[c], member_bias[c]))
-        error[np.arange(len(rows)), members] -= 1
-        back[rows] += error @ to_member[c].T
-        to_member[c] -= rate * (hidden[rows].T @ error)
-        member_bias[c] -= rate * error.sum(axis=0)
+    error = _softmax(_member_outputs(network, hidden, spans))
+    error[np.arange(len(numbers)), numbers % MEMBERS] -= 1
+    for c, rows in spans:
+        back[rows] += error[rows] @ to_member[c].T
+        to_member[c] -= rate * (hidden[rows].T @ error[rows])
+        member_bias[c] -= rate * error[rows].sum(axis=0)
     back *= rate * (1 - hidden**2)
     for table, column in zip(tables, around, strict=True):
         np.subtract.at(table, column, back)
@@ -157,11 +174,12 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
         numbers, own, learnt, waiting, count = _Numbers(frequent), [part.copy() for part in network], 0, [], 0
         for batch in batches:
             for text in batch["text"]:
-                doc = numbers.of(text)
-                places = np.arange(learnt % every, len(doc), every)
-                learnt += len(doc)
-                waiting.append((_around(_padded(doc), places), doc[places]))
-                count += len(places)
+                words, first = _words(text), learnt % every
+                size, words = len(words), [None] * REACH + words + [None] * REACH
+                near = [numbers.of(words[first + REACH + offset : size + REACH + offset : every]) for offset in (*OFFSETS, 0)]
+                waiting.append((np.stack(near[:-1]), near[-1]))
+                learnt += size
+                count += len(near[-1])
                 if count >= BATCH:
                     around, wanted = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
                     for s in range(0, count, BATCH):
@@ -208,7 +226,7 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 16, rate: f
         for batch in batches:
             sizes, sums, waiting, count = np.zeros(len(batch), np.int64), np.zeros(len(batch)), [], 0
             for i, text in enumerate(batch["text"]):
-                doc = numbers.of(text)
+                doc = numbers.of(_words(text))
                 sizes[i], padded = len(doc), _padded(doc)
                 for s in range(0, len(doc), BLOCK):
                     places = np.arange(s, min(s + BLOCK, len(doc)))
