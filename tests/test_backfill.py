@@ -148,6 +148,35 @@ def test_command_line(spark, workspace):
     assert main(argv, spark).processed == []
 
 
+def test_a_longer_queue_does_not_read_the_dumps_more_often(spark, workspace):
+    # (start, end, match, on_missing) and what comes of it, in the order made.
+    asked = [
+        ("2019-05-01:24", "2019-05-02:01", None, None, "InvalidRequestError", []),
+        ("2019-05-01:22", "2019-05-02:00", None, None, "MissingInputError", []),
+        ("2019-05-02:00", "2019-05-02:02", None, "skip", "MalformedInputError", []),
+        ("2019-05-01:22", "2019-05-02:00", "exact", "skip", "ok", [23]),
+        ("2019-05-01:23", "2019-05-02:01", "domain", "fail", "ok", [0]),
+        ("2019-05-01:23", "2019-05-02:01", "exact", "fail", "ok", []),
+        ("2019-05-02:01", "2019-05-02:01", "exact", "fail", "ok", []),
+    ]
+    kind = "start_text string, end_text string, match_mode string, on_missing string, request_id long, requested_at long"
+    folder, data, reads = BF.folder_line_reader(spark, str(workspace / "data")), str(workspace / "data"), []
+    keys = blacklist_keys(spark.createDataFrame([(e,) for e in ENTRIES], "line string"))
+
+    def reader(names):
+        reads.append(names)
+        return folder(names)
+
+    requests = spark.createDataFrame([(*r[:4], i, i) for i, r in enumerate(asked)][::-1], kind)
+    paths = str(workspace / "completed"), str(workspace / "reports")
+    runs = BF.run_queue(spark, requests, reader, list_dump_folder(spark, data), keys, *paths)
+    assert [(r.status, [h.hour for h in r.processed]) for r in runs] == [r[4:] for r in asked]
+    assert len(reads) == 3  # for malformed lines, and once per match mode
+    assert report_lines(spark, workspace) == [("20190501-23", line) for line in EXPECTED_23]
+    recorded = BF.read_progress(spark, paths[0]).collect()
+    assert sorted((r["run_id"], r["hour_ts"].hour) for r in recorded) == [(3, 23), (4, 0)]
+
+
 def test_request_queue_reports_each_processed_hour_once(spark, sf001):
     from pyspark.sql import functions as F
 

@@ -2,8 +2,8 @@
 
 Each job works in a fresh folder inside the shared checkpoint folder: the
 progress table starts as a copy of ``completed_hours`` and reports land under
-``reports/hour=yyyyMMdd-HH``.  Requests run one after another in the order
-they were made, each seeing the hours completed by the ones before it.
+``reports/hour=yyyyMMdd-HH``.  Requests count in the order they were made, each
+seeing the hours completed by the ones before it.
 """
 
 from __future__ import annotations
@@ -22,15 +22,11 @@ from viewtide.sources.dumps import (
     with_dump_hour,
     with_dump_hour_joined,
 )
-from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import backfill as BF
 from viewtide.plans import hourly
-from viewtide.plans import requests as R
 from viewtide.session import fresh_run_dir, materialize
 from viewtide.sources import tables
 
-RUN_FAILURES = (R.InvalidRequestError, R.MissingInputError, MalformedInputError)
-
 
 @dataclass
 class Workspace:
@@ -54,32 +50,11 @@ def run_requests(
     requests = tables.read_table(spark, tables_dir, tables.HOUR_REQUESTS)
     if request_id is not None:
         requests = requests.where(F.col("request_id") == request_id)
-    queue = requests.orderBy("requested_at", "request_id").collect()
     reader = BF.table_line_reader(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
-    # Every request reads the listing and the blacklist entries; save both once.
-    files = materialize(tables.read_table(spark, tables_dir, tables.DUMP_FILES))
+    files = tables.read_table(spark, tables_dir, tables.DUMP_FILES)
+    # Each match mode reads the blacklist entries; save them once.
     keys = materialize(distinct_blacklist(load_blacklist(spark, tables_dir)))
-    runs = []
-    for request in queue:
-        try:
-            runs.append(
-                BF.run_backfill(
-                    spark,
-                    request["start_text"],
-                    request["end_text"],
-                    reader,
-                    files,
-                    keys,
-                    space.progress_path,
-                    space.reports_root,
-                    match=request["match_mode"] or R.MATCH_DEFAULT,
-                    on_missing=request["on_missing"] or R.ON_MISSING_DEFAULT,
-                    run_id=request["request_id"],
-                )
-            )
-        except RUN_FAILURES as failure:
-            runs.append(BF.BackfillRun(type(failure).__name__, message=str(failure)))
-    return runs
+    return BF.run_queue(spark, requests, reader, files, keys, space.progress_path, space.reports_root)
 
 
 def backfill_hour_range(

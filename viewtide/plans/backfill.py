@@ -12,6 +12,9 @@ report is empty.
 Failures happen before anything is written: invalid range texts, missing dumps
 (unless ``on_missing='skip'``, which leaves those hours pending), and
 malformed counts, which abort the write job so its output is never committed.
+
+A queue of requests is decided first, as if each ran after the one before it, and
+then written in one pass over the dumps per match mode.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql.types import (
 
 from viewtide.functions import hours as H
 from viewtide.functions.lines import format_line
-from viewtide.operators.parse import MALFORMED_MARK, MalformedInputError
+from viewtide.operators.parse import MALFORMED_MARK, MalformedInputError, annotate_lines
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
 from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_known_dump_hour
@@ -234,6 +237,26 @@ class BackfillRun:
     message: str = ""
 
 
+def _hours(start: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
+    """The hours from ``start`` to before ``end``; zone-free, so 24 to every day."""
+    return [start + dt.timedelta(hours=n) for n in range(max(0, (end - start) // dt.timedelta(hours=1)))]
+
+
+def completed_and_dumped(
+    hours: Sequence[dt.datetime], progress: DataFrame, dump_files: DataFrame
+) -> tuple[set[dt.datetime], set[dt.datetime]]:
+    """The completed hours and those with a dump, within the span of ``hours``.
+
+    Only hours reach the driver, bounded by the span's length, and no lookup needs a shuffle.
+    """
+    if not hours:
+        return set(), set()
+    in_span = F.col("hour_ts").between(F.lit(min(hours)), F.lit(max(hours)))
+    listed = dump_files.where(F.col("size_bytes") > 0).select(H.dump_hour(F.col("file_name")).alias("hour_ts"))
+    done, present = ({r["hour_ts"] for r in df.where(in_span).select("hour_ts").collect()} for df in (progress, listed))
+    return done, present
+
+
 def plan_hours(
     spark: SparkSession,
     start_text: str,
@@ -241,12 +264,7 @@ def plan_hours(
     progress: DataFrame,
     dump_files: DataFrame,
 ) -> tuple[list[dt.datetime], list[dt.datetime], list[dt.datetime]]:
-    """Requested, pending-and-present, and pending-but-missing hours of a range.
-
-    The range texts are parsed by Spark; the progress table and the folder
-    listing are read only within the range.  Only hour lists reach the
-    driver, bounded by the range length, and no lookup needs a shuffle.
-    """
+    """Requested, pending-and-present, and pending-but-missing hours of a range."""
     request = spark.createDataFrame(
         [(0, start_text, end_text, None, None)],
         "request_id long, start_text string, end_text string, match_mode string, on_missing string",
@@ -254,21 +272,8 @@ def plan_hours(
     parsed = R.parse_requests(request).select("start_ts", "end_ts", "valid").first()
     if not parsed["valid"]:
         raise R.InvalidRequestError(f"invalid hour range {start_text!r} to {end_text!r}")
-    start, end = parsed["start_ts"], parsed["end_ts"]
-    # Zone-free hours: plain datetime steps, 24 to every day.
-    requested = []
-    hour = start
-    while hour < end:
-        requested.append(hour)
-        hour += dt.timedelta(hours=1)
-    if not requested:
-        return [], [], []
-    in_range = (F.col("hour_ts") >= F.lit(start)) & (F.col("hour_ts") < F.lit(end))
-    done = {r["hour_ts"] for r in progress.where(in_range).select("hour_ts").collect()}
-    listed = dump_files.where(F.col("size_bytes") > 0).select(
-        H.dump_hour(F.col("file_name")).alias("hour_ts")
-    )
-    present = {r["hour_ts"] for r in listed.where(in_range).collect()}
+    requested = _hours(parsed["start_ts"], parsed["end_ts"])
+    done, present = completed_and_dumped(requested, progress, dump_files)
     pending = [h for h in requested if h not in done]
     return (
         requested,
@@ -277,6 +282,30 @@ def plan_hours(
     )
 
 
+def _missing_message(spark: SparkSession, missing: Sequence[dt.datetime], base_url: str) -> str:
+    """Names the download address of every missing dump."""
+    hours = spark.createDataFrame([(h,) for h in missing], "hour_ts timestamp_ntz")
+    urls = hours.select(H.dump_url(F.col("hour_ts"), base_url).alias("url")).collect()
+    return "missing dumps: " + ", ".join(r["url"] for r in urls)
+
+
+def _dumps_of(read_lines: LineReader, hours: Sequence[dt.datetime]) -> DataFrame:
+    return with_known_dump_hour(read_lines([f"pageviews-{h:%Y%m%d-%H}0000.gz" for h in hours]))
+
+
+def _report_hours(
+    read_lines: LineReader, hours: Sequence[dt.datetime], keys: DataFrame, match: str, reports_root: str
+) -> None:
+    """Write the reports of these hours in one plan; a malformed count fails it."""
+    report = hourly.hourly_top_pages(_dumps_of(read_lines, hours), keys, match=match, on_malformed="fail")
+    try:
+        write_reports(report, reports_root, hours)
+    except Exception as error:
+        if MALFORMED_MARK in str(error):
+            raise MalformedInputError(str(error).split("\n")[0]) from error
+        raise
+
+
 def run_backfill(
     spark: SparkSession,
     start_text: str,
@@ -300,22 +329,60 @@ def run_backfill(
     progress = read_progress(spark, progress_path)
     requested, present, missing = plan_hours(spark, start_text, end_text, progress, dump_files)
     if missing and on_missing != "skip":
-        urls = (
-            spark.createDataFrame([(h,) for h in missing], "hour_ts timestamp_ntz")
-            .select(H.dump_url(F.col("hour_ts"), base_url).alias("url"))
-            .collect()
-        )
-        raise R.MissingInputError("missing dumps: " + ", ".join(r["url"] for r in urls))
+        raise R.MissingInputError(_missing_message(spark, missing, base_url))
     if not present:
         return BackfillRun("ok", requested, [], missing)
-    names = [f"pageviews-{h:%Y%m%d-%H}0000.gz" for h in present]
-    dumps = with_known_dump_hour(read_lines(names))
-    report = hourly.hourly_top_pages(dumps, keys, match=match, on_malformed="fail")
-    try:
-        write_reports(report, reports_root, present)
-    except Exception as error:
-        if MALFORMED_MARK in str(error):
-            raise MalformedInputError(str(error).split("\n")[0]) from error
-        raise
+    _report_hours(read_lines, present, keys, match, reports_root)
     record_completed(spark, progress_path, present, run_id)
     return BackfillRun("ok", requested, present, missing)
+
+
+def run_queue(
+    spark: SparkSession,
+    requests: DataFrame,
+    read_lines: LineReader,
+    dump_files: DataFrame,
+    keys: DataFrame,
+    progress_path: str,
+    reports_root: str,
+    base_url: str = H.DEFAULT_BASE_URL,
+) -> list[BackfillRun]:
+    """Run every request in the order made, each seeing the hours completed before it.
+
+    A request that would fail gets the name of its error as status and writes nothing.
+    The dumps are read once to find malformed lines and once per match mode to report,
+    however many requests there are.
+    """
+    queue = R.parse_requests(requests.orderBy("requested_at", "request_id")).collect()
+    ranges = [_hours(r["start_ts"], r["end_ts"]) if r["valid"] else [] for r in queue]
+    done, present = completed_and_dumped([h for hours in ranges for h in hours], read_progress(spark, progress_path), dump_files)
+
+    runs = []
+    for request, hours in zip(queue, ranges, strict=True):
+        # An hour without a dump is never completed by an earlier request.
+        missing = [h for h in hours if h not in done and h not in present]
+        if not request["valid"]:
+            runs.append(BackfillRun(R.InvalidRequestError.__name__, message=f"invalid hour range in request {request['request_id']}"))
+        elif missing and request["missing"] != "skip":
+            runs.append(BackfillRun(R.MissingInputError.__name__, message=_missing_message(spark, missing, base_url)))
+        else:
+            runs.append(BackfillRun("ok", hours, [], missing))
+
+    wanted = sorted({h for run in runs for h in run.requested if h in present and h not in done})
+    malformed = R.malformed_hours(annotate_lines(_dumps_of(read_lines, wanted))).collect() if wanted else []
+    malformed = {r["hour_ts"] for r in malformed}
+    for i, run in enumerate(runs):
+        pending = [h for h in run.requested if h in present and h not in done]
+        if faulty := [h for h in pending if h in malformed]:
+            runs[i] = BackfillRun(MalformedInputError.__name__, message=f"malformed lines in the dumps of {', '.join(map(str, faulty))}")
+        else:
+            run.processed = pending
+            done.update(pending)
+
+    for match in sorted({r["match"] for r in queue}):
+        finished = [(r["request_id"], run.processed) for r, run in zip(queue, runs, strict=True) if r["match"] == match and run.processed]
+        if finished:
+            _report_hours(read_lines, [h for _, hours in finished for h in hours], keys, match, reports_root)
+        for request_id, hours in finished:
+            record_completed(spark, progress_path, hours, request_id)
+    return runs
