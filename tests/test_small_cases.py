@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from viewtide.jobs import hours
 from viewtide.operators.parse import MalformedInputError
 from viewtide.plans import analytics, backfill, hourly, profiles
 from viewtide.session import materialize
@@ -137,3 +138,25 @@ def test_a_dump_that_lands_while_staging_starts_is_reported_once(spark, tmp_path
         reported += arrival.report_new_hours(spark, staging, keys, str(tmp_path / "done"), str(tmp_path / "reports"))
     assert sorted(reported) == [at(0), at(1)]
     assert rows(backfill.read_report_rows(spark, str(tmp_path / "reports")), "hour_ts", "views") == [(at(0), 5), (at(1), 5)]
+
+
+def test_ties_at_the_cut(spark):
+    pages = [("en", "A", 9), ("en", "B", 5), ("en", "C", 5), ("en", "D", 5), ("de", "A", 2), ("de", "B", 2), ("fr", "A", 3), ("fr", "B", 2), ("fr", "C", 1)]
+    kept = records(spark, *[(0, *p) for p in pages], (0, "", "", 5), (2, "en", "A", 1))
+    assert rows(analytics.ties_at_cut(kept, n=2), "hour_ts", "domain", "tied_views", "tied_pages", "kept") == [(at(0), "en", 5, 3, 1)]
+
+
+def test_late_and_stale_dumps(spark, tmp_path):
+    landed = [(0, at(1.5)), (1, at(9)), (3, at(4.25)), (4, at(4.5))]
+    files = [(f"pageviews-20190501-{h:02}0000.gz", 1, t) for h, t in landed] + [("md5sums.txt", 1, at(0)), ("pageviews-20190501-050000.gz.part", 1, at(0))]
+    spark.createDataFrame(files, "file_name string, size_bytes long, arrived_at timestamp_ntz").write.parquet(f"{tmp_path}/dump_files.parquet")
+    # Hour 0 was recorded twice, hour 1 before its dump came again, hour 2 never had one.
+    done = [(at(0), 1, at(1)), (at(0), 2, at(2)), (at(1), 1, at(3)), (at(2), 1, at(3)), (at(3), 1, at(4.25))]
+    spark.createDataFrame(done, "hour_ts timestamp_ntz, run_id long, finished_at timestamp_ntz").write.parquet(f"{tmp_path}/completed_hours.parquet")
+    assert rows(hours.late_file_arrivals(spark, str(tmp_path)), "hour_ts", "lag_seconds", "out_of_order") == [
+        (at(0), 1800, False),
+        (at(1), 7 * 3600, True),
+        (at(3), 900, False),
+        (at(4), -1800, False),
+    ]
+    assert rows(hours.stale_completed_hours(spark, str(tmp_path)), "hour_ts", "finished_at", "arrived_at") == [(at(1), at(3), at(9))]
