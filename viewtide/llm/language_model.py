@@ -151,18 +151,23 @@ def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, ra
     hidden, spans = _hidden(network, around), _spans(numbers)
     error = _softmax(_outputs(hidden, to_class, class_bias))
     error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
-    back = error @ to_class.T
-    to_class -= rate / 8 * (hidden.T @ error)
+    back, scaled = error @ to_class.T, rate * hidden
+    to_class -= scaled.T @ error / 8
     class_bias -= rate / 8 * error.sum(axis=0)
     error = _softmax(_member_outputs(network, hidden, spans))
     error[np.arange(len(numbers)), numbers % MEMBERS] -= 1
+    member_bias[[c for c, _ in spans]] -= rate * np.add.reduceat(error, [rows.start for _, rows in spans])
+    from_member = np.empty_like(back)
     for c, rows in spans:
-        back[rows] += error[rows] @ to_member[c].T
-        to_member[c] -= rate * (hidden[rows].T @ error[rows])
-        member_bias[c] -= rate * error[rows].sum(axis=0)
+        own, weights = error[rows], to_member[c]
+        np.matmul(own, weights.T, out=from_member[rows])
+        weights -= scaled[rows].T @ own
+    back += from_member
     back *= rate * (1 - hidden**2)
-    for table, column in zip(tables, around, strict=True):
-        np.subtract.at(table, column, back)
+    # Flat places of the numbers to change: NumPy adds up repeated ones fastest in one dimension.
+    rows = around + (EDGE + 1) * np.arange(len(OFFSETS))[:, None]
+    places = rows[..., None] * HIDDEN + np.arange(HIDDEN)
+    np.subtract.at(tables.reshape(-1), places.ravel(), np.broadcast_to(back, places.shape).ravel())
 
 
 def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndarray], every: int, rate: float) -> list[np.ndarray]:
@@ -174,17 +179,19 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
         numbers, own, learnt, waiting, count = _Numbers(frequent), [part.copy() for part in network], 0, [], 0
         for batch in batches:
             for text in batch["text"]:
-                words, first = _words(text), learnt % every
-                size, words = len(words), [None] * REACH + words + [None] * REACH
-                near = [numbers.of(words[first + REACH + offset : size + REACH + offset : every]) for offset in (*OFFSETS, 0)]
-                waiting.append((np.stack(near[:-1]), near[-1]))
-                learnt += size
-                count += len(near[-1])
-                if count >= BATCH:
-                    around, wanted = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
-                    for s in range(0, count, BATCH):
-                        learn(own, around[:, s : s + BATCH], wanted[s : s + BATCH], rate)
-                    waiting, count = [], 0
+                doc = numbers.of(_words(text))
+                padded, first = _padded(doc), learnt % every
+                learnt += len(doc)
+                for start in range(first, len(doc), BLOCK * every):
+                    places = np.arange(start, min(start + BLOCK * every, len(doc)), every)
+                    waiting.append((_around(padded, places), doc[places]))
+                    count += len(places)
+                    if count >= BATCH:
+                        around, wanted = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
+                        whole = count - count % BATCH
+                        for s in range(0, whole, BATCH):
+                            learn(own, around[:, s : s + BATCH], wanted[s : s + BATCH], rate)
+                        waiting, count = [(around[:, whole:], wanted[whole:])], count - whole
         if learnt:
             flat = np.concatenate([part.ravel() for part in own]) * float(learnt)
             parts = [part.astype(np.float32).tobytes() for part in np.array_split(flat, PIECES)]
@@ -205,11 +212,11 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
     return [part.reshape(old.shape) for part, old in zip(np.split(flat, ends), network, strict=True)]
 
 
-def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 16, rate: float = 0.05) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: float = 0.05) -> DataFrame:
     """Score every document by how well its words follow from the words around them.
 
     Takes ``doc_id`` and ``text``; the network is trained on these documents themselves, on
-    one word in ``every`` of each.  Returns doc_id, n_words, log_likelihood (summed over all
+    every word or on one in ``every`` of each.  Returns doc_id, n_words, log_likelihood (summed over all
     words, case ignored) and mean_log_likelihood (null without words).  Null and empty texts
     have no words and a log_likelihood of 0.  Repeated rows come back repeated.
     """
