@@ -192,6 +192,8 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
                         for s in range(0, whole, BATCH):
                             learn(own, around[:, s : s + BATCH], wanted[s : s + BATCH], rate)
                         waiting, count = [(around[:, whole:], wanted[whole:])], count - whole
+        if count:
+            learn(own, *(np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True)), rate)
         if learnt:
             flat = np.concatenate([part.ravel() for part in own]) * float(learnt)
             parts = [part.astype(np.float32).tobytes() for part in np.array_split(flat, PIECES)]
