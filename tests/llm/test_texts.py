@@ -88,6 +88,14 @@ def test_contamination_equals_a_scan(spark, texts):
         assert (row["n_words"], row["n_hit"], row["n_items"]) == (len(words), len(hit), len(matched)), row
 
 
+def test_a_repeated_document_is_as_contaminated_as_one(spark):
+    passage = text(7, 30)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = documents(spark, [f"{text(8, 20)} {passage} {text(9, 20)}", text(10, 50)])
+    once, thrice = (decontamination.contamination(d, items).orderBy("doc_id").collect() for d in (docs, docs.union(docs).union(docs)))
+    assert once == thrice and [r["contaminated"] for r in thrice] == [True, False]
+
+
 def test_proximity_ignores_order(spark):
     docs = documents(spark, ["kan x lora", "lora kan", "kan x x x x lora", "kan"])
     vocabulary, terms = decontamination.numbered_terms(decontamination.passage_terms(spark.createDataFrame([(1, "kan lora")], "item_id long, text string")))

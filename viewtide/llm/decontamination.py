@@ -87,7 +87,8 @@ def phrase_matches(index: DataFrame, terms: DataFrame, window: int, rarest: int
     )
     same = expected.join(postings, ["doc_id", "position", "term"])
     line = Window.partitionBy("doc_id", "item_id", "shift").orderBy("place")
-    runs = same.withColumn("run", F.col("place") - F.row_number().over(line))
+    # A repeated document has each posting several times: equal places get equal numbers.
+    runs = same.withColumn("run", F.col("place") - F.dense_rank().over(line))
     runs = runs.groupBy("doc_id", "item_id", "shift", "run", "size").agg(
         F.min("position").alias("start"), (F.max("position") + 1).alias("stop")
     )
