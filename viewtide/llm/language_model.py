@@ -4,9 +4,8 @@ A small network predicts every word from the two words on either side of it.  Th
 the log-probabilities that it gives to a document's own words is the document's score:
 fluent text scores high, text that surprises at every word scores low.
 
-The vocabulary holds the corpus's most frequent words and, for all others, buckets whose
-probability is shared among the distinct words in them, so word counts cover the whole
-corpus.  Every task trains a copy of the network on its own documents; the copies are
+The vocabulary holds the corpus's most frequent words and, for all others, buckets.  A
+bucket's probability is split among its words by how often each stands in the corpus.  Every task trains a copy of the network on its own documents; the copies are
 averaged, weighted by what they have seen.
 """
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.common import WORD_BREAK
-from viewtide.session import saved
+from viewtide.session import materialize, saved
 
 #: A word is predicted in two steps: its class, then its place in the class.
 CLASSES = MEMBERS = 64
@@ -60,19 +59,36 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def vocabulary(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-    """Numbers of the frequent words, and each number's count and distinct words in the corpus."""
-    each = docs.select(F.explode(F.split(F.lower("text"), WORD_BREAK)).alias("word")).where("word <> ''")
-    counts = saved(each.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    rows = top.collect()
+def _each_word(texts: DataFrame, *keys: str) -> DataFrame:
+    return texts.select(*keys, F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word <> ''")
+
+
+def vocabulary(texts: DataFrame) -> tuple[dict[bytes, int], np.ndarray, DataFrame, DataFrame]:
+    """Numbers of the frequent words, each number's count in the corpus, and all words' counts.
+
+    ``texts`` are in lower case.  The counts come as two tables ``(word, n)``: frequent words and the rest.
+    """
+    counts = saved(_each_word(texts).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    top = materialize(counts.orderBy(F.desc("n"), "word").limit(FREQUENT))
+    rows = sorted(top.collect(), key=lambda row: (-row["n"], row["word"].encode()))
     rest = counts.join(F.broadcast(top.select("word")), "word", "left_anti")
-    buckets = rest.groupBy((F.crc32("word") % RARE).alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    seen, distinct = np.zeros(CLASSES * MEMBERS), np.ones(CLASSES * MEMBERS)
+    seen = np.zeros(CLASSES * MEMBERS)
     seen[: len(rows)] = [row["n"] for row in rows]
-    for row in buckets:
-        seen[FREQUENT + row["bucket"]], distinct[FREQUENT + row["bucket"]] = row["n"], row["words"]
-    return {row["word"].encode(): i for i, row in enumerate(rows)}, seen, distinct
+    for row in rest.groupBy((F.crc32("word") % RARE).alias("bucket")).agg(F.sum("n").alias("n")).collect():
+        seen[FREQUENT + row["bucket"]] = row["n"]
+    return {row["word"].encode(): i for i, row in enumerate(rows)}, seen, top, rest
+
+
+def rare_word_counts(texts: DataFrame, top: DataFrame, rest: DataFrame) -> DataFrame:
+    """``(doc_id, print, log_n)``: the mean log count of the words in each text that are not in ``top``.
+
+    A mean, as it stays the same where rows are repeated.
+    """
+    rare = _each_word(texts, "doc_id", "print").join(F.broadcast(top.select("word")), "word", "left_anti")
+    # Most words stand in the corpus once; they add nothing and need no partner.
+    known = rest.where("n > 1").select("word", F.ln("n").alias("log_n"))
+    found = rare.join(known, "word", "left").groupBy("doc_id", "print")
+    return found.agg(F.avg(F.coalesce("log_n", F.lit(0.0))).alias("log_n"))
 
 
 def fresh_network(seen: np.ndarray) -> list[np.ndarray]:
@@ -222,30 +238,37 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: fl
     words, case ignored) and mean_log_likelihood (null without words).  Null and empty texts
     have no words and a log_likelihood of 0.  Repeated rows come back repeated.
     """
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    frequent, seen, distinct = vocabulary(docs)
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+    frequent, seen, top, rest = vocabulary(texts)
     network = fresh_network(seen)
     for turn in range(rounds):
         network = _averaged(texts.select("text"), frequent, network, every, rate / (1 + turn))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, network, np.log(distinct)))
+    whole = np.where(np.arange(len(seen)) < FREQUENT, 0, np.log(np.maximum(seen, 1)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, network, whole))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, network, share = shared.value
+        frequent, network, whole = shared.value
         numbers = _Numbers(frequent)
         for batch in batches:
-            sizes, sums, waiting, count = np.zeros(len(batch), np.int64), np.zeros(len(batch)), [], 0
+            (sizes, rare), sums, waiting, count = np.zeros((2, len(batch)), np.int64), np.zeros(len(batch)), [], 0
             for i, text in enumerate(batch["text"]):
                 doc = numbers.of(_words(text))
-                sizes[i], padded = len(doc), _padded(doc)
+                sizes[i], rare[i], padded = len(doc), np.count_nonzero(doc >= FREQUENT), _padded(doc)
                 for s in range(0, len(doc), BLOCK):
                     places = np.arange(s, min(s + BLOCK, len(doc)))
                     waiting.append((_around(padded, places), doc[places], np.full(len(places), i)))
                     count += len(places)
                 if waiting and (count >= BLOCK or i == len(batch) - 1):
                     around, wanted, owner = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
-                    sums += np.bincount(owner, log_probabilities(network, around, wanted) - share[wanted], len(batch))
+                    sums += np.bincount(owner, log_probabilities(network, around, wanted) - whole[wanted], len(batch))
                     waiting, count = [], 0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "log_likelihood": sums})
-
-    found = texts.select(F.col("doc_id").cast("long"), "text").mapInPandas(scored, "doc_id long, n_words long, log_likelihood double")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": batch["print"], "n_words": sizes, "rare": rare, "sums": sums})
+
+    # A text is known by its id and a hash of it: ids may be null or repeated.
+    texts = texts.withColumn("print", F.xxhash64("text"))
+    found = texts.mapInPandas(scored, "doc_id long, print long, n_words long, rare long, sums double").alias("found")
+    counts = rare_word_counts(texts, top, rest).alias("counts")
+    same = F.col("found.doc_id").eqNullSafe(F.col("counts.doc_id")) & (F.col("found.print") == F.col("counts.print"))
+    total = F.col("sums") + F.col("rare") * F.coalesce("log_n", F.lit(0.0))
+    found = found.join(counts, same, "left").select("found.doc_id", "n_words", total.alias("log_likelihood"))
     return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
