@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from viewtide.llm import (
     chat_format,
     decontamination,
+    hard_negatives,
     host_rules,
     language_model,
+    manifest,
     mixing,
     near_duplicates,
+    packing,
     quality,
     token_counts,
     toxicity,
@@ -84,3 +87,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score per document; a fifth of the labels is held out."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
     return quality.score_documents(docs, labels, held_out=fold("doc_id", 5) == 0)
+
+
+def audited_documents(docs: DataFrame) -> DataFrame:
+    """Whether each document, as ``received``, still proves to be part of the dataset."""
+    return manifest.audit(docs)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    packed = packing.pack(read(spark, tables_dir, "documents"), size=4096)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives, for every hundredth row as an anchor."""
+    return hard_negatives.hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
