@@ -88,3 +88,29 @@ def test_reports_and_totals_follow_arrivals(spark, tmp_path):
         (1, "fr", 1, 1, 4),
     ]
     assert BF.completed_hours(BF.read_progress(spark, progress)).count() == 3
+
+
+def test_refreshes_read_only_new_arrivals(spark, tmp_path, monkeypatch):
+    """Files staged before the last refresh are made unreadable; later refreshes don't notice."""
+    monkeypatch.setitem(FILES, "md5sums.txt", [])
+    for hour in range(10):
+        monkeypatch.setitem(FILES, f"pageviews-20190430-{hour:02d}0000.gz", [f"en P{hour} 2 1"])
+    landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
+    keys = blacklist_keys(spark.createDataFrame([("en B",)], "line string"))
+    progress, reports = str(tmp_path / "completed"), str(tmp_path / "reports")
+    totals, seen = str(tmp_path / "totals"), str(tmp_path / "seen")
+
+    def refresh():
+        run_staging(spark, tmp_path)
+        counted = arrival.refresh_domain_totals(spark, staging, keys, totals, seen)
+        return arrival.report_new_hours(spark, staging, keys, progress, reports), counted
+
+    land(landing, [name for name in sorted(FILES) if "20190430" in name])
+    assert [len(hours) for hours in refresh()] == [10, 10]
+    for old in (tmp_path / "staging").glob("hour=*/arrival=*/*.parquet"):
+        old.write_bytes(b"deliberately unreadable, for the test" * 10)
+        (old.parent / f".{old.name}.crc").unlink(missing_ok=True)
+    land(landing, ["pageviews-20190501-230000.gz"])
+    assert [[h.day for h in hours] for hours in refresh()] == [[1], [1]]
+    assert refresh() == ([], [])
+    assert BF.read_report_rows(spark, reports).select("hour_ts").distinct().count() == 11

@@ -41,6 +41,7 @@ from viewtide.functions.lines import format_line
 from viewtide.operators.parse import MALFORMED_MARK, MalformedInputError, annotate_lines
 from viewtide.plans import hourly
 from viewtide.plans import requests as R
+from viewtide.session import saved
 from viewtide.sources.dumps import MAX_LITERAL_NAMES, read_dump_files, with_known_dump_hour
 
 PROGRESS_SCHEMA = StructType(
@@ -139,11 +140,14 @@ def write_reports(
     one file.  Dynamic overwrite replaces only the hours written, so a rerun
     after a crash leaves no duplicate lines.  ``hours`` names the hours this
     run covers: only those are read back, and what an earlier, unfinished run
-    wrote for them goes even if they have no rows now.
+    wrote for them goes even if they have no rows now.  Such hours are emptied one
+    by one; all others are replaced together.
     """
     spark = report.sparkSession
     if hours is not None:
-        empty_written_hours(spark, reports_root, hours)
+        report = saved(report, "new-reports")
+        filled = {r["hour_ts"] for r in report.select("hour_ts").distinct().collect()}
+        empty_written_hours(spark, reports_root, [h for h in hours if h not in filled])
     labelled = report.withColumn("hour", H.hour_label(F.col("hour_ts")))
     rows_path = os.path.join(reports_root, ROWS_DIR)
     (
@@ -182,6 +186,8 @@ def empty_written_hours(spark: SparkSession, reports_root: str, hours: Sequence[
     Text goes first: its hours are found by their rows, so a stop in between
     leaves nothing that a rerun would miss.
     """
+    if not hours:
+        return
     written = read_report_rows(spark, reports_root, with_label=True)
     written = written.where(F.col("hour").isin([f"{h:%Y%m%d-%H}" for h in hours]))
     labels = [r["hour"] for r in written.select("hour").distinct().collect()]

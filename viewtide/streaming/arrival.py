@@ -9,8 +9,10 @@ lands late or out of order is simply picked up by the next trigger.
 
 Work that needs a whole hour -- the top-pages report, per-domain totals --
 then runs as a batch over the staged hours that changed, so a late file only
-recomputes its own hour.  Nothing here keeps per-page state in the stream,
-and no Python callback runs inside it.
+recomputes its own hour.  Every staged line is labelled with the micro-batch that
+brought it, and a refresh reads only the batches since the one before, however
+much was staged earlier.  Nothing here keeps per-page state in the stream, and no
+Python callback runs inside it.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("l
 STAGED_COLUMNS = ["file_name", "hour_ts", "domain", "page", "views", "response_size"]
 STAGING_SCHEMA = (
     "file_name string, hour_ts timestamp_ntz, domain string, page string, views bigint, "
-    "response_size bigint, bad_line string, bad_field string, hour string"
+    "response_size bigint, bad_line string, bad_field string, hour string, arrival bigint"
 )
 
 
@@ -56,7 +58,8 @@ def start_staging(lines: DataFrame, staging_path: str, checkpoint_root: str) ->
     """Start the staging of a dump-line stream; it drains what has landed and stops.
 
     One stream reads each file once and writes all its lines to
-    ``staging_path``, partitioned by ``hour=yyyyMMdd-HH``.  Malformed lines are
+    ``staging_path``, partitioned by ``hour=yyyyMMdd-HH`` and by ``arrival``, the time
+    of the micro-batch, which a repeated batch keeps.  Malformed lines are
     written too, whole and with the field at fault.  Which files and hours have
     arrived follows from the staged lines, so no hour can count as arrived
     without them.
@@ -68,12 +71,13 @@ def start_staging(lines: DataFrame, staging_path: str, checkpoint_root: str) ->
         F.when(bad, F.col("line")).alias("bad_line"),
         F.when(bad, parse.field_at_fault()).alias("bad_field"),
         H.hour_label(F.col("hour_ts")).alias("hour"),
+        F.unix_millis(F.current_timestamp()).alias("arrival"),
     )
     writer = (
         staged.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(checkpoint_root, "staging"))
         .trigger(availableNow=True)
-        .partitionBy("hour")
+        .partitionBy("hour", "arrival")
     )
     return [writer.start(staging_path)]
 
@@ -113,9 +117,31 @@ def read_quarantine(spark: SparkSession, staging_path: str) -> DataFrame:
     return staged.select("file_name", "hour_ts", F.col("bad_line").alias("line"), "bad_field")
 
 
-def staged_files(spark: SparkSession, staging_path: str) -> DataFrame:
-    """``file_name, hour_ts`` of every file with staged lines (one row per file)."""
-    return _all_staged(spark, staging_path).select("file_name", "hour_ts").distinct()
+def new_arrivals(spark: SparkSession, staging_path: str, handled_path: str) -> list:
+    """``(file_name, hour_ts, arrival, valid)`` of the files staged since the last refresh.
+
+    ``handled_path`` lists the arrivals of earlier refreshes; their partitions are not read.
+    ``valid`` tells whether the file has a well-formed line.
+    """
+    handled = [r["arrival"] for r in _handled(spark, handled_path).distinct().collect()]
+    fresh = _all_staged(spark, staging_path).where(~F.col("arrival").isin(handled))
+    files = fresh.groupBy("file_name", "hour_ts", "arrival")
+    return files.agg(F.bool_or(F.col("bad_line").isNull()).alias("valid")).collect()
+
+
+def _handled(spark: SparkSession, handled_path: str) -> DataFrame:
+    try:
+        return spark.read.schema("arrival bigint").parquet(handled_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "arrival bigint")
+
+
+def mark_handled(spark: SparkSession, handled_path: str, files: list) -> None:
+    """Record that a refresh has dealt with these new arrivals; to be called when its results are written."""
+    arrivals = [(a,) for a in sorted({r["arrival"] for r in files})]
+    spark.createDataFrame(arrivals, "arrival bigint").coalesce(1).write.mode("append").parquet(handled_path)
 
 
 def report_new_hours(
@@ -129,22 +155,23 @@ def report_new_hours(
     """Report every staged hour not yet in the progress table, then record those hours.
 
     Hours completed earlier -- by this stream or by batch runs -- are never
-    reported again, even when their file arrives later.
+    reported again, even when their file arrives later.  ``arrivals`` under
+    ``reports_root`` lists what earlier calls have dealt with.
     """
-    done = backfill.completed_hours(backfill.read_progress(spark, progress_path))
-    fresh = (
-        staged_files(spark, staging_path)
-        .select("hour_ts")
-        .distinct()
-        .join(done, ["hour_ts"], "left_anti")
-    )
-    hours = [r["hour_ts"] for r in fresh.collect()]
-    if not hours:
+    handled_path = os.path.join(reports_root, "arrivals")
+    new = new_arrivals(spark, staging_path, handled_path)
+    if not new:
         return []
-    records = read_staged(spark, staging_path, hours)
-    kept = exclude_blacklisted(records.drop("file_name"), keys)
-    backfill.write_reports(hourly.top_pages_report(kept), reports_root, hours)
-    backfill.record_completed(spark, progress_path, hours, run_id)
+    arrived = {r["hour_ts"] for r in new}
+    done = backfill.completed_hours(backfill.read_progress(spark, progress_path))
+    done = done.where(F.col("hour_ts").between(F.lit(min(arrived)), F.lit(max(arrived))))
+    hours = sorted(arrived - {r["hour_ts"] for r in done.collect()})
+    if hours:
+        records = read_staged(spark, staging_path, hours)
+        kept = exclude_blacklisted(records.drop("file_name"), keys)
+        backfill.write_reports(hourly.top_pages_report(kept), reports_root, hours)
+        backfill.record_completed(spark, progress_path, hours, run_id)
+    mark_handled(spark, handled_path, new)
     return hours
 
 
@@ -153,18 +180,11 @@ def refresh_domain_totals(
 ) -> list:
     """Recompute per-domain totals for the hours whose files arrived since the last refresh.
 
-    ``seen_path`` lists the files already counted.  Only the staged file names
-    and the changed hours' staging partitions are read in full, and
-    the totals table, partitioned by hour, is overwritten for those hours
-    only, so a late file updates its own hour only.
+    ``seen_path`` lists the arrivals already counted.  Only new arrivals and the changed
+    hours' staging partitions are read, and the totals table, partitioned by hour, is
+    overwritten for those hours only, so a late file updates its own hour only.
     """
-    files = staged_files(spark, staging_path)
-    try:
-        seen = spark.read.parquet(seen_path)
-        new_files = files.join(seen.select("file_name"), ["file_name"], "left_anti")
-    except AnalysisException:
-        new_files = files
-    new = new_files.collect()
+    new = new_arrivals(spark, staging_path, seen_path)
     if not new:
         return []
     hours = sorted({r["hour_ts"] for r in new})
@@ -177,10 +197,7 @@ def refresh_domain_totals(
         .partitionBy("hour")
         .parquet(totals_path)
     )
-    counted = spark.createDataFrame(
-        [(r["file_name"], r["hour_ts"]) for r in new], "file_name string, hour_ts timestamp_ntz"
-    )
-    counted.write.mode("append").parquet(seen_path)
+    mark_handled(spark, seen_path, new)
     return hours
 
 
