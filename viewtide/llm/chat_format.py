@@ -250,8 +250,9 @@ def format_chats(turns: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text`` and returns conv_id, formatted and
     generated: the spans, in characters, that a model learns to write.  Turns are ordered by
-    number, ties by role and text; a null role or text is empty.  Conversations stream
-    through the tasks in order, so a task holds one of them at a time.
+    number, ties by role and text; a null role or text is empty.  Turns without a conv_id are
+    one conversation, an empty table gives no rows, and other columns are ignored.
+    Conversations stream through the tasks in order, so a task holds one of them at a time.
     """
     compile_template(template)  # a faulty template fails here, not in the tasks
 
@@ -262,9 +263,11 @@ def format_chats(turns: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
             text, spans = render({"turns": [{"role": role, "text": said} for _, role, said in own]})
             yield pd.DataFrame({"conv_id": [conv_id], "formatted": [text], "generated": [[{"start": a, "stop": b} for a, b in spans]]})
 
-    filled = turns.select("conv_id", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
+    # Ids travel as text: pandas would turn whole numbers beside a null into rounded ones.
+    filled = turns.select(F.col("conv_id").cast("string"), "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     ordered = filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").drop("turn")
-    return ordered.mapInPandas(rendered, "conv_id long, formatted string, generated array<struct<start: long, stop: long>>")
+    chats = ordered.mapInPandas(rendered, "conv_id string, formatted string, generated array<struct<start: long, stop: long>>")
+    return chats.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
 
 
 def read_back(chats: DataFrame) -> DataFrame:
@@ -285,5 +288,6 @@ def read_back(chats: DataFrame) -> DataFrame:
                 rows.append((conv_id, len(turns), hashes[0], len(learnt), hashes[1], len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    kinds = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return chats.mapInPandas(digests, kinds)
+    kinds = "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    named = chats.withColumn("conv_id", F.col("conv_id").cast("string"))
+    return named.mapInPandas(digests, kinds).withColumn("conv_id", F.col("conv_id").cast(chats.schema["conv_id"].dataType))

@@ -18,6 +18,11 @@ def fold(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % modulus
 
 
+def row_key() -> Column:
+    """A number for a document that doesn't rest on its id alone, which may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def words(text: str) -> Column:
     """The words of a text column, as an array; none for a null text."""
     return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), WORD_BREAK), "")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.llm.common import row_key
 from viewtide.operators.sizing import broadcast_if_small
 from viewtide.session import materialize, saved
 
@@ -34,7 +35,7 @@ def _lower_ascii(word: str) -> Column:
 
 def passage_terms(passages: DataFrame) -> DataFrame:
     """``(item_id, place, word, size)``: the words of each passage, and how many it has."""
-    terms = passages.dropDuplicates(["item_id"]).select("item_id", _terms("text").alias("terms"))
+    terms = passages.select("item_id", _terms("text").alias("terms"))
     placed = terms.select("item_id", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "word"))
     return placed.select("item_id", "place", _lower_ascii("word").alias("word"), "size")
 
@@ -132,16 +133,23 @@ def contamination(docs: DataFrame, passages: DataFrame, window: int = 10) -> Dat
     passage that has fewer.  Returns per document: doc_id, n_words, n_hit, n_items,
     items_sha256 (of the matching item ids, sorted as strings and comma-joined) and
     contaminated.  Null and empty texts have no words; passages without words match
-    nothing; rows that repeat a doc_id count as one document.  Other columns are ignored.
+    nothing; rows that repeat both id and text count as one document.  Several texts under one
+    id, or without an id, are looked for each; a passage without an id is not among the items.
+    Other columns are ignored.
     """
-    vocabulary, terms = numbered_terms(passage_terms(passages))
-    index = build_index(docs, vocabulary)
+    # Texts are looked up under numbers of their own, and named by their ids at the end.
+    names = materialize(passages.where("text IS NOT NULL").select(F.xxhash64("text").alias("number"), "item_id").distinct())
+    numbered = passages.select(F.xxhash64("text").alias("item_id"), "text").distinct()
+    vocabulary, terms = numbered_terms(passage_terms(numbered))
+    index = build_index(docs.select(row_key().alias("doc_id"), "text"), vocabulary)
     runs = materialize(phrase_matches(index, terms, window))
     hit = runs.select("doc_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("position"))
     hit = hit.distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    items = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    items = runs.select("doc_id", "item_id").distinct().join(broadcast_if_small(names.withColumnRenamed("item_id", "name")), F.col("item_id") == F.col("number"))
+    items = items.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("name").cast("string"))).alias("items"))
     sizes = index.where(F.col("term") == END).groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
-    joined = sizes.join(hit.join(items, "doc_id"), "doc_id", "left")
+    joined = sizes.join(hit.join(items, "doc_id"), "doc_id", "left").withColumnRenamed("doc_id", "key")
+    joined = docs.select("doc_id", row_key().alias("key")).distinct().join(joined, "key")
     listed = F.coalesce(F.array_join("items", ","), F.lit(""))
     return joined.select(
         "doc_id",

@@ -5,8 +5,11 @@ the log-probabilities that it gives to a document's own words is the document's
 fluent text scores high, text that surprises at every word scores low.
 
 The vocabulary holds the corpus's most frequent words and, for all others, buckets.  A
-bucket's probability is split among its words by how often each stands in the corpus.  Every task trains a copy of the network on its own documents; the copies are
-averaged, weighted by what they have seen.
+bucket's probability is split among its words by how often each stands in the corpus.
+
+Every task trains a copy of the network on its own documents; the copies are averaged, weighted
+by what they have seen.  Gradients are summed over a batch, so the rate is small: ten times as
+much would leave the network worse than plain word frequencies.
 """
 
 from __future__ import annotations
@@ -26,12 +29,14 @@ from viewtide.session import materialize, saved
 #: A word is predicted in two steps: its class, then its place in the class.
 CLASSES = MEMBERS = 64
 FREQUENT, RARE = 3072, CLASSES * MEMBERS - 3072
-REACH, HIDDEN = 2, 32
+REACH, HIDDEN = 2, 8
 OFFSETS = [o for o in range(-REACH, REACH + 1) if o]
 #: Stands for the space before and after a text.
 EDGE = CLASSES * MEMBERS
 #: Words that are scored, and predictions that are learnt, at a time.
-BLOCK, BATCH = 16_384, 1024
+BLOCK, BATCH = 16_384, 2048
+#: A task with fewer words learns them again, in small batches, until it has learnt so many.
+LEAST_LEARNT, SMALL_BATCH = 16 * BATCH, 256
 #: Pieces in which networks are averaged, and networks that one task adds up.
 PIECES, ADDED_TOGETHER = 16, 64
 
@@ -102,7 +107,8 @@ def fresh_network(seen: np.ndarray) -> list[np.ndarray]:
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     np.exp(np.minimum(x, 60, out=x), out=x)
-    return x / x.sum(axis=1, keepdims=True)
+    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
+    return x
 
 
 def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -118,7 +124,10 @@ def _outputs(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.nd
 
 
 def _hidden(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(table.take(column, axis=0) for table, column in zip(network[0], around, strict=True)))
+    hidden = network[0][0].take(around[0], axis=0)
+    for table, column in zip(network[0][1:], around[1:], strict=True):
+        hidden += table.take(column, axis=0)
+    return np.tanh(hidden, out=hidden)
 
 
 def _by_class(numbers: np.ndarray) -> np.ndarray:
@@ -132,12 +141,12 @@ def _spans(numbers: np.ndarray) -> list[tuple[int, slice]]:
     return [(c, slice(*ends)) for c, *ends in zip(classes, starts, [*starts[1:], len(numbers)], strict=True)]
 
 
-def _member_outputs(network: list[np.ndarray], hidden: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+def _member_outputs(network: list[np.ndarray], hidden: np.ndarray, numbers: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
     """Outputs for the places within each word's own class."""
     x = np.empty((len(hidden), MEMBERS), np.float32)
     for c, rows in spans:
         np.matmul(hidden[rows], network[2][c], out=x[rows])
-        x[rows] += network[4][c]
+    x += network[4].take(numbers // MEMBERS, axis=0)
     return x
 
 
@@ -155,7 +164,7 @@ def log_probabilities(network: list[np.ndarray], around: np.ndarray, numbers: np
     order = _by_class(numbers)
     numbers, hidden, found = numbers[order], _hidden(network, around[:, order]), np.empty(len(order), np.float32)
     own_class = _log_share(_outputs(hidden, network[1], network[3]), numbers // MEMBERS)
-    found[order] = own_class + _log_share(_member_outputs(network, hidden, _spans(numbers)), numbers % MEMBERS)
+    found[order] = own_class + _log_share(_member_outputs(network, hidden, numbers, _spans(numbers)), numbers % MEMBERS)
     return found
 
 
@@ -168,9 +177,9 @@ def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, ra
     error = _softmax(_outputs(hidden, to_class, class_bias))
     error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
     back, scaled = error @ to_class.T, rate * hidden
-    to_class -= scaled.T @ error / 8
-    class_bias -= rate / 8 * error.sum(axis=0)
-    error = _softmax(_member_outputs(network, hidden, spans))
+    to_class -= scaled.T @ error
+    class_bias -= rate * error.sum(axis=0)
+    error = _softmax(_member_outputs(network, hidden, numbers, spans))
     error[np.arange(len(numbers)), numbers % MEMBERS] -= 1
     member_bias[[c for c, _ in spans]] -= rate * np.add.reduceat(error, [rows.start for _, rows in spans])
     from_member = np.empty_like(back)
@@ -192,7 +201,7 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, network = shared.value
-        numbers, own, learnt, waiting, count = _Numbers(frequent), [part.copy() for part in network], 0, [], 0
+        numbers, own, learnt, waiting, count, first_ones = _Numbers(frequent), [part.copy() for part in network], 0, [], 0, []
         for batch in batches:
             for text in batch["text"]:
                 doc = numbers.of(_words(text))
@@ -202,6 +211,8 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
                     places = np.arange(start, min(start + BLOCK * every, len(doc)), every)
                     waiting.append((_around(padded, places), doc[places]))
                     count += len(places)
+                    if learnt < LEAST_LEARNT:
+                        first_ones.append(waiting[-1])
                     if count >= BATCH:
                         around, wanted = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
                         whole = count - count % BATCH
@@ -210,6 +221,10 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
                         waiting, count = [(around[:, whole:], wanted[whole:])], count - whole
         if count:
             learn(own, *(np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True)), rate)
+        if 0 < learnt < LEAST_LEARNT:
+            around, wanted = (np.concatenate(part, axis=-1) for part in zip(*first_ones, strict=True))
+            for start in [*range(0, len(wanted), SMALL_BATCH)] * (LEAST_LEARNT // learnt):
+                learn(own, around[:, start : start + SMALL_BATCH], wanted[start : start + SMALL_BATCH], rate)
         if learnt:
             flat = np.concatenate([part.ravel() for part in own]) * float(learnt)
             parts = [part.astype(np.float32).tobytes() for part in np.array_split(flat, PIECES)]
@@ -230,7 +245,7 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
     return [part.reshape(old.shape) for part, old in zip(np.split(flat, ends), network, strict=True)]
 
 
-def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: float = 0.05) -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: float = 0.005) -> DataFrame:
     """Score every document by how well its words follow from the words around them.
 
     Takes ``doc_id`` and ``text``; the network is trained on these documents themselves, on
@@ -246,12 +261,13 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: fl
     whole = np.where(np.arange(len(seen)) < FREQUENT, 0, np.log(np.maximum(seen, 1)))
     shared = docs.sparkSession.sparkContext.broadcast((frequent, network, whole))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_words long, rare long, sums double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         frequent, network, whole = shared.value
         numbers = _Numbers(frequent)
         for batch in batches:
             (sizes, rare), sums, waiting, count = np.zeros((2, len(batch)), np.int64), np.zeros(len(batch)), [], 0
-            for i, text in enumerate(batch["text"]):
+            for i, text in enumerate(batch):
                 doc = numbers.of(_words(text))
                 sizes[i], rare[i], padded = len(doc), np.count_nonzero(doc >= FREQUENT), _padded(doc)
                 for s in range(0, len(doc), BLOCK):
@@ -262,11 +278,11 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: fl
                     around, wanted, owner = (np.concatenate(part, axis=-1) for part in zip(*waiting, strict=True))
                     sums += np.bincount(owner, log_probabilities(network, around, wanted) - whole[wanted], len(batch))
                     waiting, count = [], 0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": batch["print"], "n_words": sizes, "rare": rare, "sums": sums})
+            yield pd.DataFrame({"n_words": sizes, "rare": rare, "sums": sums})
 
     # A text is known by its id and a hash of it: ids may be null or repeated.
     texts = texts.withColumn("print", F.xxhash64("text"))
-    found = texts.mapInPandas(scored, "doc_id long, print long, n_words long, rare long, sums double").alias("found")
+    found = texts.select("doc_id", "print", scored("text").alias("score")).select("doc_id", "print", "score.*").alias("found")
     counts = rare_word_counts(texts, top, rest).alias("counts")
     same = F.col("found.doc_id").eqNullSafe(F.col("counts.doc_id")) & (F.col("found.print") == F.col("counts.print"))
     total = F.col("sums") + F.col("rare") * F.coalesce("log_n", F.lit(0.0))

@@ -40,7 +40,7 @@ KNOWN_WORDS, BLOCK = 200_000, 2048
 #: Documents on either side of a block of comparisons.
 COMPARED_TOGETHER = 200
 
-SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
+SKETCH = "n_shingles long, digest binary, signature binary, bands array<long>"
 
 
 class _WordHashes(dict):
@@ -102,21 +102,22 @@ def _bands(values: np.ndarray) -> np.ndarray:
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Shingle count, digest of the shingle set, signature and band keys per document."""
 
-    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(SKETCH)
+    def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for text in batch:
                 sets = shingles(text, shingle_words, known)
                 if len(sets):
                     values = signature(sets)
                     digest = blake2b(sets.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, len(sets), digest, values.astype(np.uint16).tobytes(), _bands(values)))
+                    rows.append((len(sets), digest, values.astype(np.uint16).tobytes(), _bands(values)))
                 else:
-                    rows.append((doc_id, 0, None, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature", "bands"])
+                    rows.append((0, None, None, None))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sketches, SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), sketches("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
 def _agreement():
@@ -236,7 +237,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Takes ``doc_id`` and ``text`` and returns per document: doc_id, n_shingles,
     component_id (the smallest doc_id that its links reach) and kept (whether it is that
     document).  Null, empty and blank texts have no shingles and link with nothing;
-    repeated rows of one id come back repeated.  Other columns are ignored.
+    repeated rows of one id come back repeated.  A document without an id is only compared
+    with equal texts, and is kept if there are none.  Other columns are ignored.
     """
     sketches = saved(sketch(docs, shingle_words), "near-duplicate-sketches")
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -267,4 +269,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         labels = components(links.select("a", "b").union(more))
     reached = members.join(labels.toDF("first_id", "label"), "first_id", "left")
     component = F.coalesce("label", "first_id", "doc_id")
-    return reached.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return reached.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

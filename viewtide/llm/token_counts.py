@@ -101,16 +101,17 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     name, shared = f"{path} {uuid4()}", docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_pre_tokens long, n_tokens long")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         split, counts = regex.compile(PRE_TOKEN), _prefixes(name, shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for text in batch:
                 n = tokens = 0
                 for found in split.finditer(text or ""):
                     n += 1
                     tokens += counts[found.group()]
-                rows.append((doc_id, n, tokens))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_pre_tokens", "n_tokens"])
+                rows.append((n, tokens))
+            yield pd.DataFrame(rows, columns=["n_pre_tokens", "n_tokens"], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(counted, "doc_id long, n_pre_tokens long, n_tokens long")
+    return docs.select("doc_id", counted("text").alias("counts")).select("doc_id", "counts.*")
