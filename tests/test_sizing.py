@@ -55,3 +55,12 @@ def test_shuffled_exclusion_gives_the_same_report(spark, sf001, monkeypatch):
             assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, rows))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_long_arrays_and_maps_are_not_taken_for_small(spark):
+    from viewtide.operators.sizing import measure
+
+    long = spark.range(10).selectExpr("id", "sequence(0, 9999) AS places", "array(array(repeat('x', 5000))) AS texts", "map('k', repeat('x', 7000)) AS named")
+    rows, size = measure(long)
+    assert rows == 10 and 10 * (160_000 + 12_000) < size < 10 * 180_000
+    assert broadcast_if_small(long, max_bytes=1_000_000) is long
