@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from viewtide.llm import quality, toxicity
@@ -40,3 +41,56 @@ def test_odd_texts_and_missing_labels(spark):
     for module in (quality, toxicity):
         scores = [r["score"] for r in module.score_documents(docs, labels, fold("doc_id", 3) == 1).collect()]
         assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
+
+
+def test_training_finds_toxic_documents_and_the_start_does_not(tables):
+    docs, labels = tables
+    rows = docs.join(labels.where("toxic IS NOT NULL"), "doc_id").orderBy("doc_id").collect()
+    texts, truth = [r["text"] for r in rows], np.array([r["toxic"] for r in rows])
+    known = np.arange(len(rows)) % 3 > 0
+
+    def outranked(steps):
+        """How often a toxic document outranks a clean one, among those that were not learnt."""
+        model = toxicity.train([t for t, k in zip(texts, known, strict=True) if k], truth[known], steps=steps)
+        scores = model.score([t for t, k in zip(texts, known, strict=True) if not k])
+        toxic, clean = scores[truth[~known] == 1], scores[truth[~known] == 0]
+        return (toxic[:, None] > clean).mean()
+
+    assert outranked(0) < 0.7 and outranked(800) > 0.8
+
+
+def test_slopes_of_the_convolutional_network():
+    draw, model = np.random.default_rng(1), toxicity.ConvolutionalScorer.fresh()
+    buckets = draw.integers(0, toxicity.BUCKETS, (40, 3))
+    words, labels = draw.integers(0, 40, (6, 12)), np.array([0, 1, 0, 1, 1, 0.0])
+    words[0, 9:] = -1
+    model.embeddings, model.filters = model.embeddings.astype(float), [part.astype(float) for part in model.filters]
+    parts = [*model.filters, model.bias, model.weights, model.intercept]
+
+    def loss():
+        found = 0.0
+        for row, label in zip(words, labels, strict=True):
+            vectors = np.where(row[:, None] >= 0, model.embeddings[buckets[row]].sum(axis=1), 0)
+            peaks, first = [], 0
+            for width in toxicity.WIDTHS:
+                answers = [sum(vectors[i + k] @ model.filters[first + k] for k in range(width)) for i in range(len(row) - width + 1)]
+                peaks.append(np.max(answers, axis=0))
+                first += width
+            margin = np.maximum(np.concatenate(peaks) + model.bias, 0) @ model.weights + model.intercept[0]
+            found += np.logaddexp(0, -margin if label else margin) / len(words)
+        return found
+
+    slopes, known, pulls = model.slopes(words, buckets, labels)
+    busiest = int(np.abs(pulls[:, 2]).argmax())
+    checks = [(part, slope) for part, slope in zip(parts[:-3], slopes, strict=False)]
+    for values, place, slope in [*[(p, (1, 2), s[1, 2]) for p, s in checks], (model.embeddings, (known[busiest], 2), pulls[busiest, 2])]:
+        before = loss()
+        values[place] += 1e-6
+        assert (loss() - before) / 1e-6 == pytest.approx(slope, abs=1e-5, rel=1e-3)
+        values[place] -= 1e-6
+
+
+def test_thresholds_make_the_fewest_mistakes():
+    scores, labels = np.array([0.1, 0.2, 0.4, 0.8, 0.9]), np.array([0, 0, 1, 1, 1])
+    assert 0.2 < toxicity.best_threshold(scores, labels, 0.7) < 0.4
+    assert toxicity.best_threshold(scores, np.zeros(5), 0.7) == 0.7

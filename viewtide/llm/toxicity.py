@@ -3,7 +3,11 @@
 Words are embedded by hashing: a word's vector is the sum of the vectors of the whole word
 and of its first four and five letters.  Filters over one, two and three words slide over
 the whole text, the largest answer of each filter counts, and a linear layer turns these
-into a score.  The language is no input; thresholds are set per language afterwards.
+into a score.
+
+Training starts from random vectors and reads random excerpts.  In a whole text the same few words
+would always give the largest answers, and the others would never learn.  Part of the sample is
+held back to place the scores, and a threshold for each language, on texts the network doesn't know.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 WORD = re.compile(r"\w+")
 #: Words that are scored at a time; longer texts are scored in overlapping pieces.
 PIECE = 100_000
+#: Words in an excerpt, excerpts that are learnt at a time, and the toxic documents for which a language gets a threshold.
+EXCERPT, BATCH, LEAST_TOXIC = 128, 64, 10
 
 
 def word_buckets(word: str) -> tuple[int, int, int]:
@@ -46,40 +52,30 @@ class ConvolutionalScorer:
     filters: list[np.ndarray]
     bias: np.ndarray
     weights: np.ndarray
-    intercept: float
+    intercept: np.ndarray
 
     @classmethod
-    def fresh(cls, evidence: np.ndarray) -> ConvolutionalScorer:
-        """A network that starts from ``evidence``, a bucket's log-odds, in the first dimension."""
-        draw = np.random.default_rng(3)
-        embeddings = draw.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
-        embeddings[:, 0] = evidence
-        filters = [draw.normal(0, 0.1, (SIZE, FILTERS)).astype(np.float32) for width in WIDTHS for _ in range(width)]
-        for place in filters:
-            place[0] = np.abs(place[0])
-        filters[0][0, 0] = 1.0
-        count = len(WIDTHS) * FILTERS
-        weights = np.full(count, 0.1, np.float32)
-        return cls(embeddings, filters, np.zeros(count, np.float32), weights, -2.0)
-
-    def peaks(self, doc: np.ndarray, vectors: np.ndarray, where: bool = False):
-        """Largest answer of each filter over a text; with ``where``, also its position."""
-        best, places, place = [], [], 0
+    def fresh(cls) -> ConvolutionalScorer:
+        draw, count = np.random.default_rng(3), len(WIDTHS) * FILTERS
+        embeddings = draw.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
+        filters = [draw.normal(0, 0.5, (SIZE, FILTERS)).astype(np.float32) for width in WIDTHS for _ in range(width)]
+        weights = np.where(np.arange(count) % 2, -0.3, 0.3).astype(np.float32)
+        return cls(embeddings, filters, np.zeros(count, np.float32), weights, np.zeros(1, np.float32))
+
+    def peaks(self, doc: np.ndarray, vectors: list[np.ndarray]) -> np.ndarray:
+        """The largest answer of each filter over a text; 0 for filters wider than it."""
+        best, place = [], 0
         for width in WIDTHS:
             count = len(doc) - width + 1
             if count < 1:
                 best.append(np.zeros(FILTERS, np.float32))
-                places.append(np.full(FILTERS, -1))
             else:
                 answers = vectors[place][doc[:count]]
                 for k in range(1, width):
                     answers = answers + vectors[place + k][doc[k : count + k]]
                 best.append(answers.max(axis=0))
-                if where:
-                    places.append(answers.argmax(axis=0))
             place += width
-        found = np.concatenate(best)
-        return (found, np.concatenate(places)) if where else found
+        return np.concatenate(best)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Scores from 0 to 1; a text without words gets the score of no evidence."""
@@ -91,73 +87,103 @@ class ConvolutionalScorer:
         for i, doc in enumerate(docs):
             if len(doc):
                 peaks[i] = np.max([self.peaks(doc[s : s + PIECE], vectors) for s in range(0, max(1, len(doc) - 2), step)], axis=0)
-        return 1 / (1 + np.exp(-(np.maximum(peaks + self.bias, 0) @ self.weights + self.intercept).clip(-30, 30)))
-
-    def learn(self, docs: list[np.ndarray], buckets: np.ndarray, labels: np.ndarray, rounds: int, rate: float) -> None:
-        """Gradient descent on the logistic loss; gradients reach only the words at the peaks."""
-        order, offsets = np.random.default_rng(5), np.cumsum([0, *WIDTHS])
-        for turn in range(rounds):
-            for batch in np.array_split(order.permutation(len(docs)), max(1, len(docs) // 32)):
-                used, inverse = np.unique(np.concatenate([docs[i] for i in batch]), return_inverse=True)
-                words = self.embeddings[buckets[used]].sum(axis=1)
-                vectors, start = [words @ place for place in self.filters], 0
-                slopes = [np.zeros_like(place) for place in self.filters]
-                pull, bias, weights, intercept = np.zeros_like(words), 0, 0, 0.0
-                for i in batch:
-                    doc = inverse[start : start + len(docs[i])]
-                    start += len(doc)
-                    peaks, places = self.peaks(doc, vectors, where=True)
-                    active = np.maximum(peaks + self.bias, 0)
-                    score = 1 / (1 + np.exp(-np.clip(active @ self.weights + self.intercept, -30, 30)))
-                    error = float(score - labels[i])
-                    back = error * self.weights * (active > 0) * (places >= 0)
-                    weights, bias, intercept = weights + error * active, bias + back, intercept + error
-                    for group, width in enumerate(WIDTHS):
-                        part = slice(group * FILTERS, (group + 1) * FILTERS)
-                        if places[part][0] >= 0:
-                            for k in range(width):
-                                at = doc[places[part] + k]
-                                slopes[offsets[group] + k] += words[at].T * back[part]
-                                np.add.at(pull, at, (self.filters[offsets[group] + k] * back[part]).T)
-                step = rate / (1 + turn) / len(batch)
-                for place, slope in zip(self.filters, slopes, strict=True):
-                    place -= step * slope
-                self.bias, self.weights = self.bias - step * bias, self.weights - step * weights
-                self.intercept -= step * intercept
-                np.subtract.at(self.embeddings, buckets[used].ravel(), np.repeat(step * pull, 3, axis=0))
-
-
-def train(sample: pd.DataFrame, rounds: int = 5, rate: float = 0.5) -> ConvolutionalScorer:
-    """Fit the network to ``text`` and ``label`` (0 or 1)."""
-    docs, buckets = _read(list(sample["text"]))
-    labels = sample["label"].to_numpy(float)
-    counts, share = np.zeros((2, BUCKETS)), (labels.mean() if len(labels) else 0.0) * 0.98 + 0.01
-    for doc, label in zip(docs, labels, strict=True):
-        counts[int(label)][np.unique(buckets[doc])] += 1
-    smoothing = 2.0
-    odds = np.log((counts[1] + smoothing * share) / (counts[0] + smoothing * (1 - share))) - np.log(share / (1 - share))
-    model = ConvolutionalScorer.fresh(np.where(counts.sum(axis=0) >= 2, np.maximum(odds, -1), 0) / 3)
-    kept = [i for i, doc in enumerate(docs) if len(doc)]
-    if kept:
-        model.learn([docs[i] for i in kept], buckets, labels[kept], rounds, rate)
+        return _logistic(np.maximum(peaks + self.bias, 0) @ self.weights + self.intercept)
+
+    def slopes(self, words: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Slopes of the mean logistic loss: for filters, bias, weights and intercept, then buckets and theirs.
+
+        ``words`` holds an excerpt in each row, as rows of ``buckets``; -1 fills up short ones.
+        """
+        vectors = self.embeddings[buckets[words]].sum(axis=2) * (words >= 0)[..., None]
+        rows, peaks, places, first = np.arange(len(words))[:, None], [], [], 0
+        for width in WIDTHS:
+            count = words.shape[1] - width + 1
+            answers = sum(vectors[:, k : count + k] @ self.filters[first + k] for k in range(width))
+            places.append(answers.argmax(axis=1))
+            peaks.append(np.take_along_axis(answers, places[-1][:, None], 1)[:, 0])
+            first += width
+        active = np.maximum(np.concatenate(peaks, axis=1) + self.bias, 0)
+        error = (_logistic(active @ self.weights + self.intercept) - labels) / len(words)
+        back, filters, used, pulls, first = error[:, None] * self.weights * (active > 0), [], [], [], 0
+        for group, width in enumerate(WIDTHS):
+            own = back[:, group * FILTERS : (group + 1) * FILTERS]
+            for k in range(width):
+                at = places[group] + k
+                filters.append(np.einsum("bfs,bf->sf", vectors[rows, at], own))
+                used.append(words[rows, at].ravel())
+                pulls.append((own[..., None] * self.filters[first + k].T).reshape(-1, SIZE))
+            first += width
+        used, pulls = np.concatenate(used), np.concatenate(pulls)
+        known, inverse = np.unique(buckets[used[used >= 0]], return_inverse=True)
+        sums = np.zeros(len(known) * SIZE)
+        cells = inverse.reshape(-1, 1) * SIZE + np.arange(SIZE)
+        np.add.at(sums, cells.ravel(), np.repeat(pulls[used >= 0], buckets.shape[1], axis=0).ravel())
+        return [*filters, back.sum(axis=0), active.T @ error, error.sum(keepdims=True)], known, sums.reshape(-1, SIZE)
+
+    def learn(self, docs: list[np.ndarray], buckets: np.ndarray, labels: np.ndarray, steps: int, rate: float) -> None:
+        """Adaptive gradient descent on excerpts, half of them from toxic documents."""
+        draw, parts = np.random.default_rng(5), [*self.filters, self.bias, self.weights, self.intercept]
+        moved, moved_words = [np.full(part.shape, 1e-6) for part in parts], np.full((BUCKETS, SIZE), 1e-6, np.float32)
+        kinds = [np.flatnonzero(labels == kind) for kind in (0, 1)]
+        for _ in range(steps):
+            chosen = np.concatenate([draw.choice(kind, BATCH // 2) for kind in kinds])
+            words = np.full((BATCH, EXCERPT), -1)
+            for row, i in zip(words, chosen, strict=True):
+                start = draw.integers(0, max(1, len(docs[i]) - EXCERPT + 1))
+                part = docs[i][start : start + EXCERPT]
+                row[: len(part)] = part
+            slopes, known, pulls = self.slopes(words, buckets, labels[chosen])
+            for part, total, slope in zip(parts, moved, slopes, strict=True):
+                total += slope**2
+                part -= (rate * slope / np.sqrt(total)).astype(np.float32)
+            moved_words[known] += pulls**2
+            self.embeddings[known] -= rate * pulls / np.sqrt(moved_words[known])
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def train(texts: list[str | None], labels: np.ndarray, steps: int = 800, rate: float = 0.05) -> ConvolutionalScorer:
+    """Fit the network to texts and labels (0 or 1); it stays as it starts unless there are both."""
+    docs, buckets = _read(texts)
+    kept = np.array([len(doc) > 0 for doc in docs], bool)
+    model, labels = ConvolutionalScorer.fresh(), np.asarray(labels, float)
+    if len(set(labels[kept])) == 2:
+        model.learn([doc for doc in docs if len(doc)], buckets, labels[kept], steps, rate)
     return model
 
 
-def language_thresholds(sample: pd.DataFrame, scores: np.ndarray, usual: float = 0.7) -> dict[str, float]:
-    """Per language, the threshold nearest to the usual one that makes the fewest mistakes on the sample."""
-    found = {}
-    for lang, rows in sample.assign(score=scores).dropna(subset=["lang"]).groupby("lang"):
-        steps = np.arange(0.3, 0.91, 0.05)
-        wrong = [((rows["score"] >= t) != (rows["label"] == 1)).sum() for t in steps]
-        found[lang] = float(min(zip(wrong, np.abs(steps - usual).round(2), steps, strict=True))[2])
-    return found
+def best_threshold(scores: np.ndarray, labels: np.ndarray, usual: float) -> float:
+    """The threshold with the fewest mistakes: of several, the middle of the range nearest to the usual one."""
+    if len(set(labels)) < 2:
+        return usual
+    order = np.argsort(scores)
+    steps, toxic = scores[order], labels[order] == 1
+    # Mistakes when all from place i on are called toxic, and the scores on either side of that place.
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(~toxic[::-1])[::-1], [0]])
+    middles = (np.concatenate([[steps[0]], steps]) + np.concatenate([steps, [steps[-1] + 1e-6]])) / 2
+    best = middles[wrong == wrong.min()]
+    return float(best[np.abs(best - usual).argmin()])
+
 
+def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 5000, usual: float = 0.7) -> tuple[ConvolutionalScorer, dict[str, float]]:
+    """Train on at most ``sample_rows`` labelled documents, a fifth of them held back.
 
-def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 5000) -> tuple[ConvolutionalScorer, dict[str, float]]:
-    """Train on at most ``sample_rows`` labelled documents, and set the thresholds per language."""
+    Scores are shifted so that ``usual`` parts the held-back documents best; each language with
+    enough of them gets a threshold of its own.
+    """
     sample = labelled_sample(docs, labels, "toxic", in_fold, sample_rows, ("lang",)).toPandas().sort_values("doc_id")
-    model = train(sample)
-    return model, language_thresholds(sample, model.score(list(sample["text"])))
+    back = np.arange(len(sample)) % 5 == 0
+    model, held = train(list(sample["text"][~back]), sample["label"][~back].to_numpy()), sample[back]
+    logit = lambda p: np.log(p / (1 - p))
+    truth, found = held["label"].to_numpy(), logit(model.score(list(held["text"])).astype(float).clip(1e-9, 1 - 1e-9))
+    model.intercept += np.float32(logit(usual) - best_threshold(found, truth, logit(usual)))
+    scores, thresholds = model.score(list(held["text"])), {}
+    for lang, rows in held.assign(score=scores).dropna(subset=["lang"]).groupby("lang"):
+        if rows["label"].sum() >= LEAST_TOXIC:
+            thresholds[lang] = float(np.clip(best_threshold(rows["score"].to_numpy(), rows["label"].to_numpy(), usual), 0.3, 0.9))
+    return model, thresholds
 
 
 def toxicity_score(model: ConvolutionalScorer, text: str, spark) -> Column:
