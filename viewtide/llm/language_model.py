@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import WORD_BREAK
+from viewtide.llm.common import WORD_BREAK, row_key
 from viewtide.session import materialize, saved
 
 #: A word is predicted in two steps: its class, then its place in the class.
@@ -85,14 +85,16 @@ def vocabulary(texts: DataFrame) -> tuple[dict[bytes, int], np.ndarray, DataFram
 
 
 def rare_word_counts(texts: DataFrame, top: DataFrame, rest: DataFrame) -> DataFrame:
-    """``(doc_id, print, log_n)``: the mean log count of the words in each text that are not in ``top``.
+    """``(print, log_n)``: the mean log count of the words in each text that are not in ``top``.
 
-    A mean, as it stays the same where rows are repeated.
+    A mean, as it stays the same where rows are repeated.  Words meet their counts by their
+    hashes, which are shorter to send and faster to sort.
     """
-    rare = _each_word(texts, "doc_id", "print").join(F.broadcast(top.select("word")), "word", "left_anti")
+    rare = _each_word(texts, "print").join(F.broadcast(top.select("word")), "word", "left_anti")
+    rare = rare.select("print", F.xxhash64("word").alias("word"))
     # Most words stand in the corpus once; they add nothing and need no partner.
-    known = rest.where("n > 1").select("word", F.ln("n").alias("log_n"))
-    found = rare.join(known, "word", "left").groupBy("doc_id", "print")
+    known = rest.where("n > 1").select(F.xxhash64("word").alias("word"), F.ln("n").alias("log_n"))
+    found = rare.join(known, "word", "left").groupBy("print")
     return found.agg(F.avg(F.coalesce("log_n", F.lit(0.0))).alias("log_n"))
 
 
@@ -280,11 +282,10 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: fl
                     waiting, count = [], 0
             yield pd.DataFrame({"n_words": sizes, "rare": rare, "sums": sums})
 
-    # A text is known by its id and a hash of it: ids may be null or repeated.
-    texts = texts.withColumn("print", F.xxhash64("text"))
+    texts = texts.withColumn("print", row_key())
     found = texts.select("doc_id", "print", scored("text").alias("score")).select("doc_id", "print", "score.*").alias("found")
     counts = rare_word_counts(texts, top, rest).alias("counts")
-    same = F.col("found.doc_id").eqNullSafe(F.col("counts.doc_id")) & (F.col("found.print") == F.col("counts.print"))
+    same = F.col("found.print") == F.col("counts.print")
     total = F.col("sums") + F.col("rare") * F.coalesce("log_n", F.lit(0.0))
     found = found.join(counts, same, "left").select("found.doc_id", "n_words", total.alias("log_likelihood"))
     return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
