@@ -56,9 +56,9 @@ def test_the_averaged_network_beats_word_frequency_on_unseen_documents(spark):
     frequent, counts, _, _ = lm.vocabulary(seen)
     start = lm.fresh_network(counts)
     trained = lm._averaged(seen.select("text"), frequent, start, every=1, rate=0.005)
-    numbers, scores = lm._Numbers(frequent), np.zeros(2)
+    scores = np.zeros(2)
     for row in unseen.collect():
-        doc = numbers.of(lm._words(row["text"]))
+        doc = lm.numbered(lm._words(row["text"]), frequent)
         if len(doc):
             around = lm._around(lm._padded(doc), np.arange(len(doc)))
             scores += [lm.log_probabilities(parts, around, doc).sum() for parts in (trained, start)]

@@ -15,6 +15,7 @@ much would leave the network worse than plain word frequencies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress, repeat
 from zlib import crc32
 
 import numpy as np
@@ -41,23 +42,12 @@ LEAST_LEARNT, SMALL_BATCH = 16 * BATCH, 256
 PIECES, ADDED_TOGETHER = 16, 64
 
 
-class _Numbers(dict):
-    """Numbers of words: by rank for frequent ones, by hash for the others."""
-
-    def __init__(self, frequent: dict[bytes, int]):
-        self.frequent = {**frequent, None: EDGE}
-        super().__init__(self.frequent)
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-            self.update(self.frequent)
-        number = self[word] = FREQUENT + crc32(word) % RARE if word not in self.frequent else self.frequent[word]
-        return number
-
-    def of(self, words: list[bytes | None]) -> np.ndarray:
-        """The numbers of words; None stands for the space around a text."""
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def numbered(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
+    """The numbers of words: by rank for frequent ones, by hash for the others."""
+    found = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
+    rare = found < 0
+    found[rare] = FREQUENT + np.fromiter(map(crc32, compress(words, rare.tolist())), np.int64) % RARE
+    return found
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -90,10 +80,10 @@ def rare_word_counts(texts: DataFrame, top: DataFrame, rest: DataFrame) -> DataF
     A mean, as it stays the same where rows are repeated.  Words meet their counts by their
     hashes, which are shorter to send and faster to sort.
     """
-    rare = _each_word(texts, "print").join(F.broadcast(top.select("word")), "word", "left_anti")
-    rare = rare.select("print", F.xxhash64("word").alias("word"))
+    number = F.xxhash64("word").alias("word")
+    rare = _each_word(texts, "print").select("print", number).join(F.broadcast(top.select(number)), "word", "left_anti")
     # Most words stand in the corpus once; they add nothing and need no partner.
-    known = rest.where("n > 1").select(F.xxhash64("word").alias("word"), F.ln("n").alias("log_n"))
+    known = rest.where("n > 1").select(number, F.ln("n").alias("log_n"))
     found = rare.join(known, "word", "left").groupBy("print")
     return found.agg(F.avg(F.coalesce("log_n", F.lit(0.0))).alias("log_n"))
 
@@ -203,10 +193,10 @@ def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndar
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, network = shared.value
-        numbers, own, learnt, waiting, count, first_ones = _Numbers(frequent), [part.copy() for part in network], 0, [], 0, []
+        own, learnt, waiting, count, first_ones = [part.copy() for part in network], 0, [], 0, []
         for batch in batches:
             for text in batch["text"]:
-                doc = numbers.of(_words(text))
+                doc = numbered(_words(text), frequent)
                 padded, first = _padded(doc), learnt % every
                 learnt += len(doc)
                 for start in range(first, len(doc), BLOCK * every):
@@ -266,11 +256,10 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = 1, every: int = 1, rate: fl
     @F.pandas_udf("n_words long, rare long, sums double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         frequent, network, whole = shared.value
-        numbers = _Numbers(frequent)
         for batch in batches:
             (sizes, rare), sums, waiting, count = np.zeros((2, len(batch)), np.int64), np.zeros(len(batch)), [], 0
             for i, text in enumerate(batch):
-                doc = numbers.of(_words(text))
+                doc = numbered(_words(text), frequent)
                 sizes[i], rare[i], padded = len(doc), np.count_nonzero(doc >= FREQUENT), _padded(doc)
                 for s in range(0, len(doc), BLOCK):
                     places = np.arange(s, min(s + BLOCK, len(doc)))
