@@ -67,6 +67,20 @@ def test_a_large_group_of_near_copies_loses_no_link(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: c for i, (_, c) in brute_components(copies, 2, 80).items()}
 
 
+def test_blocks_find_every_link_across_sizes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMPARED_TOGETHER", 4)
+    base = text(7, 120).split()
+    texts = [" ".join(base[:n]) for n in range(20, 121, 4)]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    step = math.log(1.0001 * 1.25)
+    rows = [(5, i, i, i % 2 == 1, math.floor(math.log(len(s)) / step)) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "main long, doc_id long, own long, apart boolean, size_step long")
+    found = near_duplicates._links_in_blocks(members, documents(spark, texts), 2, 80).collect()
+    similar = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    wanted = {(i, j) for j in range(len(sets)) for i in range(j) if (i % 2 or j % 2) and similar(sets[i], sets[j])}
+    assert {(r["a"], r["b"]) for r in found} == wanted
+
+
 def test_chains_reach_their_smallest_node(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     assert {r["node"]: r["label"] for r in near_duplicates.components(links).collect()} == {**dict.fromkeys(range(41), 0), 90: 90, 91: 90}

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -169,10 +170,11 @@ def _compared(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_wo
 def _links_in_blocks(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(a, b)``: links between the documents of a group that stand apart and all of the group.
 
-    ``members`` is ``(main, doc_id, own, apart)``; of several links between a document and
-    another component ``own``, one is enough.  Both sides are cut into blocks, and each task
-    compares one block of documents apart with one block of the group, so tasks stay small
-    whatever a group's size, and only links leave them.
+    ``members`` is ``(main, doc_id, own, apart, size_step)``; of several links between a document
+    and another component ``own``, one is enough.  A document only meets those of its own and the
+    neighbouring size steps, as all others differ too much in size.  Both sides are cut into
+    blocks, and each task compares one block of documents apart with one block of the group, so
+    tasks stay small whatever a group's size, and only links leave them.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -190,25 +192,28 @@ def _links_in_blocks(members: DataFrame, docs: DataFrame, shingle_words: int, pe
                 found += [(min(doc_id, x), max(doc_id, x)) for x in dict(zip(owns[linked], ids[linked], strict=True)).values()]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    groups = members.groupBy("main").agg(
-        F.floor(F.count("*") / COMPARED_TOGETHER + 1).alias("parts"),
-        F.floor(F.count_if("apart") / COMPARED_TOGETHER + 1).alias("blocks"),
-        F.count("*").alias("n"),
-        F.bool_or("apart").alias("any_apart"),
+    columns = ["main", "doc_id", "own"]
+    near = F.explode(F.sequence(F.col("size_step") - 1, F.col("size_step") + 1)).alias("size_step")
+    sides = members.select(*columns, "size_step", F.lit(False).alias("asks")).union(
+        members.where("apart").select(*columns, near, F.lit(True).alias("asks"))
     )
-    sized = members.join(groups.where("any_apart AND n > 1").drop("n", "any_apart"), "main")
+    groups = sides.groupBy("main", "size_step").agg(
+        F.floor(F.count_if(~F.col("asks")) / COMPARED_TOGETHER + 1).alias("parts"),
+        F.floor(F.count_if("asks") / COMPARED_TOGETHER + 1).alias("blocks"),
+        (F.bool_or("asks") & ~F.bool_and("asks") & (F.min("doc_id") < F.max("doc_id"))).alias("compared"),
+    )
+    # Broadcast, as a third of all documents may be in one group.
+    sized = sides.join(broadcast_if_small(materialize(groups.where("compared").drop("compared"))), ["main", "size_step"])
     one = lambda count: F.array(F.pmod(F.xxhash64("doc_id"), count))
     every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-    cut = lambda rows, asks, part, block: rows.select(
-        "main", "doc_id", "own", F.lit(asks).alias("asks"), F.explode(part).alias("part"), "blocks"
-    ).select("main", "doc_id", "own", "asks", "part", F.explode(block).alias("block"))
-    blocks = cut(sized, False, one(F.col("parts")), every("blocks")).union(
-        cut(sized.where("apart"), True, every("parts"), one(F.col("blocks")))
-    )
+    part = F.when(F.col("asks"), every("parts")).otherwise(one(F.col("parts")))
+    block = F.when(F.col("asks"), one(F.col("blocks"))).otherwise(every("blocks"))
+    blocks = sized.select(*columns, "size_step", "asks", F.explode(part).alias("part"), block.alias("block"))
+    blocks = blocks.withColumn("block", F.explode("block"))
     blocks = materialize(blocks)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     texts = texts.join(broadcast_if_small(blocks.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return materialize(blocks.join(texts, "doc_id").groupBy("main", "part", "block").applyInPandas(compare, "a long, b long"))
+    return materialize(blocks.join(texts, "doc_id").groupBy("main", "size_step", "part", "block").applyInPandas(compare, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -247,8 +252,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "near-duplicate-classes",
     )
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
+    # Sizes of similar documents are at most one step apart; the surplus absorbs rounding.
+    size_step = F.floor(F.ln("n_shingles") / log(1.0001 * 100 / percent)).alias("size_step")
     banded = saved(
-        sketches.select("doc_id", "bands").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")),
+        sketches.join(firsts, "doc_id", "left_semi").select("doc_id", size_step, F.explode("bands").alias("band")),
         "near-duplicate-bands",
     )
     # Each bucket compares its members with its first document and with one drawn by the band.
@@ -263,7 +270,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     labels = components(links)
     placed = shared.join(labels.toDF("doc_id", "own"), "doc_id", "left").join(labels.toDF("first", "main"), "first", "left")
     own, main = F.coalesce("own", "doc_id"), F.coalesce("main", "first")
-    placed = placed.where("doc_id <> first").select(main.alias("main"), "doc_id", own.alias("own"), (own != main).alias("apart"))
+    placed = placed.where("doc_id <> first").select(main.alias("main"), "doc_id", own.alias("own"), (own != main).alias("apart"), "size_step")
     more = _links_in_blocks(materialize(placed.distinct()), docs, shingle_words, percent)
     if not more.isEmpty():
         labels = components(links.select("a", "b").union(more))
