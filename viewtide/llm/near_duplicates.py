@@ -246,9 +246,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     with equal texts, and is kept if there are none.  Other columns are ignored.
     """
     sketches = saved(sketch(docs, shingle_words), "near-duplicate-sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n"))
+    copied = broadcast_if_small(materialize(classes.where("n > 1").drop("n")))
+    first = F.when(F.col("n_shingles") > 0, F.coalesce("first_copy", "doc_id")).alias("first_id")
     members = saved(
-        sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"),
+        sketches.select("doc_id", "n_shingles", "digest").join(copied, "digest", "left").select("doc_id", "n_shingles", first),
         "near-duplicate-classes",
     )
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
