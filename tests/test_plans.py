@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+import re
 
-from viewtide.jobs import reports
+from viewtide.jobs import analytics, reports
 
 
 def explained(df) -> str:
@@ -26,3 +27,10 @@ def test_report_plan(spark, sf001):
     assert "ReadSchema: struct<file_name:string,line:string>" in text
     # Partial aggregation before the shuffle.
     assert text.count("HashAggregate") >= 2
+
+
+def test_sliding_windows_sum_copies_where_they_are(spark, sf001):
+    text = explained(analytics.sliding_window_top_pages(spark, sf001))
+    # The totals are placed by page before they are copied; their sums per window need no shuffle.
+    assert re.search(r"hashpartitioning\(domain#\d+, page#\d+, \d+\), REPARTITION_BY_COL", text)
+    assert not re.search(r"hashpartitioning\(window_start#\d+, domain#\d+, page#", text)

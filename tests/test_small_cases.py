@@ -8,7 +8,7 @@ import pytest
 
 from viewtide.jobs import hours
 from viewtide.operators.parse import MalformedInputError
-from viewtide.plans import analytics, backfill, hourly, profiles
+from viewtide.plans import analytics, backfill, blacklist_impact, hourly, profiles
 from viewtide.session import materialize
 from viewtide.sources.blacklist import blacklist_keys
 from viewtide.streaming import arrival
@@ -160,3 +160,42 @@ def test_late_and_stale_dumps(spark, tmp_path):
         (at(4), -1800, False),
     ]
     assert rows(hours.stale_completed_hours(spark, str(tmp_path)), "hour_ts", "finished_at", "arrived_at") == [(at(1), at(3), at(9))]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_what_the_blacklist_removes(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(blacklist_impact, "broadcast_if_small", lambda entries: entries)
+    # Page A has two lines in hour 0; "de" is listed as a whole domain, which exactly matches its empty page only.
+    valid = records(
+        spark, (0, "en", "A", 3), (0, "en", "A", 4), (2, "en", "A", 5), (0, "en", "B", 7), (0, "de", "", 2), (0, "de", "X", 6), (0, "de", "X", 1), (0, "de", "Y", 1), (1, "fr", "A", 0)
+    )
+    keys = spark.createDataFrame([("en", "A"), ("en", "A"), ("de", ""), ("it", "Z")], "domain string, page string")
+    assert rows(blacklist_impact.blacklist_hit_counts(valid, keys), "domain", "page", "lines", "views", "hours") == [
+        ("de", "", 1, 2, 1),
+        ("en", "A", 3, 12, 2),
+        ("it", "Z", 0, 0, 0),
+    ]
+    assert rows(blacklist_impact.wildcard_exclusion_impact(valid, keys), "hour_ts", "domain", "lines", "views", "pages") == [(at(0), "de", 3, 8, 2)]
+    share = blacklist_impact.blacklisted_view_share(valid, keys)
+    assert rows(share, "hour_ts", "domain", "total_views", "blacklisted_views", "share") == [
+        (at(0), "de", 10, 2, 0.2),
+        (at(0), "en", 14, 7, 0.5),
+        (at(1), "fr", 0, 0, None),
+        (at(2), "en", 5, 5, 1.0),
+    ]
+
+
+def test_sliding_windows_count_each_hour_three_times(spark):
+    kept = records(spark, (0, "en", "A", 5), (0, "en", "A", 1), (2, "en", "A", 4), (2, "en", "B", 10), (2, "", "", 9))
+    found = analytics.sliding_window_top_pages(kept)
+    assert rows(found, "window_start", "window_end", "domain", "page", "views", "rank") == sorted([
+        (at(-2), at(1), "en", "A", 6, 1),
+        (at(-1), at(2), "en", "A", 6, 1),
+        (at(0), at(3), "en", "A", 10, 1),
+        (at(0), at(3), "en", "B", 10, 2),
+        (at(1), at(4), "en", "B", 10, 1),
+        (at(1), at(4), "en", "A", 4, 2),
+        (at(2), at(5), "en", "B", 10, 1),
+        (at(2), at(5), "en", "A", 4, 2),
+    ])

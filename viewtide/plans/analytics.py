@@ -384,9 +384,10 @@ def sliding_window_top_pages(records: DataFrame, width_hours: int = 3, n: int =
     """Top ``n`` pages per domain over windows ``[w, w + width)`` advancing one hour.
 
     Hourly page totals are computed first, then each is counted in the
-    ``width`` windows that contain its hour.
+    ``width`` windows that contain its hour.  The totals are placed by page
+    before they are copied, so summing the copies needs no shuffle.
     """
-    totals = sum_page_totals(records)
+    totals = sum_page_totals(records).repartition("domain", "page")
     offsets = F.sequence(F.lit(0), F.lit(width_hours - 1))
     spread = totals.select(
         F.explode(offsets).alias("offset"), "hour_ts", "domain", "page", "views", "response_size"

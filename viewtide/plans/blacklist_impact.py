@@ -1,9 +1,9 @@
 """What the blacklist removes: per entry, per domain and hour, and key-name clashes.
 
 These analyses take *valid* records before exclusion plus the blacklist
-entries.  The entry table is small and broadcast behind a size check; hits are
-summed per key and hour first, so a hot blacklisted key is combined inside
-each task before any shuffle.
+entries.  Lines meet the entries where these can be broadcast, so only hits are
+shuffled.  More entries than that are joined with sums per page and hour, so
+the lines of a popular page are combined inside each task first.
 """
 
 from __future__ import annotations
@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.lines import page_key_name
-from viewtide.operators.blacklist import distinct_blacklist, flag_blacklisted
+from viewtide.operators.blacklist import distinct_blacklist
 from viewtide.operators.sizing import broadcast_if_small
 
 
+def _per_page(counted: DataFrame) -> DataFrame:
+    """``lines`` and ``views`` summed per page and hour."""
+    sums = [F.sum(name).cast("bigint").alias(name) for name in ("lines", "views")]
+    return counted.groupBy("hour_ts", "domain", "page").agg(*sums)
+
+
+def _looked_up(records: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    """``records``, with a count of ``lines``, joined with entries on ``(domain, page)``."""
+    counted = records.select("hour_ts", "domain", "page", "views", F.lit(1).alias("lines"))
+    side = broadcast_if_small(entries)
+    if side is entries:
+        counted = _per_page(counted)
+    return counted.join(side, ["domain", "page"], how)
+
+
 def blacklist_hit_counts(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Per distinct entry (exact mode): lines and views it removes, and hours hit."""
     entries = distinct_blacklist(keys)
-    hits = records.join(broadcast_if_small(entries), ["domain", "page"], "left_semi")
-    per_hour = hits.groupBy("domain", "page", "hour_ts").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("views").alias("views")
-    )
-    per_key = per_hour.groupBy("domain", "page").agg(
+    per_key = _per_page(_looked_up(records, entries, "left_semi")).groupBy("domain", "page").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("views").cast("bigint").alias("views"),
         F.count(F.lit(1)).cast("int").alias("hours"),
@@ -39,12 +50,9 @@ def blacklist_hit_counts(records: DataFrame, keys: DataFrame) -> DataFrame:
 
 def wildcard_exclusion_impact(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Per domain and hour: lines removed by whole-domain entries but not by exact ones."""
-    exact = flag_blacklisted(records, keys, "exact").where(~F.col("blacklisted")).drop("blacklisted")
+    exact = _looked_up(records, distinct_blacklist(keys), "left_anti")
     whole = broadcast_if_small(keys.where(F.col("page") == "").select("domain").distinct())
-    extra = exact.join(whole, ["domain"], "left_semi")
-    per_page = extra.groupBy("hour_ts", "domain", "page").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("views").alias("views")
-    )
+    per_page = _per_page(exact.join(whole, ["domain"], "left_semi"))
     return per_page.groupBy("hour_ts", "domain").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("views").cast("bigint").alias("views"),
@@ -54,7 +62,8 @@ def wildcard_exclusion_impact(records: DataFrame, keys: DataFrame) -> DataFrame:
 
 def blacklisted_view_share(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Per domain and hour: all valid views, blacklisted views and their share."""
-    flagged = flag_blacklisted(records, keys, "exact")
+    entries = distinct_blacklist(keys).withColumn("blacklisted", F.lit(True))
+    flagged = _looked_up(records, entries, "left")
     totals = flagged.groupBy("hour_ts", "domain").agg(
         F.sum("views").cast("bigint").alias("total_views"),
         F.coalesce(F.sum(F.when(F.col("blacklisted"), F.col("views"))), F.lit(0))
