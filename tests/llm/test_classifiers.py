@@ -35,6 +35,21 @@ def test_poor_documents_are_found(tables):
     assert wrong_share(found, labels, "quality", 0) <= 0.4
 
 
+def test_labels_of_poor_documents_are_not_read(tables):
+    docs, labels = tables
+    models = [quality.fit(docs, rows, fold("doc_id", 5) != 0) for rows in (labels, labels.where("quality = 1"))]
+    assert np.array_equal(models[0].hidden, models[1].hidden)
+
+
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_the_share_of_good_documents_is_estimated_from_below(share):
+    draw = np.random.default_rng(4)
+    good = lambda count: draw.normal(0.3, 1, (count, quality.INPUTS)).astype(np.float32)
+    many = round(2000 * share)
+    mixed = draw.permutation(np.concatenate([good(many), good(2000 - many) - 0.6]))
+    assert share - 0.1 <= quality.estimated_prior(good(2000), mixed) <= share + 0.02
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "!", "en"), (3, "word " * 30_000, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -25,9 +25,6 @@ from viewtide.llm.common import labelled_sample
 MARKS = ".,;:!?\"-|#*$%&<>@/\n"
 KINDS = len(MARKS) + 5
 INPUTS = KINDS * KINDS + 4
-#: The estimated share of good documents is lowered to this part.  A prior above the truth
-#: lets poor text pass as good; one a little below costs nothing where the kinds differ clearly.
-CAUTION = 0.96
 #: Characters of a text that are counted at a time.
 BLOCK = 1 << 20
 
@@ -105,6 +102,28 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3
     return model
 
 
+def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, without any label of a poor one.
+
+    A classifier learns from every other document and scores the rest.  Above a high enough
+    score everything is good, so unlabelled documents are found there as much more rarely than
+    good ones as good ones are rare among them.  Of all scores, the one with the lowest upper
+    bound on that ratio is taken.  The result is two standard errors below the ratio, as a prior
+    above the truth lets poor text pass.  One half if there are too few documents to tell.
+    """
+    if min(len(good), len(unlabelled)) < 20:
+        return 0.5
+    model = train(good[::2], unlabelled[::2], 0.5)
+    known, mixed = (np.sort(model.score(part[1::2])) for part in (good, unlabelled))
+    above = np.arange(len(known), 0, -1) / len(known)
+    share = 1 - np.searchsorted(mixed, known) / len(mixed)
+    ratio = share / above
+    doubt = (np.sqrt(np.log(40) / 2 / len(known)) + np.sqrt(np.log(40) / 2 / len(mixed))) / above
+    best = np.argmin(ratio + doubt)
+    error = np.sqrt(share[best] * (1 - share[best]) / len(mixed) + ratio[best] ** 2 * above[best] * (1 - above[best]) / len(known))
+    return float(np.clip(ratio[best] - 2 * error / above[best], 0.01, 1))
+
+
 def _inputs(text: str):
     @F.pandas_udf("array<float>")
     def described(texts: pd.Series) -> pd.Series:
@@ -116,17 +135,15 @@ def _inputs(text: str):
 def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 3000) -> QualityScorer:
     """Train on at most ``sample_rows`` good and as many unlabelled documents.
 
-    The class prior is estimated by the share of good documents among all labelled ones in the fold.
+    Labels of poor documents are not read; the class prior is estimated from these two samples.
     Descriptions are computed by the executors; the driver receives only those.
     """
-    counted = labels.where(in_fold & F.col("quality").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
-    prior = counted.agg(F.avg("quality")).first()[0]
     good = labelled_sample(docs, labels.where("quality = 1"), "quality", in_fold, sample_rows)
     everything = docs.select("doc_id", F.lit(0).alias("quality"))
     mixed = labelled_sample(docs, everything, "quality", F.lit(True), sample_rows)
     described = [d.select("doc_id", _inputs("text").alias("x")).toPandas().sort_values("doc_id")["x"] for d in (good, mixed)]
     good, mixed = (np.array(list(x), np.float32).reshape(-1, INPUTS) for x in described)
-    return train(good, mixed, CAUTION * (prior if prior is not None else 0.5))
+    return train(good, mixed, estimated_prior(good, mixed))
 
 
 def quality_score(model: QualityScorer, text: str, spark) -> Column:
