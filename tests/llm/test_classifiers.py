@@ -5,8 +5,8 @@ import os
 import numpy as np
 import pytest
 
-from viewtide.llm import quality, toxicity
-from viewtide.llm.common import fold, read
+from viewtide.llm import quality, toxicity, training
+from viewtide.llm.common import fold, labelled, read
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +109,21 @@ def test_thresholds_make_the_fewest_mistakes():
     scores, labels = np.array([0.1, 0.2, 0.4, 0.8, 0.9]), np.array([0, 0, 1, 1, 1])
     assert 0.2 < toxicity.best_threshold(scores, labels, 0.7) < 0.4
     assert toxicity.best_threshold(scores, np.zeros(5), 0.7) == 0.7
+
+
+def test_every_document_is_learnt_once_and_by_one_learner(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    dealt, count = training.deal(labelled(docs, labels, "toxic", fold("doc_id", 3) != 1), 10_000)
+    kept = sorted(r["doc_id"] for r in docs.where(fold("doc_id", 3) != 1).collect())
+    found = np.zeros(12_000)
+    for first, last in training.rounds(count):
+        found += training.summed(dealt.where(dealt.learner.between(first, last)), lambda rows: np.bincount(rows["doc_id"], minlength=12_000))
+    assert count > 5 and list(np.flatnonzero(found)) == kept and found.max() == 1
+
+
+def test_several_learners_find_toxic_documents_too(tables, monkeypatch):
+    docs, labels = tables
+    monkeypatch.setattr(toxicity, "SHARE", 200_000)
+    found = toxicity.score_documents(docs, labels, fold("doc_id", 3) == 1)
+    assert wrong_share(found, labels, "toxic", 0) <= 0.1 and wrong_share(found, labels, "toxic", 1) <= 0.5

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.operators.sizing import broadcast_if_small
+
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -28,6 +30,16 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), WORD_BREAK), "")
 
 
+def labelled(docs: DataFrame, labels: DataFrame, label: str, in_fold: Column, how: str = "inner") -> DataFrame:
+    """All documents with a label, as ``label``; with ``how="left"`` the others too, with null.
+
+    A document labelled twice counts once, with its highest label.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & in_fold)
+    known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    return docs.join(broadcast_if_small(known), "doc_id", how)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, in_fold: Column, limit: int, extra: tuple = ()
 ) -> DataFrame:

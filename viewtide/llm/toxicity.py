@@ -5,15 +5,17 @@ and of its first four and five letters.  Filters over one, two and three words s
 the whole text, the largest answer of each filter counts, and a linear layer turns these
 into a score.
 
-Training starts from random vectors and reads random excerpts.  In a whole text the same few words
-would always give the largest answers, and the others would never learn.  Part of the sample is
-held back to place the scores, and a threshold for each language, on texts the network doesn't know.
+Training starts from random vectors and reads every labelled text in excerpts.  In a whole text the
+same few words would always give the largest answers, and the others would never learn.  A fifth of
+the texts is held back to place the scores, and a threshold for each language, on texts the network
+doesn't know.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,7 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import labelled_sample
+from viewtide.llm.common import labelled
+from viewtide.llm.training import batches, deal, rounds, summed
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 WORD = re.compile(r"\w+")
@@ -30,6 +33,8 @@ WORD = re.compile(r"\w+")
 PIECE = 100_000
 #: Words in an excerpt, excerpts that are learnt at a time, and the toxic documents for which a language gets a threshold.
 EXCERPT, BATCH, LEAST_TOXIC = 128, 64, 10
+#: Bytes of text that one task learns from.
+SHARE = 16 << 20
 
 
 def word_buckets(word: str) -> tuple[int, int, int]:
@@ -46,13 +51,17 @@ def _read(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass
 class ConvolutionalScorer:
-    """Embeddings, one filter matrix per place in a window, and the linear layer."""
+    """Embeddings, one filter matrix per place in a window, and the linear layer.
+
+    ``moved`` holds the sum of squared slopes of each part, by which its steps shrink.
+    """
 
     embeddings: np.ndarray
     filters: list[np.ndarray]
     bias: np.ndarray
     weights: np.ndarray
     intercept: np.ndarray
+    moved: list[np.ndarray]
 
     @classmethod
     def fresh(cls) -> ConvolutionalScorer:
@@ -60,7 +69,12 @@ class ConvolutionalScorer:
         embeddings = draw.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
         filters = [draw.normal(0, 0.5, (SIZE, FILTERS)).astype(np.float32) for width in WIDTHS for _ in range(width)]
         weights = np.where(np.arange(count) % 2, -0.3, 0.3).astype(np.float32)
-        return cls(embeddings, filters, np.zeros(count, np.float32), weights, np.zeros(1, np.float32))
+        parts = filters, np.zeros(count, np.float32), weights, np.zeros(1, np.float32)
+        return cls(embeddings, *parts, [np.full(p.shape, 1e-6, np.float32) for p in (*filters, *parts[1:], embeddings)])
+
+    @property
+    def parts(self) -> list[np.ndarray]:
+        return [*self.filters, self.bias, self.weights, self.intercept, self.embeddings]
 
     def peaks(self, doc: np.ndarray, vectors: list[np.ndarray]) -> np.ndarray:
         """The largest answer of each filter over a text; 0 for filters wider than it."""
@@ -121,68 +135,119 @@ class ConvolutionalScorer:
         return [*filters, back.sum(axis=0), active.T @ error, error.sum(keepdims=True)], known, sums.reshape(-1, SIZE)
 
     def learn(self, docs: list[np.ndarray], buckets: np.ndarray, labels: np.ndarray, steps: int, rate: float) -> None:
-        """Adaptive gradient descent on excerpts, half of them from toxic documents."""
-        draw, parts = np.random.default_rng(5), [*self.filters, self.bias, self.weights, self.intercept]
-        moved, moved_words = [np.full(part.shape, 1e-6) for part in parts], np.full((BUCKETS, SIZE), 1e-6, np.float32)
-        kinds = [np.flatnonzero(labels == kind) for kind in (0, 1)]
-        for _ in range(steps):
-            chosen = np.concatenate([draw.choice(kind, BATCH // 2) for kind in kinds])
+        """Adaptive gradient descent on all excerpts, half of each batch from toxic documents.
+
+        Takes more than ``steps`` if there are more excerpts.  One that comes again is moved a little
+        and loses half of its words, so that the network learns the others too.
+        """
+        draw, (*small, embeddings), (*moved, moved_words) = np.random.default_rng(5), self.parts, self.moved
+        owner = np.repeat(np.arange(len(docs)), [-(-len(doc) // EXCERPT) for doc in docs])
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        kinds = [np.flatnonzero(labels[owner] == kind) for kind in (0, 1)]
+        steps, seen = max(steps, -(-max(map(len, kinds)) // (BATCH // 2))), np.zeros(len(owner), bool)
+        for chosen in np.hstack([batches(draw, kind, BATCH // 2, steps) for kind in kinds]):
             words = np.full((BATCH, EXCERPT), -1)
             for row, i in zip(words, chosen, strict=True):
-                start = draw.integers(0, max(1, len(docs[i]) - EXCERPT + 1))
-                part = docs[i][start : start + EXCERPT]
-                row[: len(part)] = part
-            slopes, known, pulls = self.slopes(words, buckets, labels[chosen])
-            for part, total, slope in zip(parts, moved, slopes, strict=True):
+                doc = docs[owner[i]]
+                shift = draw.integers(-EXCERPT // 2, EXCERPT // 2 + 1) if seen[i] else 0
+                start = max(0, min(place[i] * EXCERPT + shift, len(doc) - EXCERPT))
+                part = doc[start : start + EXCERPT]
+                row[: len(part)] = np.where(seen[i] & (draw.random(len(part)) < 0.5), -1, part)
+                seen[i] = True
+            slopes, known, pulls = self.slopes(words, buckets, labels[owner[chosen]])
+            for part, total, slope in zip(small, moved, slopes, strict=True):
                 total += slope**2
                 part -= (rate * slope / np.sqrt(total)).astype(np.float32)
             moved_words[known] += pulls**2
-            self.embeddings[known] -= rate * pulls / np.sqrt(moved_words[known])
+            embeddings[known] -= rate * pulls / np.sqrt(moved_words[known])
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str | None], labels: np.ndarray, steps: int = 800, rate: float = 0.05) -> ConvolutionalScorer:
+def train(texts: list[str | None], labels: np.ndarray, steps: int = 800, rate: float = 0.05, start: ConvolutionalScorer | None = None) -> ConvolutionalScorer:
     """Fit the network to texts and labels (0 or 1); it stays as it starts unless there are both."""
+    model = deepcopy(start) if start else ConvolutionalScorer.fresh()
     docs, buckets = _read(texts)
-    kept = np.array([len(doc) > 0 for doc in docs], bool)
-    model, labels = ConvolutionalScorer.fresh(), np.asarray(labels, float)
-    if len(set(labels[kept])) == 2:
+    kept, labels = np.array([len(doc) > 0 for doc in docs], bool), np.asarray(labels, float)
+    if steps and len(set(labels[kept])) == 2:
         model.learn([doc for doc in docs if len(doc)], buckets, labels[kept], steps, rate)
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, usual: float) -> float:
-    """The threshold with the fewest mistakes: of several, the middle of the range nearest to the usual one."""
+def _flat(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.ravel() for part in parts]).astype(float)
+
+
+def train_on_all(docs: DataFrame) -> ConvolutionalScorer:
+    """Fit the network to all of ``docs`` (``doc_id``, ``text``, ``label``), by many tasks.
+
+    The networks of a round are merged part by part: who learnt more about a word counts more.
+    If there was nothing to learn, all texts get the score of no evidence.
+    """
+    model, spark, trained = ConvolutionalScorer.fresh(), docs.sparkSession, False
+    dealt, count = deal(docs.select("doc_id", "text", "label"), SHARE)
+    for first, last in rounds(count):
+        shared = spark.sparkContext.broadcast(model)
+
+        def progress(rows: pd.DataFrame, shared=shared) -> np.ndarray:
+            start = shared.value
+            found = train(list(rows["text"]), rows["label"].to_numpy(), start=start)
+            learnt = _flat(found.moved) - _flat(start.moved)
+            return np.concatenate([learnt * (_flat(found.parts) - _flat(start.parts)), learnt, [learnt.any()]])
+
+        total = summed(dealt.where(F.col("learner").between(first, last)), progress)
+        if total is None or not total[-1]:
+            continue
+        trained, (steps, learnt) = True, np.split(total[:-1], 2)
+        ends = np.cumsum([part.size for part in model.parts])[:-1]
+        steps = np.divide(steps, learnt, out=np.zeros_like(steps), where=learnt > 0)
+        for parts, changes in ((model.parts, steps), (model.moved, learnt / total[-1])):
+            for part, change in zip(parts, np.split(changes, ends), strict=True):
+                part += change.reshape(part.shape).astype(np.float32)
+    if not trained:
+        model.weights[:] = 0
+    return model
+
+
+def best_threshold(scores: np.ndarray, labels: np.ndarray, usual: float, counts: np.ndarray | None = None) -> float:
+    """The threshold with the fewest mistakes: of several, the middle of the range nearest to the usual one.
+
+    ``counts`` tells how many documents have each score and label; one if it is missing.
+    """
     if len(set(labels)) < 2:
         return usual
-    order = np.argsort(scores)
-    steps, toxic = scores[order], labels[order] == 1
+    steps, place = np.unique(scores, return_inverse=True)
+    counts = np.ones(len(scores)) if counts is None else counts
+    clean, toxic = (np.bincount(place, counts * (labels == kind), len(steps)) for kind in (0, 1))
     # Mistakes when all from place i on are called toxic, and the scores on either side of that place.
-    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(~toxic[::-1])[::-1], [0]])
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
     middles = (np.concatenate([[steps[0]], steps]) + np.concatenate([steps, [steps[-1] + 1e-6]])) / 2
     best = middles[wrong == wrong.min()]
     return float(best[np.abs(best - usual).argmin()])
 
 
-def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 5000, usual: float = 0.7) -> tuple[ConvolutionalScorer, dict[str, float]]:
-    """Train on at most ``sample_rows`` labelled documents, a fifth of them held back.
+def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, usual: float = 0.7) -> tuple[ConvolutionalScorer, dict[str, float]]:
+    """Train on all labelled documents but a fifth, which is held back.
 
     Scores are shifted so that ``usual`` parts the held-back documents best; each language with
-    enough of them gets a threshold of its own.
+    enough of them gets a threshold of its own.  Held-back documents are counted by score, to two
+    places of its logit, so only these counts reach the driver.
     """
-    sample = labelled_sample(docs, labels, "toxic", in_fold, sample_rows, ("lang",)).toPandas().sort_values("doc_id")
-    back = np.arange(len(sample)) % 5 == 0
-    model, held = train(list(sample["text"][~back]), sample["label"][~back].to_numpy()), sample[back]
-    logit = lambda p: np.log(p / (1 - p))
-    truth, found = held["label"].to_numpy(), logit(model.score(list(held["text"])).astype(float).clip(1e-9, 1 - 1e-9))
-    model.intercept += np.float32(logit(usual) - best_threshold(found, truth, logit(usual)))
-    scores, thresholds = model.score(list(held["text"])), {}
-    for lang, rows in held.assign(score=scores).dropna(subset=["lang"]).groupby("lang"):
-        if rows["label"].sum() >= LEAST_TOXIC:
-            thresholds[lang] = float(np.clip(best_threshold(rows["score"].to_numpy(), rows["label"].to_numpy(), usual), 0.3, 0.9))
+    known, back = labelled(docs.select("doc_id", "text", "lang"), labels, "toxic", in_fold), F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    model = train_on_all(known.where(~back))
+    score = F.least(F.greatest(toxicity_score(model, "text", docs.sparkSession), F.lit(1e-9)), F.lit(1 - 1e-9))
+    held = known.where(back).select("lang", "label", score.alias("score")).withColumn("score", F.round(F.log(F.col("score") / (1 - F.col("score"))), 2))
+    held = held.groupBy("lang", "label", "score").count().toPandas()
+    logit = np.log(usual / (1 - usual))
+    columns = lambda rows: (rows["score"].to_numpy(float), rows["label"].to_numpy())
+    shift = logit - best_threshold(*columns(held), logit, held["count"].to_numpy())
+    model.intercept += np.float32(shift)
+    held["score"], thresholds = _logistic(held["score"].to_numpy(float) + shift), {}
+    for lang, rows in held.dropna(subset=["lang"]).groupby("lang"):
+        if rows["count"][rows["label"] == 1].sum() >= LEAST_TOXIC:
+            thresholds[lang] = float(np.clip(best_threshold(*columns(rows), usual, rows["count"].to_numpy()), 0.3, 0.9))
     return model, thresholds
 
 
