@@ -34,3 +34,9 @@ def test_sliding_windows_sum_copies_where_they_are(spark, sf001):
     # The totals are placed by page before they are copied; their sums per window need no shuffle.
     assert re.search(r"hashpartitioning\(domain#\d+, page#\d+, \d+\), REPARTITION_BY_COL", text)
     assert not re.search(r"hashpartitioning\(window_start#\d+, domain#\d+, page#", text)
+
+
+def test_sliding_windows_take_more_tasks_for_more_totals(spark, sf001, monkeypatch):
+    monkeypatch.setattr("viewtide.plans.analytics.TASK_TOTALS", 100)
+    parts = re.search(r"hashpartitioning\(domain#\d+, page#\d+, (\d+)\)", explained(analytics.sliding_window_top_pages(spark, sf001)))
+    assert int(parts[1]) > 100

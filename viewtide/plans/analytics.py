@@ -18,6 +18,9 @@ from viewtide.operators.parse import drop_empty_keys
 from viewtide.plans.hourly import report_from_totals, top_pages_report
 from viewtide.session import materialize, saved
 
+#: Page totals that a task copies into windows at a time.
+TASK_TOTALS = 500_000
+
 
 def one_hour():
     """A one-hour interval, for stepping zone-free hours."""
@@ -385,9 +388,12 @@ def sliding_window_top_pages(records: DataFrame, width_hours: int = 3, n: int =
 
     Hourly page totals are computed first, then each is counted in the
     ``width`` windows that contain its hour.  The totals are placed by page
-    before they are copied, so summing the copies needs no shuffle.
+    before they are copied, so summing the copies needs no shuffle.  They are
+    counted first, so that each task copies about ``TASK_TOTALS`` of them at most.
     """
-    totals = sum_page_totals(records).repartition("domain", "page")
+    totals = saved(sum_page_totals(records), "hourly-page-totals")
+    tasks = -(-totals.count() // TASK_TOTALS)
+    totals = totals.repartition(*([tasks] if tasks > 1 else []), "domain", "page")
     offsets = F.sequence(F.lit(0), F.lit(width_hours - 1))
     spread = totals.select(
         F.explode(offsets).alias("offset"), "hour_ts", "domain", "page", "views", "response_size"
