@@ -125,5 +125,8 @@ def test_every_document_is_learnt_once_and_by_one_learner(spark):
 def test_several_learners_find_toxic_documents_too(tables, monkeypatch):
     docs, labels = tables
     monkeypatch.setattr(toxicity, "SHARE", 200_000)
+    monkeypatch.setattr(quality, "SHARE", 500_000)
     found = toxicity.score_documents(docs, labels, fold("doc_id", 3) == 1)
     assert wrong_share(found, labels, "toxic", 0) <= 0.1 and wrong_share(found, labels, "toxic", 1) <= 0.5
+    found = quality.score_documents(docs, labels, fold("doc_id", 5) == 0)
+    assert wrong_share(found, labels, "quality", 1) <= 0.05 and wrong_share(found, labels, "quality", 0) <= 0.4

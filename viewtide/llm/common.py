@@ -38,22 +38,3 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, in_fold: Column, ho
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & in_fold)
     known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     return docs.join(broadcast_if_small(known), "doc_id", how)
-
-
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, in_fold: Column, limit: int, extra: tuple = ()
-) -> DataFrame:
-    """At most ``limit`` labelled documents with their text, chosen by a hash of the id.
-
-    The ids are chosen first, from the narrow label table; ``limit`` bounds what is
-    broadcast and what reaches the driver.  A document labelled twice counts once, with
-    its highest label.
-    """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & in_fold)
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
-    return docs.select("doc_id", "text", *extra).join(F.broadcast(chosen), "doc_id")

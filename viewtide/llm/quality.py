@@ -11,7 +11,7 @@ follows each other kind, and how much of the text repeats itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.common import labelled_sample
+from viewtide.llm.common import labelled
+from viewtide.llm.training import batches, deal, rounds, summed
 
 #: Characters with a kind of their own; all others are upper case, lower case, digits, spaces or rest.
 MARKS = ".,;:!?\"-|#*$%&<>@/\n"
@@ -27,6 +28,8 @@ KINDS = len(MARKS) + 5
 INPUTS = KINDS * KINDS + 4
 #: Characters of a text that are counted at a time.
 BLOCK = 1 << 20
+#: Bytes of text that one task learns from, and the documents of each kind without which nothing is learnt.
+SHARE, LEAST = 64 << 20, 20
 
 
 @lru_cache(1)
@@ -72,18 +75,26 @@ class QualityScorer:
         return 1 / (1 + np.exp(-self._layers(inputs)[2].clip(-30, 30)))
 
 
-def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.002) -> QualityScorer:
-    """Minimise ``prior * R(good, 1) + max(0, R(unlabelled, 0) - prior * R(good, 0))`` with Adam."""
+def fresh(centre: np.ndarray, spread: np.ndarray) -> QualityScorer:
+    """A network that has learnt nothing yet and calls every document good."""
     draw = np.random.default_rng(11)
-    every = np.concatenate([good, unlabelled]) if len(good) + len(unlabelled) else np.zeros((1, INPUTS), np.float32)
     hidden = draw.normal(0, 0.03, (INPUTS + 1, 16)).astype(np.float32)
-    model = QualityScorer(every.mean(axis=0), every.std(axis=0) + 0.01, hidden, np.append(draw.normal(0, 0.1, 16), 1.0))
-    if not len(good) or not len(unlabelled):
+    return QualityScorer(centre, spread + 0.01, hidden, np.append(draw.normal(0, 0.1, 16), 1.0))
+
+
+def train(model: QualityScorer, good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, rate: float = 0.002) -> QualityScorer:
+    """Minimise ``prior * R(good, 1) + max(0, R(unlabelled, 0) - prior * R(good, 0))`` with Adam.
+
+    Every row is used, for which it takes more than ``steps`` if need be.
+    """
+    draw, model = np.random.default_rng(13), replace(model)
+    if min(len(good), len(unlabelled)) < LEAST:
         return model
+    steps = max(steps, -(-len(good) // 128), -(-len(unlabelled) // 256))
+    chosen = [batches(draw, np.arange(len(part)), size, steps) for part, size in ((good, 128), (unlabelled, 256))]
     moments = [[np.zeros_like(p, float), np.zeros_like(p, float)] for p in (model.hidden, model.output)]
-    for step in range(1, steps + 1):
-        p, u = good[draw.integers(0, len(good), 128)], unlabelled[draw.integers(0, len(unlabelled), 256)]
-        scaled, inner, margin = model._layers(np.concatenate([p, u]))
+    for step, (p, u) in enumerate(zip(*chosen, strict=True), 1):
+        scaled, inner, margin = model._layers(np.concatenate([good[p], unlabelled[u]]))
         score = 1 / (1 + np.exp(-margin.clip(-30, 30)))
         loss = np.logaddexp(0, margin)  # of calling a document good that is not
         negative = loss[128:].mean() - prior * loss[:128].mean()
@@ -111,9 +122,10 @@ def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     bound on that ratio is taken.  The result is two standard errors below the ratio, as a prior
     above the truth lets poor text pass.  One half if there are too few documents to tell.
     """
-    if min(len(good), len(unlabelled)) < 20:
+    if min(len(good), len(unlabelled)) < 2 * LEAST:
         return 0.5
-    model = train(good[::2], unlabelled[::2], 0.5)
+    every = np.concatenate([good[::2], unlabelled[::2]])
+    model = train(fresh(every.mean(axis=0), every.std(axis=0)), good[::2], unlabelled[::2], 0.5, steps=300)
     known, mixed = (np.sort(model.score(part[1::2])) for part in (good, unlabelled))
     above = np.arange(len(known), 0, -1) / len(known)
     share = 1 - np.searchsorted(mixed, known) / len(mixed)
@@ -124,26 +136,43 @@ def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(ratio[best] - 2 * error / above[best], 0.01, 1))
 
 
-def _inputs(text: str):
-    @F.pandas_udf("array<float>")
-    def described(texts: pd.Series) -> pd.Series:
-        return pd.Series([describe(t) for t in texts])
-
-    return described(F.col(text))
+def _inputs(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs of the good documents among ``rows``, and of all of them."""
+    every = np.array([describe(text) for text in rows["text"]], np.float32).reshape(-1, INPUTS)
+    return every[rows["label"].notna().to_numpy()], every
 
 
-def fit(docs: DataFrame, labels: DataFrame, in_fold: Column, sample_rows: int = 3000) -> QualityScorer:
-    """Train on at most ``sample_rows`` good and as many unlabelled documents.
+def fit(docs: DataFrame, labels: DataFrame, in_fold: Column) -> QualityScorer:
+    """Train on all documents, of which those labelled as good are known to be so.
 
-    Labels of poor documents are not read; the class prior is estimated from these two samples.
-    Descriptions are computed by the executors; the driver receives only those.
+    Labels of poor documents are not read.  Each task estimates the class prior from its own
+    documents, and the mean is used.
     """
-    good = labelled_sample(docs, labels.where("quality = 1"), "quality", in_fold, sample_rows)
-    everything = docs.select("doc_id", F.lit(0).alias("quality"))
-    mixed = labelled_sample(docs, everything, "quality", F.lit(True), sample_rows)
-    described = [d.select("doc_id", _inputs("text").alias("x")).toPandas().sort_values("doc_id")["x"] for d in (good, mixed)]
-    good, mixed = (np.array(list(x), np.float32).reshape(-1, INPUTS) for x in described)
-    return train(good, mixed, estimated_prior(good, mixed))
+    marked = labelled(docs.select("doc_id", "text"), labels.where("quality = 1"), "quality", in_fold, "left")
+    dealt, count = deal(marked, SHARE)
+
+    def survey(rows: pd.DataFrame) -> np.ndarray:
+        good, every = _inputs(rows)
+        sums = every.sum(axis=0, dtype=float), np.square(every, dtype=float).sum(axis=0)
+        return np.concatenate([*sums, [len(every) * estimated_prior(good, every), len(every)]])
+
+    total = summed(dealt, survey)
+    if total is None:
+        return fresh(np.zeros(INPUTS), np.zeros(INPUTS))
+    centre, squares, (prior, _) = np.split(total / total[-1], [INPUTS, 2 * INPUTS])
+    spread = np.sqrt(np.maximum(squares - centre**2, 0))
+    model = fresh(centre.astype(np.float32), spread.astype(np.float32))
+    for first, last in rounds(count):
+
+        def learnt(rows: pd.DataFrame, start=model, steps=300 if first else 3000) -> np.ndarray:
+            found = train(start, *_inputs(rows), prior, steps)
+            return np.concatenate([found.hidden.ravel(), found.output, [1]])
+
+        total = summed(dealt.where(F.col("learner").between(first, last)), learnt)
+        if total is not None:
+            hidden, output = np.split((total[:-1] / total[-1]).astype(np.float32), [model.hidden.size])
+            model = replace(model, hidden=hidden.reshape(model.hidden.shape), output=output)
+    return model
 
 
 def quality_score(model: QualityScorer, text: str, spark) -> Column:
