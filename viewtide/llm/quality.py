@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.common import labelled
-from viewtide.llm.training import batches, deal, rounds, summed
+from viewtide.llm.training import batches, deal, rounds, summed, summed_in_place
 
 #: Characters with a kind of their own; all others are upper case, lower case, digits, spaces or rest.
 MARKS = ".,;:!?\"-|#*$%&<>@/\n"
@@ -146,26 +146,27 @@ def fit(docs: DataFrame, labels: DataFrame, in_fold: Column) -> QualityScorer:
     """Train on all documents, of which those labelled as good are known to be so.
 
     Labels of poor documents are not read.  Each task estimates the class prior from its own
-    documents, and the mean is used.
+    documents.
     """
     marked = labelled(docs.select("doc_id", "text"), labels.where("quality = 1"), "quality", in_fold, "left")
     dealt, count = deal(marked, SHARE)
 
     def survey(rows: pd.DataFrame) -> np.ndarray:
-        good, every = _inputs(rows)
+        every = _inputs(rows)[1]
         sums = every.sum(axis=0, dtype=float), np.square(every, dtype=float).sum(axis=0)
-        return np.concatenate([*sums, [len(every) * estimated_prior(good, every), len(every)]])
+        return np.concatenate([*sums, [len(every)]])
 
-    total = summed(dealt, survey)
-    if total is None:
+    total = summed_in_place(marked.select("text", "label"), survey)
+    if total is None or not total[-1]:
         return fresh(np.zeros(INPUTS), np.zeros(INPUTS))
-    centre, squares, (prior, _) = np.split(total / total[-1], [INPUTS, 2 * INPUTS])
+    centre, squares, _ = np.split(total / total[-1], [INPUTS, 2 * INPUTS])
     spread = np.sqrt(np.maximum(squares - centre**2, 0))
     model = fresh(centre.astype(np.float32), spread.astype(np.float32))
     for first, last in rounds(count):
 
         def learnt(rows: pd.DataFrame, start=model, steps=300 if first else 3000) -> np.ndarray:
-            found = train(start, *_inputs(rows), prior, steps)
+            good, every = _inputs(rows)
+            found = train(start, good, every, estimated_prior(good, every), steps)
             return np.concatenate([found.hidden.ravel(), found.output, [1]])
 
         total = summed(dealt.where(F.col("learner").between(first, last)), learnt)

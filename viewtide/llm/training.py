@@ -44,7 +44,21 @@ def summed(dealt: DataFrame, work: Callable[[pd.DataFrame], np.ndarray]) -> np.n
         result = work(rows.sort_values(["doc_id", "text"], ignore_index=True))
         return pd.DataFrame({"found": [result.astype(np.float64).tobytes()]})
 
-    arrays = dealt.groupBy("learner").applyInPandas(found, "found binary").rdd.map(lambda row: np.frombuffer(row["found"]))
+    return _total(dealt.groupBy("learner").applyInPandas(found, "found binary"))
+
+
+def summed_in_place(rows: DataFrame, work: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray | None:
+    """As ``summed``, for work that can be done on any few rows at a time; no row is moved."""
+
+    def found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"found": [work(part).astype(np.float64).tobytes()]})
+
+    return _total(rows.mapInPandas(found, "found binary"))
+
+
+def _total(found: DataFrame) -> np.ndarray | None:
+    arrays = found.rdd.map(lambda row: np.frombuffer(row["found"]))
     total = arrays.treeAggregate(0.0, operator.add, operator.add)
     return total if np.ndim(total) else None
 
