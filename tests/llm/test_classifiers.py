@@ -130,3 +130,19 @@ def test_several_learners_find_toxic_documents_too(tables, monkeypatch):
     assert wrong_share(found, labels, "toxic", 0) <= 0.1 and wrong_share(found, labels, "toxic", 1) <= 0.5
     found = quality.score_documents(docs, labels, fold("doc_id", 5) == 0)
     assert wrong_share(found, labels, "quality", 1) <= 0.05 and wrong_share(found, labels, "quality", 0) <= 0.4
+
+
+def test_quality_learners_get_inputs_and_no_texts(tables, monkeypatch):
+    docs, labels = tables
+    moved, whole = [], training.summed
+    monkeypatch.setattr(quality, "summed", lambda rows, *rest: moved.append(rows.columns) or whole(rows, *rest))
+    quality.fit(docs.limit(200), labels, fold("doc_id", 5) != 0)
+    assert moved == [["learner", "doc_id", "label", "inputs"]]
+
+
+def test_arrays_of_many_learners_are_added_without_an_rdd(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "rdd", property(lambda rows: pytest.fail("a second Python process for each task")))
+    rows = spark.range(300).selectExpr("id AS doc_id", "'' AS text", "id % 100 AS learner")
+    count = lambda rows: np.bincount(rows["doc_id"], minlength=300)
+    assert (training.summed(rows, count, 100) == 1).all() and (training.summed_in_place(rows, count) == 1).all()
+    assert training.summed(rows.limit(0), count) is None and training.summed_in_place(rows.limit(0), count) is None

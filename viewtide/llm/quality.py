@@ -136,27 +136,31 @@ def estimated_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(ratio[best] - 2 * error / above[best], 0.01, 1))
 
 
-def _inputs(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs of the good documents among ``rows``, and of all of them."""
-    every = np.array([describe(text) for text in rows["text"]], np.float32).reshape(-1, INPUTS)
-    return every[rows["label"].notna().to_numpy()], every
+def _inputs(text: str) -> Column:
+    """The inputs for a text column, as bytes."""
+
+    @F.pandas_udf("binary")
+    def described(texts: pd.Series) -> pd.Series:
+        return pd.Series([describe(text).tobytes() for text in texts], dtype=object)
+
+    return described(F.col(text))
 
 
 def fit(docs: DataFrame, labels: DataFrame, in_fold: Column) -> QualityScorer:
     """Train on all documents, of which those labelled as good are known to be so.
 
     Labels of poor documents are not read.  Each task estimates the class prior from its own
-    documents.
+    documents, of which it gets the inputs and not the texts.
     """
     marked = labelled(docs.select("doc_id", "text"), labels.where("quality = 1"), "quality", in_fold, "left")
     dealt, count = deal(marked, SHARE)
 
     def survey(rows: pd.DataFrame) -> np.ndarray:
-        every = _inputs(rows)[1]
+        every = np.array([describe(text) for text in rows["text"]])
         sums = every.sum(axis=0, dtype=float), np.square(every, dtype=float).sum(axis=0)
         return np.concatenate([*sums, [len(every)]])
 
-    total = summed_in_place(marked.select("text", "label"), survey)
+    total = summed_in_place(marked.select("text"), survey)
     if total is None or not total[-1]:
         return fresh(np.zeros(INPUTS), np.zeros(INPUTS))
     centre, squares, _ = np.split(total / total[-1], [INPUTS, 2 * INPUTS])
@@ -165,11 +169,14 @@ def fit(docs: DataFrame, labels: DataFrame, in_fold: Column) -> QualityScorer:
     for first, last in rounds(count):
 
         def learnt(rows: pd.DataFrame, start=model, steps=300 if first else 3000) -> np.ndarray:
-            good, every = _inputs(rows)
+            every = np.frombuffer(b"".join(rows["inputs"]), np.float32).reshape(-1, INPUTS)
+            good = every[rows["label"].notna().to_numpy()]
             found = train(start, good, every, estimated_prior(good, every), steps)
             return np.concatenate([found.hidden.ravel(), found.output, [1]])
 
-        total = summed(dealt.where(F.col("learner").between(first, last)), learnt)
+        chosen = dealt.where(F.col("learner").between(first, last))
+        described = chosen.select("learner", "doc_id", "label", _inputs("text").alias("inputs"))
+        total = summed(described, learnt, last - first + 1, ("doc_id", "inputs"))
         if total is not None:
             hidden, output = np.split((total[:-1] / total[-1]).astype(np.float32), [model.hidden.size])
             model = replace(model, hidden=hidden.reshape(model.hidden.shape), output=output)

@@ -197,7 +197,7 @@ def train_on_all(docs: DataFrame) -> ConvolutionalScorer:
             learnt = _flat(found.moved) - _flat(start.moved)
             return np.concatenate([learnt * (_flat(found.parts) - _flat(start.parts)), learnt, [learnt.any()]])
 
-        total = summed(dealt.where(F.col("learner").between(first, last)), progress)
+        total = summed(dealt.where(F.col("learner").between(first, last)), progress, last - first + 1)
         if total is None or not total[-1]:
             continue
         trained, (steps, learnt) = True, np.split(total[:-1], 2)
