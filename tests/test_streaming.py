@@ -114,3 +114,17 @@ def test_refreshes_read_only_new_arrivals(spark, tmp_path, monkeypatch):
     assert [[h.day for h in hours] for hours in refresh()] == [[1], [1]]
     assert refresh() == ([], [])
     assert BF.read_report_rows(spark, reports).select("hour_ts").distinct().count() == 11
+
+
+def test_hours_of_one_landed_file_are_dealt_to_several_tasks(spark, tmp_path):
+    names = [f"pageviews-20190501-{hour:02}0000.gz" for hour in range(8)]
+    rows = spark.createDataFrame([(name, f"en A {i} 1") for i, name in enumerate(names)], arrival.LINE_SCHEMA)
+    rows.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream = arrival.dump_line_stream(spark, str(tmp_path / "landing"))
+        arrival.drain(arrival.start_staging(stream, str(tmp_path / "staging"), str(tmp_path / "ck")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {file.name.split("-")[1] for file in (tmp_path / "staging").rglob("part-*.parquet")}
+    assert len(tasks) > 1 and arrival.read_staged(spark, str(tmp_path / "staging")).count() == len(names)

@@ -64,7 +64,8 @@ def start_staging(lines: DataFrame, staging_path: str, checkpoint_root: str) ->
     arrived follows from the staged lines, so no hour can count as arrived
     without them.
     """
-    annotated = parse.annotate_lines(with_dump_hour(lines))
+    # A task sorts its lines by hour before it writes them, so each gets a bounded number.
+    annotated = parse.annotate_lines(with_dump_hour(lines).hint("rebalance", "hour_ts"))
     bad = ~parse.is_well_formed()
     staged = annotated.select(
         *STAGED_COLUMNS,
