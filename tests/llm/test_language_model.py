@@ -50,6 +50,17 @@ def test_learning_follows_the_slope(network):
         assert (moved[part][place] - before[part][place]) / rate == pytest.approx(slope, abs=0.02 + 0.02 * abs(slope))
 
 
+def test_a_word_beside_several_others_is_moved_by_each(network):
+    around, numbers = examples(20)
+    around[1] = 7
+    moved = [[part.astype(np.float32) for part in network] for _ in range(len(numbers) + 1)]
+    for i, parts in enumerate(moved[1:]):
+        lm.learn(parts, around[:, i : i + 1], numbers[i : i + 1], 1e-3)
+    lm.learn(moved[0], around, numbers, 1e-3)
+    steps = [parts[0][1, 7] - network[0][1, 7] for parts in moved]
+    assert steps[0] == pytest.approx(sum(steps[1:]), abs=1e-5)
+
+
 def test_the_averaged_network_beats_word_frequency_on_unseen_documents(spark):
     docs = read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents").selectExpr("doc_id", "lower(text) AS text")
     seen, unseen = docs.where("doc_id % 5 <> 0").repartition(4, "doc_id"), docs.where("doc_id % 5 = 0")

@@ -15,7 +15,7 @@ much would leave the network worse than plain word frequencies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress, repeat
+from itertools import compress, pairwise, repeat
 from zlib import crc32
 
 import numpy as np
@@ -97,10 +97,11 @@ def fresh_network(seen: np.ndarray) -> list[np.ndarray]:
     return [part.astype(np.float32) for part in network]
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    np.exp(np.minimum(x, 60, out=x), out=x)
-    x /= (x @ np.ones(x.shape[1], x.dtype))[:, None]
-    return x
+def _with_one(hidden: np.ndarray) -> np.ndarray:
+    """A column of ones added, which takes the bias below the weights."""
+    found = np.ones((len(hidden), hidden.shape[1] + 1), hidden.dtype)
+    found[:, :-1] = hidden
+    return found
 
 
 def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -109,10 +110,15 @@ def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype))
 
 
-def _outputs(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    x = hidden @ weights
-    x += bias
-    return x
+def _errors(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Softmax less 1 in the chosen column of each row, as an array and what its rows are to be multiplied by.
+
+    The factors go into narrower arrays later, which is less work than to divide this one.
+    """
+    np.exp(np.minimum(x, 60, out=x), out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    x[np.arange(len(x)), chosen] -= total
+    return x, 1 / total
 
 
 def _hidden(network: list[np.ndarray], around: np.ndarray) -> np.ndarray:
@@ -129,16 +135,20 @@ def _by_class(numbers: np.ndarray) -> np.ndarray:
 
 def _spans(numbers: np.ndarray) -> list[tuple[int, slice]]:
     """For words in that order: each class among them, and where it stands."""
-    classes, starts = np.unique(numbers // MEMBERS, return_index=True)
-    return [(c, slice(*ends)) for c, *ends in zip(classes, starts, [*starts[1:], len(numbers)], strict=True)]
+    ends = np.bincount(numbers // MEMBERS, minlength=CLASSES).cumsum().tolist()
+    return [(c, slice(start, end)) for c, (start, end) in enumerate(pairwise([0, *ends])) if start < end]
+
+
+def _class_outputs(network: list[np.ndarray], hidden: np.ndarray) -> np.ndarray:
+    """Outputs for all classes; ``hidden`` has its column of ones."""
+    return hidden @ np.vstack([network[1], network[3]])
 
 
-def _member_outputs(network: list[np.ndarray], hidden: np.ndarray, numbers: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
+def _member_outputs(network: list[np.ndarray], hidden: np.ndarray, spans: list[tuple[int, slice]]) -> np.ndarray:
     """Outputs for the places within each word's own class."""
-    x = np.empty((len(hidden), MEMBERS), np.float32)
+    weights, x = np.concatenate([network[2], network[4][:, None]], axis=1), np.empty((len(hidden), MEMBERS), hidden.dtype)
     for c, rows in spans:
-        np.matmul(hidden[rows], network[2][c], out=x[rows])
-    x += network[4].take(numbers // MEMBERS, axis=0)
+        np.matmul(hidden[rows], weights[c], out=x[rows])
     return x
 
 
@@ -154,9 +164,9 @@ def _around(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
 def log_probabilities(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Log-probability of each word given the words around it."""
     order = _by_class(numbers)
-    numbers, hidden, found = numbers[order], _hidden(network, around[:, order]), np.empty(len(order), np.float32)
-    own_class = _log_share(_outputs(hidden, network[1], network[3]), numbers // MEMBERS)
-    found[order] = own_class + _log_share(_member_outputs(network, hidden, numbers, _spans(numbers)), numbers % MEMBERS)
+    numbers, hidden, found = numbers[order], _with_one(_hidden(network, around.take(order, axis=1))), np.empty(len(order), np.float32)
+    own_class = _log_share(_class_outputs(network, hidden), numbers // MEMBERS)
+    found[order] = own_class + _log_share(_member_outputs(network, hidden, _spans(numbers)), numbers % MEMBERS)
     return found
 
 
@@ -164,27 +174,30 @@ def learn(network: list[np.ndarray], around: np.ndarray, numbers: np.ndarray, ra
     """One step of gradient descent on a batch."""
     tables, to_class, to_member, class_bias, member_bias = network
     order = _by_class(numbers)
-    around, numbers = around[:, order], numbers[order]
-    hidden, spans = _hidden(network, around), _spans(numbers)
-    error = _softmax(_outputs(hidden, to_class, class_bias))
-    error[np.arange(len(numbers)), numbers // MEMBERS] -= 1
-    back, scaled = error @ to_class.T, rate * hidden
-    to_class -= scaled.T @ error
-    class_bias -= rate * error.sum(axis=0)
-    error = _softmax(_member_outputs(network, hidden, numbers, spans))
-    error[np.arange(len(numbers)), numbers % MEMBERS] -= 1
-    member_bias[[c for c, _ in spans]] -= rate * np.add.reduceat(error, [rows.start for _, rows in spans])
-    from_member = np.empty_like(back)
+    around, numbers = around.take(order, axis=1), numbers[order]
+    inner, spans = _hidden(network, around), _spans(numbers)
+    hidden = _with_one(inner)
+    member_error, member_factor = _errors(_member_outputs(network, hidden, spans), numbers % MEMBERS)
+    error, factor = _errors(_class_outputs(network, hidden), numbers // MEMBERS)
+    back = error @ to_class.T * factor[:, None]
+    change = (hidden * (rate * factor)[:, None]).T @ error
+    to_class -= change[:-1]
+    class_bias -= change[-1]
+    scaled, from_member = hidden * (rate * member_factor)[:, None], np.empty_like(back)
+    changes = np.zeros((CLASSES, HIDDEN + 1, MEMBERS), hidden.dtype)
     for c, rows in spans:
-        own, weights = error[rows], to_member[c]
-        np.matmul(own, weights.T, out=from_member[rows])
-        weights -= scaled[rows].T @ own
-    back += from_member
-    back *= rate * (1 - hidden**2)
-    # Flat places of the numbers to change: NumPy adds up repeated ones fastest in one dimension.
-    rows = around + (EDGE + 1) * np.arange(len(OFFSETS))[:, None]
-    places = rows[..., None] * HIDDEN + np.arange(HIDDEN)
-    np.subtract.at(tables.reshape(-1), places.ravel(), np.broadcast_to(back, places.shape).ravel())
+        own = member_error[rows]
+        np.matmul(own, to_member[c].T, out=from_member[rows])
+        np.matmul(scaled[rows].T, own, out=changes[c])
+    to_member -= changes[:, :-1]
+    member_bias -= changes[:, -1]
+    back += from_member * member_factor[:, None]
+    back *= rate * (1 - inner**2)
+    # NumPy adds up repeated places fastest in one dimension, and two numbers at a time as a complex one.
+    first = (around + (EDGE + 1) * np.arange(len(OFFSETS))[:, None]).ravel() * (HIDDEN // 2)
+    flat, pairs = tables.reshape(-1).view(np.complex64), back.view(np.complex64)
+    for k in range(HIDDEN // 2):
+        np.subtract.at(flat[k:], first, np.tile(pairs[:, k], len(OFFSETS)))
 
 
 def _averaged(docs: DataFrame, frequent: dict[bytes, int], network: list[np.ndarray], every: int, rate: float) -> list[np.ndarray]:
