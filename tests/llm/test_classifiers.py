@@ -1,6 +1,7 @@
 """Both classifiers on held-out rows, and odd texts."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -146,3 +147,20 @@ def test_arrays_of_many_learners_are_added_without_an_rdd(spark, monkeypatch):
     count = lambda rows: np.bincount(rows["doc_id"], minlength=300)
     assert (training.summed(rows, count, 100) == 1).all() and (training.summed_in_place(rows, count) == 1).all()
     assert training.summed(rows.limit(0), count) is None and training.summed_in_place(rows.limit(0), count) is None
+
+
+def peak(work):
+    """The most memory that ``work`` takes at once, in bytes."""
+    tracemalloc.start()
+    work()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return most
+
+
+def test_learning_and_scoring_take_little_memory_beside_their_input():
+    words = " ".join(f"word{i}" for i in range(50_000))
+    assert peak(lambda: toxicity._read([words])) < 250 * 50_000
+    inputs = np.zeros((20_000, quality.INPUTS), np.float32)
+    model = quality.fresh(inputs[0], inputs[0])
+    assert peak(lambda: model.score(inputs)) < inputs.nbytes / 2

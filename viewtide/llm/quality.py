@@ -28,6 +28,8 @@ KINDS = len(MARKS) + 5
 INPUTS = KINDS * KINDS + 4
 #: Characters of a text that are counted at a time.
 BLOCK = 1 << 20
+#: Texts that are scored at a time; their scaled inputs take several times the memory of the inputs.
+ROWS = 512
 #: Bytes of text that one task learns from, and the documents of each kind without which nothing is learnt.
 SHARE, LEAST = 64 << 20, 20
 
@@ -72,7 +74,8 @@ class QualityScorer:
         return scaled, inner, np.column_stack([inner, np.ones(len(inner), np.float32)]) @ self.output
 
     def score(self, inputs: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self._layers(inputs)[2].clip(-30, 30)))
+        margins = [self._layers(inputs[s : s + ROWS])[2] for s in range(0, max(1, len(inputs)), ROWS)]
+        return 1 / (1 + np.exp(-np.concatenate(margins).clip(-30, 30)))
 
 
 def fresh(centre: np.ndarray, spread: np.ndarray) -> QualityScorer:

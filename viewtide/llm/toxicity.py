@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -45,8 +46,10 @@ def word_buckets(word: str) -> tuple[int, int, int]:
 def _read(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
     """Each text as numbers of distinct words, and the buckets of those words."""
     known: dict[str, int] = {}
-    docs = [np.array([known.setdefault(w, len(known)) for w in WORD.findall((text or "").lower())], np.int64) for text in texts]
-    return docs, np.array([word_buckets(w) for w in known], np.int64).reshape(-1, 3)
+    docs = [np.array([known.setdefault(w, len(known)) for w in WORD.findall((text or "").lower())], np.int32) for text in texts]
+    # One number after the other, as a list of them all would take more memory than the texts.
+    buckets = chain.from_iterable(map(word_buckets, known))
+    return docs, np.fromiter(buckets, np.int32, 3 * len(known)).reshape(-1, 3)
 
 
 @dataclass
