@@ -71,6 +71,13 @@ def test_misspelt_titles_equal_all_pairs(spark):
     assert len(expected) > 20 and rows(found.where("domain = 'en'")) == sorted(expected, key=lambda row: tuple(map(str, row)))
 
 
+def test_only_titles_that_share_half_with_a_far_more_viewed_one_are_spelt_out(spark):
+    views = {"Copenhagen": 500, "Copenhagne": 2, "Copehagen": 3, "Coopenhagen": 1, "Copenhagem": 40, "Stockholm": 900, "Gothenburg": 3, "Stock": 1}
+    pages = spark.createDataFrame([(i, t, v, 7) for i, (t, v) in enumerate(views.items())], "id long, page string, views long, kind long")
+    # Copenhagem has too many views itself, but shares its half with a rarer title too.
+    assert {r.page for r in title_search._likely(pages, 100).collect()} == {"Copenhagen", "Copenhagne", "Copehagen", "Coopenhagen", "Copenhagem"}
+
+
 def test_sketches_answer_ranges_and_are_replaced_by_the_hour(spark, tmp_path):
     path = str(tmp_path / "sketches")
     write = lambda *views: page_sketches.write_sketches(page_sketches.sketch_pages(records(spark, *views)), path)

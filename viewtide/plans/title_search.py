@@ -13,8 +13,6 @@ from viewtide.session import saved
 
 #: Titles are extended to prefixes of this length first, and then to twice the length each time.
 FIRST_PREFIXES = 16
-#: Titles from this length on are looked up by their ends before they are spelt out.
-LONG = 64
 
 
 def _page_views(records: DataFrame) -> DataFrame:
@@ -54,18 +52,33 @@ def _without(page: Column, place: Column) -> Column:
     return F.when(place.isNull(), page).otherwise(F.concat(page.substr(F.lit(1), place), page.substr(place + 2, F.char_length(page))))
 
 
-def _with_likely_long_titles(pages: DataFrame, factor: int) -> DataFrame:
-    """``pages`` without the long titles that cannot be one error from a popular page.
+def _likely(pages: DataFrame, factor: int) -> DataFrame:
+    """``pages`` without those that cannot be one error from a page with ``factor`` times their views, or be that page.
 
-    An error leaves the first or the last characters of a long title as they are.  The work of
-    spelling out a title grows with the square of its length, so this spares most of it.
+    An error leaves the first or the last half of a title as it is, but for a character.  Two halves
+    are far fewer rows than a title spelt out, whose work grows with the square of its length.
     """
-    size, end = F.char_length("page"), LONG // 2 - 1
-    ends = [F.xxhash64("kind", F.lit(i), F.substring("page", start, end)) for i, start in enumerate((1, -end))]
-    long = pages.where(size >= LONG).select("id", "views", F.explode(F.array(*ends)).alias("end"))
-    shared = long.groupBy("end").agg(F.count("*").alias("n"), F.max("views").alias("most")).where((F.col("n") > 1) & (F.col("most") >= factor))
-    likely = long.join(shared, "end", "left_semi").select("id").distinct()
-    return pages.where(size <= LONG).union(pages.where(size > LONG).join(broadcast_if_small(likely), "id", "left_semi").select(pages.columns))
+    size = F.char_length("page")
+
+    def halves(length: Column) -> list[Column]:
+        """The halves that a title of ``length`` would share with this one."""
+        half = F.greatest(F.floor((length - 2) / 2).cast("int"), F.lit(0))
+        parts = page.substr(F.lit(1), half), page.substr(size - half + 1, half)
+        return [F.xxhash64("kind", length, F.lit(side), part) for side, part in enumerate(parts)]
+
+    page = F.col("page")
+    near = F.array(*halves(size - 1), *halves(size), *halves(size + 1))
+    half = F.explode(F.when(F.col("views") >= factor, near).otherwise(F.array(*halves(size)))).alias("half")
+    every = pages.select("id", "views", half)
+    groups = every.groupBy("half").agg(F.min("views").alias("least"), F.max("views").alias("most"))
+    shared = saved(groups.where(_rarer("least", "most", factor)).select("half"), "shared-halves")
+    likely = saved(every.join(broadcast_if_small(shared), "half", "left_semi").select("id").distinct(), "likely-titles")
+    return pages.join(broadcast_if_small(likely), "id", "left_semi").select(pages.columns)
+
+
+def _rarer(views: str, others: str, factor: int) -> Column:
+    """Whether ``others`` is at least ``factor`` times ``views``."""
+    return F.col(views) <= F.floor(F.col(others) / F.lit(factor).cast("decimal(10,0)"))
 
 
 def misspelt_titles(records: DataFrame, factor: int = 100, shortest: int = 5) -> DataFrame:
@@ -81,13 +94,12 @@ def misspelt_titles(records: DataFrame, factor: int = 100, shortest: int = 5) ->
     pages = _page_views(records).where((F.char_length("page") >= shortest) & (F.col("views") >= 1))
     digits = F.regexp_replace("page", "[^0-9]", "")
     pages = pages.select(F.monotonically_increasing_id().alias("id"), "*", F.xxhash64("domain", digits).alias("kind"))
-    pages = _with_likely_long_titles(saved(pages, "spelt-titles"), factor)
+    pages = saved(_likely(saved(pages, "long-enough-titles"), factor), "spelt-titles")
     places = F.array_append(F.sequence(F.lit(0), F.char_length("page") - 1), F.lit(None).cast("int"))
     spelt = pages.select("id", "views", "kind", "page", F.explode(places).alias("place"))
     spelt = spelt.select("id", "views", "place", F.xxhash64("kind", _without(F.col("page"), F.col("place"))).alias("key"))
     popular = spelt.where(F.col("views") >= factor).toDF("meant_id", "meant_views", "meant_place", "key")
-    rarer = F.col("views") <= F.floor(F.col("meant_views") / F.lit(factor).cast("decimal(10,0)"))
-    pairs = saved(spelt.join(broadcast_if_small(saved(popular, "popular-titles")), "key").where(rarer), "likely-misspelt")
+    pairs = saved(spelt.join(broadcast_if_small(saved(popular, "popular-titles")), "key").where(_rarer("views", "meant_views", factor)), "likely-misspelt")
 
     named = pairs.join(pages.select("id", "domain", "page"), "id")
     named = named.join(pages.select(F.col("id").alias("meant_id"), F.col("domain").alias("meant_domain"), F.col("page").alias("meant_page")), "meant_id")
