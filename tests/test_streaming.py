@@ -128,3 +128,16 @@ def test_hours_of_one_landed_file_are_dealt_to_several_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     tasks = {file.name.split("-")[1] for file in (tmp_path / "staging").rglob("part-*.parquet")}
     assert len(tasks) > 1 and arrival.read_staged(spark, str(tmp_path / "staging")).count() == len(names)
+
+
+def test_a_large_hour_is_sorted_by_several_tasks(spark, tmp_path, monkeypatch):
+    # Made-up page names that hardly compress.
+    lines = spark.range(40_000).selectExpr("'pageviews-20190501-230000.gz' AS file_name", "concat('en ', sha2(string(id), 256), ' 1 1') AS line")
+    lines.write.parquet(str(tmp_path / "landing"))
+    monkeypatch.setattr(arrival, "SORTED_TOGETHER", "256k")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stream = arrival.dump_line_stream(spark, str(tmp_path / "landing"))
+    arrival.drain(arrival.start_staging(stream, str(tmp_path / "staging"), str(tmp_path / "ck")))
+    assert arrival.read_staged(spark, str(tmp_path / "staging")).distinct().count() == 40_000
+    assert len(list((tmp_path / "staging").glob("hour=20190501-23/*/*.parquet"))) > 2
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before

@@ -29,8 +29,11 @@ from viewtide.functions import hours as H
 from viewtide.operators import parse
 from viewtide.operators.blacklist import exclude_blacklisted
 from viewtide.plans import analytics, backfill, hourly
+from viewtide.session import small_tasks
 from viewtide.sources.dumps import with_dump_hour
 
+#: Compressed lines that a task sorts by hour; sorting takes about 30 times that much memory.
+SORTED_TOGETHER = "16m"
 LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line", StringType())])
 STAGED_COLUMNS = ["file_name", "hour_ts", "domain", "page", "views", "response_size"]
 STAGING_SCHEMA = (
@@ -80,7 +83,8 @@ def start_staging(lines: DataFrame, staging_path: str, checkpoint_root: str) ->
         .trigger(availableNow=True)
         .partitionBy("hour", "arrival")
     )
-    return [writer.start(staging_path)]
+    with small_tasks(lines.sparkSession, SORTED_TOGETHER):
+        return [writer.start(staging_path)]
 
 
 def drain(queries: list[StreamingQuery]) -> None:
