@@ -19,7 +19,7 @@ from viewtide.functions import hours as H
 from viewtide.operators.blacklist import exclude_blacklisted
 from viewtide.operators.ranking import sum_page_totals
 from viewtide.operators.sizing import broadcast_if_small
-from viewtide.session import saved
+from viewtide.session import saved, small_tasks
 from viewtide.streaming import arrival
 
 TOTALS, BUSY, DUMPED, HANDLED = "page-totals", "busy-hours", "dumped-hours", "arrivals"
@@ -30,8 +30,9 @@ def _replace_hours(rows: DataFrame, hours: Sequence[dt.datetime], path: str) ->
     """Replace the folders of ``hours``.  Each gets a row without a page, so that an hour without others is replaced too."""
     marks = rows.sparkSession.createDataFrame([(h, None, None, 0, None) for h in hours], PAGE_HOURS).drop("hour")
     labelled = rows.select(marks.columns).union(marks).withColumn("hour", H.hour_label(F.col("hour_ts")))
-    writer = labelled.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("hour").parquet(path)
+    writer = labelled.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with small_tasks(rows.sparkSession, arrival.SORTED_TOGETHER):
+        writer.partitionBy("hour").parquet(path)
 
 
 def _read_hours(spark: SparkSession, path: str, hours: Sequence[dt.datetime] | None = None) -> DataFrame:
