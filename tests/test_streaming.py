@@ -116,6 +116,32 @@ def test_refreshes_read_only_new_arrivals(spark, tmp_path, monkeypatch):
     assert BF.read_report_rows(spark, reports).select("hour_ts").distinct().count() == 11
 
 
+def test_new_arrivals_are_told_without_reading_their_lines(spark, tmp_path, monkeypatch):
+    """The data of the staged files is made unreadable; only their footers are left."""
+    # Made-up lines, malformed on purpose; one is longer than the texts that footers describe.
+    monkeypatch.setitem(FILES, "pageviews-20190502-010000.gz", ["fr D 4.0 4", "fr E x " + "y" * 9000])
+    staging, handled = str(tmp_path / "staging"), str(tmp_path / "handled")
+    settings = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    before = [spark.conf.get(key) for key in settings]
+    assert arrival.new_arrivals(spark, staging, handled) == []
+    land(str(tmp_path / "landing"), sorted(FILES))
+    run_staging(spark, tmp_path)
+    for file in (tmp_path / "staging").glob("hour=*/arrival=*/*.parquet"):
+        data = file.read_bytes()
+        footer = 8 + int.from_bytes(data[-8:-4], "little")
+        file.write_bytes(data[:4] + bytes(len(data) - 4 - footer) + data[-footer:])
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    found = arrival.new_arrivals(spark, staging, handled)
+    assert sorted((r["file_name"], r["hour_ts"], r["valid"]) for r in found) == [
+        ("pageviews-20190501-230000.gz", BF.dt.datetime(2019, 5, 1, 23), True),
+        ("pageviews-20190502-000000.gz", BF.dt.datetime(2019, 5, 2, 0), True),
+        ("pageviews-20190502-010000.gz", BF.dt.datetime(2019, 5, 2, 1), False),
+    ]
+    arrival.mark_handled(spark, handled, found)
+    assert arrival.new_arrivals(spark, staging, handled) == []
+    assert [spark.conf.get(key) for key in settings] == before
+
+
 def test_hours_of_one_landed_file_are_dealt_to_several_tasks(spark, tmp_path):
     names = [f"pageviews-20190501-{hour:02}0000.gz" for hour in range(8)]
     rows = spark.createDataFrame([(name, f"en A {i} 1") for i, name in enumerate(names)], arrival.LINE_SCHEMA)

@@ -29,7 +29,7 @@ from viewtide.functions import hours as H
 from viewtide.operators import parse
 from viewtide.operators.blacklist import exclude_blacklisted
 from viewtide.plans import analytics, backfill, hourly
-from viewtide.session import small_tasks
+from viewtide.session import counts_from_footers, small_tasks
 from viewtide.sources.dumps import with_dump_hour
 
 #: Compressed lines that a task sorts by hour; sorting takes about 30 times that much memory.
@@ -126,12 +126,16 @@ def new_arrivals(spark: SparkSession, staging_path: str, handled_path: str) -> l
     """``(file_name, hour_ts, arrival, valid)`` of the files staged since the last refresh.
 
     ``handled_path`` lists the arrivals of earlier refreshes; their partitions are not read.
-    ``valid`` tells whether the file has a well-formed line.
+    ``valid`` tells whether the file has a well-formed line.  An hour has one dump file, so
+    names follow from the partitions, and counts from the footers: no staged line is read.
     """
     handled = [r["arrival"] for r in _handled(spark, handled_path).distinct().collect()]
-    fresh = _all_staged(spark, staging_path).where(~F.col("arrival").isin(handled))
-    files = fresh.groupBy("file_name", "hour_ts", "arrival")
-    return files.agg(F.bool_or(F.col("bad_line").isNull()).alias("valid")).collect()
+    with counts_from_footers(spark):
+        fresh = _all_staged(spark, staging_path).where(~F.col("arrival").isin(handled))
+        counts = fresh.groupBy("hour", "arrival").agg(F.count("*").alias("lines"), F.count("bad_field").alias("bad"))
+        named = counts.withColumn("file_name", F.concat(F.lit("pageviews-"), "hour", F.lit("0000.gz")))
+        hour = H.dump_hour_unchecked(F.col("file_name")).alias("hour_ts")
+        return named.select("file_name", hour, "arrival", (F.col("lines") > F.col("bad")).alias("valid")).collect()
 
 
 def _handled(spark: SparkSession, handled_path: str) -> DataFrame:
