@@ -1,8 +1,11 @@
 """Subtotals, title lookups, stored sketches and related pages on small rows."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -47,6 +50,32 @@ def test_suggestions_cover_shared_beginnings_only(spark):
     assert title_search.title_suggestions(records(spark)).count() == 0
 
 
+def test_suggestions_equal_a_plain_version(spark, monkeypatch):
+    """Many titles with common beginnings, in several tasks; also some without a domain, repeated ones and equal views."""
+    monkeypatch.setattr(title_search, "TASK_PREFIXES", 300)
+    draw = random.Random(8)
+    titles = sorted({"".join(draw.choices("aé", k=draw.randint(1, 9))) + draw.choice(["", "x" * 15, "y" * 40]) + draw.choice("abc") for _ in range(400)})
+    views = {(domain, t): draw.randint(-1, 9) for domain in ("en", None) for t in titles}
+    groups = {}
+    for (domain, t), v in views.items():
+        for k in range(len(t)):
+            groups.setdefault((domain, t[: k + 1]), []).append((-2 * v, t.encode(), t))
+    expected = {(*key, i + 1, t, -v) for key, pages in groups.items() if len(pages) > 1 for i, (v, _, t) in enumerate(sorted(pages)[:3])}
+    found = title_search.title_suggestions(records(spark, *[(h, d, t, v) for (d, t), v in views.items() for h in (0, 1)]), n=3).collect()
+    assert len(expected) > 1000 and len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
+def test_titles_are_dealt_to_more_tasks_when_more_is_spelt_out(spark, monkeypatch):
+    monkeypatch.setattr(title_search, "TASK_PREFIXES", 10)
+    few, many = ([(0, "en", f"{i:04}", 1) for i in range(n)] for n in (20, 100))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        for views in (few, many):
+            title_search.title_suggestions(records(spark, *views)).explain()
+    # Each title has four prefixes.
+    assert re.findall(r"rangepartitioning\(.*?, (\d+)\)", plan.getvalue()) == ["9", "41"]
+
+
 def one_error(a, b):
     swaps = {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
     shorter = lambda t: {t[:i] + t[i + 1 :] for i in range(len(t))}

title_suggestions: spell out fewer prefixes, and a bounded number in each task

Symptom: title_suggestions spilled to disk while it ranked titles, and more so the more titles there were.
Evidence: Over 4.6 million titles one stage sorted every title under each of its first 16 prefixes, 302 MB in a task, and spilled 939 MB; 67 million rows were shuffled for a table of 16 million, because most prefixes of that length belong to a single page.
Fix: Check whether titles still share their beginning after 4 characters, then at each doubling, and deal titles to tasks in their order, in numbers that grow with the prefixes to spell out, before they are spelt out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1152 s, shuffle 4.85 -> 3.95 GB, spill 1.34 -> 0.00 GB, read 1.60 -> 2.55 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 4578 -> 4345 s, shuffle 17.77 -> 16.19 GB, spill 6.80 -> 0.00 GB, read 8.53 -> 12.38 GB, longest task 117 -> 22 s, peak JVM execution memory of a task 1376 -> 310 MB; with hot keys, at 1 GB of input CPU 1297 -> 1069 s, shuffle 4.85 -> 3.95 GB, spill 1.34 -> 0.00 GB, read 1.60 -> 2.55 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 738 -> 235 MB.

@@ -12,7 +12,9 @@ from viewtide.operators.sizing import broadcast_if_small
 from viewtide.session import saved
 
 #: Titles are extended to prefixes of this length first, and then to twice the length each time.
-FIRST_PREFIXES = 16
+FIRST_PREFIXES = 4
+#: Prefixes that a task spells out and sorts at a time.
+TASK_PREFIXES = 500_000
 
 
 def _page_views(records: DataFrame) -> DataFrame:
@@ -25,21 +27,26 @@ def title_suggestions(records: DataFrame, n: int = 10) -> DataFrame:
     A prefix has one character or more and at least two pages.  Ties in views go by page.
 
     Prefixes are spelt out in bands of growing length.  Only titles that share the shortest prefix
-    of a band with another page enter it, so long titles of one page cost little.  A prefix such as
-    one letter, which a large part of all pages share, is limited to ``n`` rows in each task.
+    of a band with another page enter it, so what a title has for itself costs little.  Titles are
+    dealt to tasks in their order before they are spelt out, about ``TASK_PREFIXES`` prefixes to
+    each.  Most titles that share a prefix then meet in one task, which passes on ``n`` of them; a
+    prefix such as one letter, which a large part of all pages share, is limited to ``n`` in each task.
     """
     pages = saved(_page_views(records).where("page <> ''").withColumn("size", F.char_length("page")), "suggested-pages")
     bands, asked, first, last = [], pages, 1, FIRST_PREFIXES
     while not asked.isEmpty():
-        lengths = F.sequence(F.lit(first), F.least("size", F.lit(last)))
-        bands.append(asked.select("domain", "page", "views", F.explode(lengths).alias("length")))
-        longer = asked.where(F.col("size") > last).withColumn("start", F.xxhash64(F.substring("page", 1, last + 1)))
-        shared = longer.groupBy("domain", "start").agg(F.count("*").alias("n")).where("n > 1").select("domain", "start")
-        asked = saved(longer.join(shared, ["domain", "start"], "left_semi").drop("start"), "shared-titles")
+        bands.append(asked.select("domain", "page", "views", F.lit(first).alias("first"), F.least("size", F.lit(last)).alias("last")))
+        longer = asked.where(F.col("size") > last).withColumn("start", F.xxhash64("domain", F.substring("page", 1, last + 1)))
+        shared = longer.groupBy("start").agg(F.count("*").alias("n")).where("n > 1").select("start")
+        asked = saved(longer.join(shared, "start", "left_semi").select(pages.columns), "shared-titles")
         first, last = last + 1, 2 * last
     if not bands:
-        bands = [pages.select("domain", "page", "views", F.lit(1).alias("length"))]
-    prefixed = reduce(DataFrame.union, bands).select("domain", F.expr("substring(page, 1, length)").alias("prefix"), "page", "views")
+        bands = [pages.select("domain", "page", "views", F.lit(1).alias("first"), F.lit(1).alias("last"))]
+    titles = reduce(DataFrame.union, bands)
+    prefixes = titles.agg(F.sum(F.expr("last - first + 1"))).first()[0] or 0
+    dealt = titles.repartitionByRange(prefixes // TASK_PREFIXES + 1, "domain", "page")
+    spelt = dealt.select("domain", "page", "views", F.explode(F.sequence("first", "last")).alias("length"))
+    prefixed = spelt.select("domain", F.expr("substring(page, 1, length)").alias("prefix"), "page", "views")
     group = Window.partitionBy("domain", "prefix")
     order = group.orderBy(F.desc("views"), "page")
     ranked = prefixed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
