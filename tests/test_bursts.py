@@ -66,3 +66,14 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, tmp_path, seed):
         known |= {h: views[h] for h in part}
         assert sorted(map(tuple, bursts.read_bursts(spark, root).collect())) == expected(known)
     assert expected(views) and bursts.refresh_bursts(spark, staging, keys, root, **KINDS) == []
+
+
+def test_stored_hours_begin_with_their_most_viewed_pages(spark, tmp_path):
+    views = [(at(h), "en", f"P{i}", i * 37 % 101 - 3) for h in (0, 1) for i in range(100)]
+    rows = spark.createDataFrame(views, "hour_ts timestamp_ntz, domain string, page string, views long").repartition(4)
+    bursts._replace_hours(rows, [at(0), at(1), at(2)], str(tmp_path / "totals"))
+    files = sorted((tmp_path / "totals").glob("hour=*/*.parquet"))
+    stored = [[r["views"] for r in spark.read.parquet(str(file)).collect()] for file in files]
+    # The third hour has no pages, only the row that replaces it.
+    assert sorted(map(len, stored)) == [1, 101, 101] and all(found == sorted(found, reverse=True) for found in stored)
+    assert sorted(map(tuple, bursts._read_hours(spark, str(tmp_path / "totals"), [at(0), at(1), at(2)]).collect())) == sorted(views)

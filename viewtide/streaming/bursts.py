@@ -27,10 +27,15 @@ PAGE_HOURS = "hour_ts timestamp_ntz, domain string, page string, views bigint, h
 
 
 def _replace_hours(rows: DataFrame, hours: Sequence[dt.datetime], path: str) -> None:
-    """Replace the folders of ``hours``.  Each gets a row without a page, so that an hour without others is replaced too."""
+    """Replace the folders of ``hours``.  Each gets a row without a page, so that an hour without others is replaced too.
+
+    Within an hour the most viewed pages come first.  Parquet keeps the range of views of each stretch
+    of rows, so looking for much viewed pages skips the many others.
+    """
     marks = rows.sparkSession.createDataFrame([(h, None, None, 0, None) for h in hours], PAGE_HOURS).drop("hour")
     labelled = rows.select(marks.columns).union(marks).withColumn("hour", H.hour_label(F.col("hour_ts")))
-    writer = labelled.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ordered = labelled.hint("rebalance", "hour").sortWithinPartitions("hour", F.desc("views"))
+    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     with small_tasks(rows.sparkSession, arrival.SORTED_TOGETHER):
         writer.partitionBy("hour").parquet(path)
 
